@@ -59,3 +59,25 @@ def with_code_matches(callouts: DataFrame, facilities: DataFrame, units: DataFra
         F.col("_fac_code").isNotNull().alias("facility_known"),
         F.col("_unit_code").isNotNull().alias("unit_known"),
     )
+
+
+def enrich_callouts_as_landed(callouts: DataFrame, facility_rows: DataFrame, unit_rows: DataFrame) -> DataFrame:
+    """Nine-column enrichment joining only lookup rows landed no later than the callout.
+
+    All three inputs carry ``landed_at``. A code unknown when the callout's
+    file landed drops the callout, and a code landed twice before it doubles it.
+    """
+    fac = facility_rows.select(
+        F.col("Short").alias("_fac_code"), F.col("Long").alias("Facility_Name"),
+        F.col("landed_at").alias("_fac_landed"))
+    unit = unit_rows.select(
+        F.col("Short").alias("_unit_code"), F.col("Description").alias("unit_description"),
+        F.col("landed_at").alias("_unit_landed"))
+    joined = (
+        callouts
+        .join(small_side(fac), (F.col("Facility") == F.col("_fac_code"))
+              & (F.col("_fac_landed") <= F.col("landed_at")), "inner")
+        .join(small_side(unit), (F.col("Unit") == F.col("_unit_code"))
+              & (F.col("_unit_landed") <= F.col("landed_at")), "inner")
+    )
+    return joined.select(*ENRICHED_COLUMNS)

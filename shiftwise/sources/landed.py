@@ -136,14 +136,16 @@ def strict_file_report(spark: SparkSession, folder: str, landing_root: str) -> D
     """
     schema = first_header_schema(spark, folder)
     rows = read_permissive(spark, folder, schema, landing_root)
-    # Counting a struct of every column keeps all of them in the read: a pruned
-    # read parses fewer fields and would let malformed lines through.
+    # The summed text length uses every column, which keeps all of them in the
+    # read: a pruned read parses fewer fields and lets malformed lines through.
     per_file = rows.groupBy("source_file").agg(
-        F.count(F.struct(*schema.names)).alias("_rows"), F.count(RESCUED_COLUMN).alias("_bad"))
+        F.count(F.lit(1)).alias("_rows"), F.count(RESCUED_COLUMN).alias("_bad"),
+        F.sum(F.length(F.concat_ws(",", *schema.names))).alias("_chars"))
     files = list_files(spark, folder).select(relative_source(F.col("path"), landing_root).alias("source_file"))
-    per_file = files.join(per_file, "source_file", "left").fillna(0, ["_rows", "_bad"])
+    per_file = files.join(per_file, "source_file", "left").fillna(0, ["_rows", "_bad", "_chars"])
+    # ``_chars >= 0`` always holds; referring to it keeps the full parse in the plan.
     return per_file.select(
         "source_file",
-        (F.col("_bad") == 0).alias("accepted"),
+        ((F.col("_bad") == 0) & (F.col("_chars") >= 0)).alias("accepted"),
         F.when(F.col("_bad") == 0, F.col("_rows")).cast("bigint").alias("data_rows"),
     )
