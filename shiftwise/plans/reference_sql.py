@@ -265,3 +265,65 @@ SELECT row_id,
   CAST(30 + {_h('avgweeklyhrs')} % 21 AS BIGINT) AS AvgWeeklyHrs
 FROM s, u, c
 """
+
+
+def _counts(tables: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+        for name, sql in tables.items())
+
+
+BATCH_REFRESH = _counts({
+    "weighted_staff": STAFF_WEIGHTS_MEAN,
+    "enriched_callouts": ENRICHED_CALLOUTS,
+    "unfilled_callouts": UNFILLED_CALLOUTS,
+    "unfilled_summary": UNFILLED_SUMMARY,
+    "staff_availability": STAFF_AVAILABILITY,
+    "staff_absences": ABSENCES_BY_DAY,
+    "heavy_workers": HEAVY_WORKERS,
+    "light_workers": LIGHT_WORKERS,
+})
+
+BATCH_REFRESH_ROUNDED_MEAN = _counts({
+    "weighted_staff": STAFF_WEIGHTS_ROUNDED_MEAN,
+    "enriched_callouts": ENRICHED_CALLOUTS_WIDE,
+    "unfilled_callouts": f"SELECT * FROM ({ENRICHED_CALLOUTS_WIDE}) WHERE Filled = false",
+    "unfilled_summary": UNFILLED_SUMMARY_ALIGNED,
+    "staff_availability": STAFF_AVAILABILITY,
+    "staff_absences": ABSENCES_BY_INSTANT,
+    "heavy_workers": HEAVY_WORKERS_YEARLY,
+    "light_workers": LIGHT_WORKERS_YEARLY,
+})
+
+ENRICHED_MERGED_LAYOUT = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS Facility_Name, CAST(NULL AS VARCHAR) AS unit_description
+FROM ({ENRICHED_CALLOUTS_WIDE})
+"""
+
+_ROSTER = ["FName", "LName", "Credentials", "DateAvailable", "Shift", "Unit", "Phone", "SSN",
+           "HrsThisYear", "AvgWeeklyHrs", "roster_file", "landed_at"]
+_WEIGHTED = _ROSTER + ["HrsThisYearWeight", "AvgWeeklyWeight"]
+_TABLE_COLUMNS = {
+    "unfilled_summary": ["DOW", "Date", "Shift", "Unit", "Number_Needed", "Reason", "Facility"],
+    "staff_availability": ["Credentials", "Shift", "Unit", "count"],
+    "staff_absences": ["Date", "Shift", "Unit", "Facility", "Total_Needed"],
+    "heavy_workers": _WEIGHTED,
+    "light_workers": _WEIGHTED,
+    "weighted_staff": _WEIGHTED,
+    "enriched_callouts": ["Date", "Shift", "Unit", "Number_Needed", "Reason", "Facility",
+                          "Facility_Name", "Filled", "unit_description"],
+    "unfilled_callouts": ["Date", "Shift", "Unit", "Number_Needed", "Reason", "Facility",
+                          "Facility_Name", "Filled", "unit_description"],
+}
+_GOLD = ["unfilled_summary", "staff_availability", "staff_absences", "heavy_workers", "light_workers"]
+_SILVER = ["weighted_staff", "enriched_callouts", "unfilled_callouts"]
+_PERSONAL = {"FName", "LName", "Phone", "SSN"}
+
+_MANIFEST_ROWS = (
+    [("external", "gold", t, c) for t in _GOLD for c in _TABLE_COLUMNS[t] if c not in _PERSONAL]
+    + [("internal", "silver", t, c) for t in _GOLD + _SILVER for c in _TABLE_COLUMNS[t]]
+)
+
+PUBLISH_MANIFEST = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{s}', '{sc}', '{t}', '{c}')" for s, sc, t, c in _MANIFEST_ROWS
+) + ") AS m(share, schema_name, table_name, column_name)"

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from shiftwise.session import work_dir
 
@@ -37,16 +39,55 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     return namespace
 
 
+def _split(table: str) -> tuple[str, str]:
+    namespace, name = table.replace("`", "").split(".")
+    return namespace, name
+
+
+def table_path(spark: SparkSession, table: str) -> str:
+    """Storage folder of ``namespace.table``: a fixed folder under the namespace's location.
+
+    Tables are stored by path and registered over it, so their data outlives a
+    session whose catalog forgets them, and a later run replaces it.
+    """
+    namespace, name = _split(table)
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{name}"
+
+
+def _register(spark: SparkSession, table: str, path: str, schema: T.StructType,
+              partition_by: Sequence[str]) -> None:
+    """(Re)create the catalog entry of ``table`` over ``path`` with an explicit schema."""
+    namespace, name = _split(table)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({columns}) USING parquet {parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
+
+
 def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def write_replace_schema(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite ``table``'s rows and schema with ``df``."""
+    spark = df.sparkSession
+    path = table_path(spark, table)
     writer = _balanced(df, partition_by).write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    writer.save(path)
+    _register(spark, table, path, df.schema, partition_by)
+
+
+def _old_schema(spark: SparkSession, table: str):
+    if spark.catalog.tableExists(table):
+        return spark.table(table).schema
+    try:
+        return spark.read.parquet(table_path(spark, table)).schema
+    except AnalysisException:
+        return None
 
 
 def write_merge_schema(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
@@ -55,25 +96,24 @@ def write_merge_schema(df: DataFrame, table: str, partition_by: Sequence[str] =
     Only the old table's schema is read, never its rows, so the write does not
     depend on the data it replaces.
     """
-    spark = df.sparkSession
-    if spark.catalog.tableExists(table):
+    old = _old_schema(df.sparkSession, table)
+    if old is not None:
         new = set(df.columns)
-        missing = [f for f in spark.table(table).schema.fields if f.name not in new]
+        missing = [f for f in old.fields if f.name not in new]
         df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
     write_replace_schema(df, table, partition_by)
 
 
 def write_ctas(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Drop ``table`` if it exists and create it from ``df`` (CREATE TABLE AS SELECT)."""
+    """Drop ``table`` if it exists and rebuild it from ``df``, partitioned as asked.
+
+    The rebuild overwrites the table's folder, so rows of earlier runs never
+    stack up, then creates the table over it.
+    """
     spark = df.sparkSession
-    view = f"_ctas_{uuid.uuid4().hex[:12]}"
-    _balanced(df, partition_by).createOrReplaceTempView(view)
-    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    try:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet {parts} AS SELECT * FROM `{view}`")
-    finally:
-        spark.catalog.dropTempView(view)
+    namespace, name = _split(table)
+    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+    write_replace_schema(df, table, partition_by)
 
 
 def land_csv(df: DataFrame, landing_dir: str, prefix: str = "out") -> str:
