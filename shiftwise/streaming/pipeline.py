@@ -22,9 +22,9 @@ over the means of all roster rows landed so far, weekday DOW, daily absences).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftwise.domains import DEFAULT_YEARLY_HOURS, MINIMUM_HOURS_RULE
@@ -46,6 +46,11 @@ from shiftwise.streaming.tables import (
 )
 
 LANDING_COLUMNS = ("source_file", "landed_at")
+TOTALS = ("sum_hrs", "n_hrs", "sum_weekly", "n_weekly")
+
+
+def _mean(total: int, count: int) -> float | None:
+    return total / count if count else None
 
 
 @dataclass(frozen=True)
@@ -96,13 +101,14 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, landing_root: str, state_root: str,
                  options: RefreshOptions = FIXED, lookups: dict[str, DataFrame] | None = None,
-                 weighted_name: str = "weighted_staff"):
+                 weighted_name: str = "weighted_staff", whole_batch_means: bool = False):
         self.spark = spark
         self.landing = landing_root.rstrip("/")
         self.state = state_root.rstrip("/")
         self.options = options
         self.lookups = lookups or {}
         self.weighted_name = weighted_name
+        self.whole_batch_means = whole_batch_means
 
     # Paths ---------------------------------------------------------------------
 
@@ -110,8 +116,12 @@ class Pipeline:
         return StreamPaths.under(self.state, name)
 
     def table_path(self, name: str) -> str:
+        # Weighted staff, its running totals and its rule counts move together
+        # when a full refresh writes a new generation of the table.
         if name == "weighted_staff":
             name = self.weighted_name
+        elif name in ("staff_totals", "rule_metrics"):
+            name = f"{self.weighted_name}_{name}"
         return self.paths(name).output
 
     def read(self, name: str) -> DataFrame | None:
@@ -176,7 +186,10 @@ class Pipeline:
             observed = typed.observe(rule, F.count_if(st.minimum_hours_met()).alias("passed"),
                                      F.count(F.lit(1)).alias("rows"))
             return st.weights_by_fixed(observed, self.options.yearly_hours), rule, ()
-        # Means over every roster row landed so far: running totals kept per batch.
+        # Means over every roster row landed so far. Totals of earlier batches
+        # are kept per batch id; within this batch, files count in landing
+        # order (landed_at, then name), each file's rows divided by the means
+        # through that file. A full refresh takes the whole batch as one unit.
         sums = typed.agg(
             F.sum("HrsThisYear").alias("sum_hrs"), F.count("HrsThisYear").alias("n_hrs"),
             F.sum("AvgWeeklyHrs").alias("sum_weekly"), F.count("AvgWeeklyHrs").alias("n_weekly"),
@@ -184,15 +197,29 @@ class Pipeline:
         ).first()
         totals_path = self.table_path("staff_totals")
         before = latest_before(self.spark, totals_path, batch_id)
-        prev = before.first() if before is not None else None
-        total = {k: (sums[k] or 0) + ((prev[k] or 0) if prev is not None else 0)
-                 for k in ("sum_hrs", "n_hrs", "sum_weekly", "n_weekly")}
-        write_batch(self.spark.createDataFrame(
-            [(total["sum_hrs"], total["n_hrs"], total["sum_weekly"], total["n_weekly"])],
-            "sum_hrs bigint, n_hrs bigint, sum_weekly bigint, n_weekly bigint"), totals_path, batch_id)
-        m1 = total["sum_hrs"] / total["n_hrs"] if total["n_hrs"] else None
-        m2 = total["sum_weekly"] / total["n_weekly"] if total["n_weekly"] else None
-        weighted = st.weigh(typed, F.lit(m1).cast("double"), F.lit(m2).cast("double"))
+        prev_row = before.first() if before is not None else None
+        prev = {k: int((prev_row[k] if prev_row is not None else 0) or 0) for k in TOTALS}
+        total = {k: prev[k] + int(sums[k] or 0) for k in TOTALS}
+        write_batch(self.spark.createDataFrame([tuple(total[k] for k in TOTALS)],
+                                               ", ".join(f"{k} bigint" for k in TOTALS)), totals_path, batch_id)
+        if self.whole_batch_means:
+            means = typed.withColumns({"_m1": F.lit(_mean(total["sum_hrs"], total["n_hrs"])),
+                                       "_m2": F.lit(_mean(total["sum_weekly"], total["n_weekly"]))})
+        else:
+            per_file = typed.groupBy("source_file").agg(
+                F.min("landed_at").alias("_landed"),
+                F.sum("HrsThisYear").alias("sum_hrs"), F.count("HrsThisYear").alias("n_hrs"),
+                F.sum("AvgWeeklyHrs").alias("sum_weekly"), F.count("AvgWeeklyHrs").alias("n_weekly"))
+            # One row per file of this batch (bounded by the batch's file limit).
+            upto = Window.orderBy("_landed", "source_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            running = per_file.select(
+                "source_file",
+                F.try_divide(F.lit(prev["sum_hrs"]) + F.sum("sum_hrs").over(upto),
+                             F.lit(prev["n_hrs"]) + F.sum("n_hrs").over(upto)).cast("double").alias("_m1"),
+                F.try_divide(F.lit(prev["sum_weekly"]) + F.sum("sum_weekly").over(upto),
+                             F.lit(prev["n_weekly"]) + F.sum("n_weekly").over(upto)).cast("double").alias("_m2"))
+            means = typed.join(F.broadcast(running), "source_file")
+        weighted = st.weigh(means, F.col("_m1"), F.col("_m2")).drop("_m1", "_m2")
         return weighted, None, (sums["passed"], sums["rows"])
 
     def _staff_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -287,11 +314,11 @@ class Pipeline:
         All landed roster files form one batch. The returned pipeline writes
         to ``name``; callers switch to it only once the rebuild succeeded.
         """
-        refreshed = Pipeline(self.spark, self.landing, self.state,
-                             replace(self.options, staff_files_per_trigger=None), self.lookups, name)
+        refreshed = Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, name,
+                             whole_batch_means=True)
         paths = refreshed.paths(name)
         (refreshed._stream("bronze_staff").writeStream.foreachBatch(refreshed._staff_batch)
-         .option("checkpointLocation", paths.checkpoint).option("maxFilesPerTrigger", 1_000_000)
+         .option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
         return Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, name)
 
