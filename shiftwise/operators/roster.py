@@ -43,7 +43,9 @@ def change_feed(staff: DataFrame) -> DataFrame:
     compared with the person's previous row, NULL equal to NULL.
     """
     rows = staff.select("SSN", "roster_file", "landed_at", *TRACKED_COLUMNS).distinct()
-    order = Window.partitionBy("SSN").orderBy("landed_at", "roster_file")
+    # Rows tied on (landed_at, roster_file) are taken in the order of their
+    # tracked values, so reruns give the same feed.
+    order = Window.partitionBy("SSN").orderBy("landed_at", "roster_file", *TRACKED_COLUMNS)
     changed = F.array(*[
         F.when(~F.col(c).eqNullSafe(F.lag(c).over(order)), F.lit(c)) for c in TRACKED_COLUMNS
     ])

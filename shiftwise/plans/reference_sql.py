@@ -151,9 +151,14 @@ SELECT 'Minimum_Hours_Met' AS rule_name,
 FROM staff_roster
 """
 
+# Ties on (landed_at, roster_file) are broken by the remaining columns, largest
+# first with NULL lowest, as the Spark job's struct maximum does.
 CURRENT_ROSTER = """
 SELECT * FROM staff_roster
-QUALIFY row_number() OVER (PARTITION BY SSN ORDER BY landed_at DESC, roster_file DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY SSN ORDER BY landed_at DESC, roster_file DESC,
+  FName DESC NULLS LAST, LName DESC NULLS LAST, Credentials DESC NULLS LAST, DateAvailable DESC NULLS LAST,
+  Shift DESC NULLS LAST, Unit DESC NULLS LAST, Phone DESC NULLS LAST, HrsThisYear DESC NULLS LAST,
+  AvgWeeklyHrs DESC NULLS LAST) = 1
 """
 
 STAFF_AVAILABILITY_CURRENT = f"""
@@ -168,7 +173,8 @@ STAFF_CHANGE_FEED = f"""
 WITH d AS (SELECT DISTINCT SSN, roster_file, landed_at, {", ".join(_TRACKED)} FROM staff_roster),
 l AS (
   SELECT *, lag(roster_file) OVER w AS p_file, {", ".join(f"lag({c}) OVER w AS p_{c}" for c in _TRACKED)}
-  FROM d WINDOW w AS (PARTITION BY SSN ORDER BY landed_at, roster_file)
+  FROM d WINDOW w AS (PARTITION BY SSN ORDER BY landed_at, roster_file,
+                      {", ".join(f"{c} NULLS FIRST" for c in _TRACKED)})
 )
 SELECT SSN, roster_file, landed_at,
        CASE WHEN p_file IS NULL THEN 'insert' ELSE 'update' END AS change_type,
