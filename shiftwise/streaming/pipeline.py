@@ -12,7 +12,7 @@ has its own checkpoint under ``state_root/checkpoints``.
   records the Minimum_Hours_Met counts of the batch (``observe``).
 * Availability is a complete-mode aggregate rewritten whole each batch;
   absences are an update-mode aggregate whose changed groups are merged into
-  the day partitions they touch.
+  the month partitions they touch.
 
 Two option sets mirror the source's two streaming flavours: ``FIXED`` (fixed
 weight benchmarks, lookups from tables, wide enrichment, month-block DOW,
@@ -285,9 +285,12 @@ class Pipeline:
         staging = f"{self.state}/staging/staff_absences"
         keys = ["Date", "Shift", "Unit", "Facility"]
 
+        # Groups are stored by calendar month: a run rewrites only the months
+        # its changed groups fall in (late callouts reach back a month or two),
+        # and a month holds few, large files rather than one small file a day.
         def merge(changed: DataFrame, batch_id: int) -> None:
-            rows = changed.withColumn("_day", calendar_day(F.col("Date")))
-            merge_into_partitions(self.spark, rows, target, "_day",
+            rows = changed.withColumn("_month", F.trunc(calendar_day(F.col("Date")), "month"))
+            merge_into_partitions(self.spark, rows, target, "_month",
                                   lambda old, new: replace_groups(old, new, keys), staging)
 
         (totals.writeStream.outputMode("update").foreachBatch(merge)

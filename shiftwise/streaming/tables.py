@@ -53,10 +53,12 @@ def merge_into_partitions(spark: SparkSession, changed: DataFrame, table_path: s
         touched = changed.select(partition_col).distinct()
         merged = combine(old.join(touched, old[partition_col].eqNullSafe(touched[partition_col]), "left_semi"),
                          changed)
+    # Rebalancing on the partition column gives each partition a few files
+    # instead of one per task; adaptive execution splits a hot partition.
     stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table_path))
+    merged.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
+    (spark.read.parquet(stage).hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
