@@ -82,9 +82,12 @@ def callback_candidates(slots: DataFrame, roster: DataFrame, top: int = 5) -> Da
     """Per slot, the ``top`` least-worked current staff who could be called back.
 
     The best ``top`` people per (Shift, Unit, DateAvailable) are kept first
-    (Spark limits each window group inside every task before the shuffle);
-    a running window then merges those short lists day by day, and each slot
-    reads the merged list as of its day.
+    (Spark limits each window group inside every task before the shuffle).
+    Then, per (Shift, Unit), arrival days and slot days form one list sorted
+    by day (arrivals before slots of the same day), at most two entries per
+    calendar day, and a single fold (``aggregate``) walks it: an arrival
+    merges its short list into the running best ``top``, a slot records the
+    running list. The work is linear in the number of days.
     """
     people = _eligible(roster).where(F.col("HrsThisYear").isNotNull())
     order = Window.partitionBy("Shift", "Unit", "DateAvailable").orderBy(
@@ -92,12 +95,25 @@ def callback_candidates(slots: DataFrame, roster: DataFrame, top: int = 5) -> Da
     best = (
         people.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= top)
         .groupBy("Shift", "Unit", F.col("DateAvailable").alias("day"))
-        .agg(F.collect_list(_candidate(people)).alias("_best"))
-    )
-    merged = _as_of(
-        slots.select(*SLOT_KEYS), best,
-        lambda w: F.slice(F.array_sort(F.flatten(F.collect_list("_best").over(w))), 1, top), "_top",
+        .agg(F.array_sort(F.collect_list(_candidate(people))).alias("_best"))
     )
+    lists = best.schema["_best"].dataType
+    events = best.select("Shift", "Unit", "day", F.lit(0).alias("_slot"), "_best").unionByName(
+        slots.select("Shift", "Unit", "day", F.lit(1).alias("_slot"), F.array().cast(lists).alias("_best")))
+    by_group = events.groupBy("Shift", "Unit").agg(
+        F.sort_array(F.collect_list(F.struct("day", "_slot", "_best"))).alias("_events"))
+    start = F.struct(F.array().cast(lists).alias("running"),
+                     F.array().cast(f"array<struct<day: date, running: {lists.simpleString()}>>").alias("out"))
+
+    def step(acc, event):
+        running = F.when(event["_slot"] == 0, F.slice(F.array_sort(F.concat(acc["running"], event["_best"])), 1, top)) \
+            .otherwise(acc["running"])
+        out = F.when(event["_slot"] == 1, F.concat(acc["out"], F.array(F.struct(
+            event["day"].alias("day"), running.alias("running"))))).otherwise(acc["out"])
+        return F.struct(running.alias("running"), out.alias("out"))
+
+    per_slot = by_group.select("Shift", "Unit", F.explode(F.aggregate("_events", start, step)["out"]).alias("_s"))
+    merged = per_slot.select(F.col("_s.day").alias("day"), "Shift", "Unit", F.col("_s.running").alias("_top"))
     mean_hours = roster.select(F.avg("HrsThisYear")).scalar()
     return merged.select(*SLOT_KEYS, F.posexplode("_top").alias("_pos", "_c")).select(
         *SLOT_KEYS,
