@@ -8,6 +8,8 @@ Spark combines each person's rows inside every task before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,25 +38,49 @@ def upsert_roster(current: DataFrame | None, drops: DataFrame) -> DataFrame:
     return latest_per_person(rows)
 
 
-def change_feed(staff: DataFrame) -> DataFrame:
+def change_feed(staff: DataFrame, partitions: int | None = None) -> DataFrame:
     """Inserts and updates per roster drop, with the names of changed columns.
 
-    Distinct rows are taken in (landed_at, roster_file) order per SSN; each is
-    compared with the person's previous row, NULL equal to NULL.
+    Distinct rows are taken in (landed_at, roster_file) order per SSN (ties
+    by the tracked values) and each is compared with the person's previous
+    row, NULL equal to NULL.
+
+    Rows are range-partitioned on the whole order key, so one SSN holding a
+    large share of the rows is split over several tasks. Consecutive rows are
+    compared within each range partition; the first row of an SSN in a
+    partition is compared with that SSN's last row in the partition before,
+    found by a small aggregate and join. Exact duplicates sort next to each
+    other in one partition and are dropped on the way.
     """
-    rows = staff.select("SSN", "roster_file", "landed_at", *TRACKED_COLUMNS).distinct()
-    # Rows tied on (landed_at, roster_file) are taken in the order of their
-    # tracked values, so reruns give the same feed.
-    order = Window.partitionBy("SSN").orderBy("landed_at", "roster_file", *TRACKED_COLUMNS)
+    spark = staff.sparkSession
+    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = ["landed_at", "roster_file", *TRACKED_COLUMNS]
+    rows = staff.select("SSN", *order_cols)
+    ranged = rows.repartitionByRange(count, "SSN", *order_cols).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part", "SSN").orderBy(*order_cols)
+    previous = F.struct(*[F.lag(c).over(within).alias(c) for c in order_cols])
+    compared = ranged.select("*", previous.alias("_prev"))
+    # Drop exact repeats: a row equal to the one before it in its partition.
+    same = [F.col(c).eqNullSafe(F.col(f"_prev.{c}")) for c in order_cols]
+    compared = compared.where(~reduce(lambda a, b: a & b, same))
+    # Per (partition, SSN) its last row; the row before a partition's first
+    # row is the last row of the nearest earlier partition holding the SSN
+    # (at most one summary row per partition, so this window stays small).
+    parts = Window.partitionBy("SSN").orderBy("_part")
+    boundary = (ranged.groupBy("_part", "SSN").agg(F.max(F.struct(*order_cols)).alias("_last"))
+                .select("SSN", "_part", F.lag("_last").over(parts).alias("_prev")))
+    firsts = compared.where(F.col("_prev.roster_file").isNull()).drop("_prev").join(
+        boundary, ["SSN", "_part"], "left")
+    linked = compared.where(F.col("_prev.roster_file").isNotNull()).unionByName(firsts)
     changed = F.array(*[
-        F.when(~F.col(c).eqNullSafe(F.lag(c).over(order)), F.lit(c)) for c in TRACKED_COLUMNS
+        F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c)) for c in TRACKED_COLUMNS
     ])
-    compared = rows.select(
+    result = linked.select(
         "SSN", "roster_file", "landed_at",
-        F.lag("roster_file").over(order).isNull().alias("_first"),
+        F.col("_prev.roster_file").isNull().alias("_first"),
         F.filter(changed, lambda n: n.isNotNull()).alias("_changed"),
     )
-    return compared.where(F.col("_first") | (F.size("_changed") > 0)).select(
+    return result.where(F.col("_first") | (F.size("_changed") > 0)).select(
         "SSN", "roster_file", "landed_at",
         F.when(F.col("_first"), F.lit("insert")).otherwise(F.lit("update")).alias("change_type"),
         F.when(F.col("_first"), F.array().cast("array<string>")).otherwise(F.col("_changed"))

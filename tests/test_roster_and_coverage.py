@@ -101,3 +101,18 @@ def test_assignment_covers_what_it_can_without_double_booking(spark, small):
     eligible = assigned.join(current.select("SSN", F.col("Shift").alias("s"), F.col("Unit").alias("u"),
                                             F.col("DateAvailable").alias("a")), "SSN")
     assert eligible.where("s <> Shift OR u <> Unit OR a > day").count() == 0
+
+
+def test_change_feed_splits_a_hot_person_over_partitions(spark):
+    # Made-up drops where one placeholder SSN holds most rows, changing every drop.
+    base = dt.datetime(2024, 1, 1)
+    rows = [_row("000-00-0000", 300 + i % 7, f"d{i:03d}", base + dt.timedelta(days=i)) for i in range(60)]
+    rows += [_row("000-00-0000", 300 + 59 % 7, "d059", base + dt.timedelta(days=59))]
+    rows += [_row(str(i), 400, "d000", base) for i in range(5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    for parts in (1, 7):
+        feed = ro.change_feed(df, partitions=parts)
+        hot = feed.where("SSN = '000-00-0000'").orderBy("landed_at").collect()
+        assert hot[0].change_type == "insert"
+        assert len(hot) == 60 and all(r.change_type == "update" for r in hot[1:])
+        assert feed.where("SSN <> '000-00-0000'").count() == 5
