@@ -161,3 +161,33 @@ def daily_need_quantiles(enriched: DataFrame, accuracy: int = PERCENTILE_ACCURAC
         F.percentile_approx("total", 0.5, accuracy).cast("bigint").alias("p50"),
         F.percentile_approx("total", 0.9, accuracy).cast("bigint").alias("p90"),
     )
+
+
+def landing_delay(callouts: DataFrame) -> DataFrame:
+    """How late callouts landed, per week of their date and facility.
+
+    Delay is whole days from the callout's date to its landing. Late files and
+    backfills land days or weeks after the shifts they describe; this shows
+    where daily reports for recent weeks are still incomplete.
+    """
+    delay = F.datediff(F.col("landed_at"), F.col("Date"))
+    return (
+        callouts.where(F.col("Date").isNotNull())
+        .groupBy(week_start(F.col("Date")).alias("week_start"), "Facility")
+        .agg(
+            F.count(F.lit(1)).alias("callouts"),
+            F.count_if(delay <= 0).alias("same_day"),
+            F.count_if((delay >= 1) & (delay <= 7)).alias("within_week"),
+            F.count_if((delay >= 8) & (delay <= 31)).alias("within_month"),
+            F.count_if(delay > 31).alias("later"),
+            F.max(delay).cast("int").alias("max_days_late"),
+        )
+    )
+
+
+def repeated_deliveries(callouts: DataFrame) -> DataFrame:
+    """Callout rows delivered more than once verbatim, every column equal, with their copy count."""
+    return (
+        callouts.groupBy(*callouts.columns).agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )

@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.domains import (
+    AVG_WEEKLY_MIN,
+    AVG_WEEKLY_SPAN,
     DEFAULT_YEARLY_HOURS,
+    HRS_THIS_YEAR_MIN,
+    HRS_THIS_YEAR_SPAN,
     MINIMUM_HOURS,
     MINIMUM_HOURS_RULE,
     PERCENTILE_ACCURACY,
@@ -141,3 +145,23 @@ def light_workers_yearly(weighted: DataFrame) -> DataFrame:
 def availability(staff: DataFrame) -> DataFrame:
     """Rows per (Credentials, Shift, Unit), text compared exactly, NULL its own group."""
     return staff.groupBy("Credentials", "Shift", "Unit").agg(F.count(F.lit(1)).alias("count"))
+
+
+def hours_outliers(staff: DataFrame) -> DataFrame:
+    """Roster rows whose hours are missing or outside the usual ranges, with the issues found.
+
+    Usual ranges are 250 to 560 hours this year and 30 to 50 weekly hours; a
+    value typed with an extra zero, for example, lands far outside them and
+    would distort every weight that divides by a mean.
+    """
+    hrs, weekly = F.col("HrsThisYear"), F.col("AvgWeeklyHrs")
+    issues = F.array(
+        F.when(hrs.isNull(), F.lit("hrs_this_year_missing")),
+        F.when((hrs < HRS_THIS_YEAR_MIN) | (hrs >= HRS_THIS_YEAR_MIN + HRS_THIS_YEAR_SPAN),
+               F.lit("hrs_this_year_out_of_range")),
+        F.when(weekly.isNull(), F.lit("avg_weekly_missing")),
+        F.when((weekly < AVG_WEEKLY_MIN) | (weekly >= AVG_WEEKLY_MIN + AVG_WEEKLY_SPAN),
+               F.lit("avg_weekly_out_of_range")),
+    )
+    flagged = staff.withColumn("issues", F.filter(issues, lambda n: n.isNotNull()))
+    return flagged.where(F.size("issues") > 0)

@@ -333,3 +333,33 @@ _MANIFEST_ROWS = (
 PUBLISH_MANIFEST = "SELECT * FROM (VALUES " + ", ".join(
     f"('{s}', '{sc}', '{t}', '{c}')" for s, sc, t, c in _MANIFEST_ROWS
 ) + ") AS m(share, schema_name, table_name, column_name)"
+
+LATE_LANDING_REPORT = """
+SELECT CAST(date_trunc('week', "Date") AS DATE) AS week_start, Facility, count(*) AS callouts,
+       count(*) FILTER (WHERE d <= 0) AS same_day,
+       count(*) FILTER (WHERE d BETWEEN 1 AND 7) AS within_week,
+       count(*) FILTER (WHERE d BETWEEN 8 AND 31) AS within_month,
+       count(*) FILTER (WHERE d > 31) AS later,
+       CAST(max(d) AS INTEGER) AS max_days_late
+FROM (SELECT *, date_diff('day', CAST("Date" AS DATE), CAST(landed_at AS DATE)) AS d FROM callouts)
+WHERE "Date" IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DUPLICATE_CALLOUT_DELIVERIES = """
+SELECT *, count(*) AS copies FROM callouts GROUP BY ALL HAVING count(*) > 1
+"""
+
+ROSTER_HOURS_OUTLIERS = """
+SELECT * EXCLUDE (r), list_filter(r, lambda x: x IS NOT NULL) AS issues
+FROM (
+  SELECT *, [
+    CASE WHEN HrsThisYear IS NULL THEN 'hrs_this_year_missing' END,
+    CASE WHEN HrsThisYear < 250 OR HrsThisYear > 560 THEN 'hrs_this_year_out_of_range' END,
+    CASE WHEN AvgWeeklyHrs IS NULL THEN 'avg_weekly_missing' END,
+    CASE WHEN AvgWeeklyHrs < 30 OR AvgWeeklyHrs > 50 THEN 'avg_weekly_out_of_range' END
+  ] AS r
+  FROM staff_roster
+)
+WHERE len(list_filter(r, lambda x: x IS NOT NULL)) > 0
+"""

@@ -102,6 +102,16 @@ def daily_need_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return co.daily_need_quantiles(_enriched(spark, root))
 
 
+def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many days after their date callouts landed, per week and facility."""
+    return co.landing_delay(tb.callouts(spark, root))
+
+
+def duplicate_callout_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Callout rows delivered more than once verbatim, with their copy counts."""
+    return co.repeated_deliveries(tb.callouts(spark, root))
+
+
 # Staff ----------------------------------------------------------------------
 
 def staff_hours_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +174,11 @@ def staff_availability(spark: SparkSession, root: str) -> DataFrame:
     return st.availability(tb.staff_roster(spark, root))
 
 
+def roster_hours_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Roster rows with missing or out-of-range hours, and the issues found."""
+    return st.hours_outliers(tb.staff_roster(spark, root))
+
+
 def quality_rule_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Passed and failed roster rows per named quality rule."""
     return st.rule_metrics(tb.staff_roster(spark, root))
