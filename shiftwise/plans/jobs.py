@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators import callouts as co
 from shiftwise.operators import fill_model
+from shiftwise.operators import generate as gen
 from shiftwise.operators.enrich import enrich_callouts, enrich_callouts_wide
 from shiftwise.plans import publish as pub
 from shiftwise.plans.batch_refresh import batch_refresh
@@ -120,3 +121,10 @@ def fill_likelihood(spark: SparkSession, root: str, cutoff: str = FILL_MODEL_CUT
     fill_model.save(model, path)
     later = callouts.where((F.col("landed_at") >= at) & F.col("Filled").isNotNull())
     return fill_model.score(fill_model.load(path), later)
+
+
+def land_live_callouts(spark: SparkSession, facilities: DataFrame, units: DataFrame, as_of, landing_dir: str,
+                       n: int = 50, seed: int = 42, zone: str = "US/Mountain") -> str:
+    """Generate live callouts and land them as a new CSV file set; return its folder."""
+    rows = gen.live_callouts(spark, facilities, units, as_of, n=n, seed=seed, zone=zone).drop("row_id")
+    return land_csv(rows.select(*CALLOUT_COLUMNS), landing_dir)

@@ -80,3 +80,15 @@ def test_fill_model_held_out_accuracy(spark, data_root):
     assert auc >= 0.64
     assert abs(mean_p - share) <= 0.02
     assert scored.where("p_filled < 0 OR p_filled > 1").count() == 0
+
+
+def test_generated_live_callouts_can_be_landed(spark, small, tmp_dir):
+    from shiftwise.plans.sinks import read_landed_csv
+
+    instant = dt.datetime(2024, 1, 15, 7, 0, 0, tzinfo=dt.timezone.utc)
+    path = jobs.land_live_callouts(spark, tb.facilities(spark, small), tb.med_units(spark, small), instant,
+                                   f"{tmp_dir}/landing", n=12)
+    back = read_landed_csv(spark, path)
+    assert back.count() == 12
+    assert back.columns == ["Date", "Shift", "Unit", "Number_Needed", "Reason", "Facility", "Filled"]
+    assert {r.Date for r in back.collect()} == {"2024-01-15 00:00:00"}
