@@ -95,7 +95,7 @@ def callback_candidates(slots: DataFrame, roster: DataFrame, top: int = 5) -> Da
     best = (
         people.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= top)
         .groupBy("Shift", "Unit", F.col("DateAvailable").alias("day"))
-        .agg(F.array_sort(F.collect_list(_candidate(people))).alias("_best"))
+        .agg(F.sort_array(F.collect_list(_candidate(people))).alias("_best"))
     )
     lists = best.schema["_best"].dataType
     events = best.select("Shift", "Unit", "day", F.lit(0).alias("_slot"), "_best").unionByName(
@@ -106,7 +106,7 @@ def callback_candidates(slots: DataFrame, roster: DataFrame, top: int = 5) -> Da
                      F.array().cast(f"array<struct<day: date, running: {lists.simpleString()}>>").alias("out"))
 
     def step(acc, event):
-        running = F.when(event["_slot"] == 0, F.slice(F.array_sort(F.concat(acc["running"], event["_best"])), 1, top)) \
+        running = F.when(event["_slot"] == 0, F.slice(F.sort_array(F.concat(acc["running"], event["_best"])), 1, top)) \
             .otherwise(acc["running"])
         out = F.when(event["_slot"] == 1, F.concat(acc["out"], F.array(F.struct(
             event["day"].alias("day"), running.alias("running"))))).otherwise(acc["out"])
