@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftwise.session import work_dir
+
 # Columns whose change makes a roster row an update.
 TRACKED_COLUMNS = [
     "FName", "LName", "Credentials", "DateAvailable", "Shift", "Unit",
@@ -56,7 +58,12 @@ def change_feed(staff: DataFrame, partitions: int | None = None) -> DataFrame:
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = ["landed_at", "roster_file", *TRACKED_COLUMNS]
     rows = staff.select("SSN", *order_cols)
-    ranged = rows.repartitionByRange(count, "SSN", *order_cols).withColumn("_part", F.spark_partition_id())
+    # Checkpointed (to the shared checkpoint folder) because both the row
+    # comparison and the boundary summary read it; recomputing would sample
+    # and shuffle the roster again for each.
+    work_dir(spark)
+    ranged = (rows.repartitionByRange(count, "SSN", *order_cols)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     within = Window.partitionBy("_part", "SSN").orderBy(*order_cols)
     previous = F.struct(*[F.lag(c).over(within).alias(c) for c in order_cols])
     compared = ranged.select("*", previous.alias("_prev"))
