@@ -19,6 +19,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streaming aggregate state (absences grow with the calendar) lives in
+    # RocksDB, which keeps it off the JVM heap and spills to local disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
