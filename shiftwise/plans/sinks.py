@@ -54,14 +54,23 @@ def table_path(spark: SparkSession, table: str) -> str:
     return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{name}"
 
 
-def _register(spark: SparkSession, table: str, path: str, schema: T.StructType,
-              partition_by: Sequence[str]) -> None:
-    """(Re)create the catalog entry of ``table`` over ``path`` with an explicit schema."""
+def register_table(spark: SparkSession, table: str, path: str, schema: T.StructType,
+                   partition_by: Sequence[str] = (), comment: str | None = None,
+                   properties: dict[str, str] | None = None) -> None:
+    """(Re)create the catalog entry of ``table`` over ``path`` with an explicit schema.
+
+    Partitions found under ``path`` are registered too; the data is untouched.
+    """
     namespace, name = _split(table)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    ordered = [f for f in schema.fields if f.name not in partition_by] + \
+        [schema[c] for c in partition_by]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
     parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    extra = f" COMMENT '{comment}'" if comment else ""
+    if properties:
+        extra += " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({columns}) USING parquet {parts} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({columns}) USING parquet {parts} LOCATION '{path}'{extra}")
     if partition_by:
         spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
 
@@ -78,7 +87,7 @@ def write_replace_schema(df: DataFrame, table: str, partition_by: Sequence[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    _register(spark, table, path, df.schema, partition_by)
+    register_table(spark, table, path, df.schema, partition_by)
 
 
 def _old_schema(spark: SparkSession, table: str):

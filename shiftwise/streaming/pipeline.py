@@ -33,6 +33,7 @@ from shiftwise.operators import callouts as co
 from shiftwise.operators import staff as st
 from shiftwise.operators.enrich import enrich_callouts, enrich_callouts_as_landed, enrich_callouts_wide
 from shiftwise.operators.typing import type_callouts, type_staff
+from shiftwise.plans.sinks import register_table
 from shiftwise.schemas import LOOKUP_NAMES
 from shiftwise.sources.landed import list_files
 from shiftwise.streaming.ingest import StreamPaths, ingest_folder, run_available, without_rescue
@@ -79,6 +80,14 @@ TIERS = {
     "heavy_workers": "gold", "light_workers": "gold",
 }
 
+# Partition columns of the tables written outside the file sink. Tables the
+# file sink writes are read through its commit log, which already knows their
+# files and partitions, so they are registered without a partition spec.
+PARTITIONS = {
+    "weighted_staff": (BATCH_COLUMN,),
+    "staff_absences": ("_month",),
+}
+
 COMMENTS = {
     "bronze_callouts": "Landed callout lines as text, one row per data line",
     "bronze_staff": "Landed roster lines as text, one row per data line",
@@ -342,9 +351,8 @@ class Pipeline:
         """Expose the tables in a namespace, tagged with a comment and a quality tier."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
         for name, tier in TIERS.items():
-            if self.read(name) is None:
+            table = self.read(name)
+            if table is None:
                 continue
-            self.spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.{name}")
-            self.spark.sql(
-                f"CREATE TABLE `{namespace}`.{name} USING parquet LOCATION '{self.table_path(name)}' "
-                f"COMMENT '{COMMENTS[name]}' TBLPROPERTIES ('quality' = '{tier}')")
+            register_table(self.spark, f"{namespace}.{name}", self.table_path(name), table.schema,
+                           PARTITIONS.get(name, ()), COMMENTS[name], {"quality": tier})

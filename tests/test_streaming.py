@@ -146,3 +146,20 @@ def test_roster_upsert_stream(spark, roots):
     upsert_stream(spark, pipe.table_path("bronze_staff"), state)
     got = sorted((r.SSN, r.HrsThisYear, r.source_file) for r in current_staff(spark, path).collect())
     assert got == [("1", 310, "staff/r1.csv"), ("2", 420, "staff/r2.csv")]
+
+
+def test_registered_tables_read_back_with_comment_and_tier(spark, roots):
+    landing, state = roots
+    pipe = pl.Pipeline(spark, landing, state, pl.FIXED, _lookups(spark))
+    land(landing, "callouts/c1.csv", [CALLOUT_HEADER, "0,2024-01-07 08:00:00,Day,ICU,2,Sick,VG,False"], T0)
+    land(landing, "staff/r1.csv", [STAFF_HEADER, staff_line(0, "1", 300), staff_line(1, "2", 500, 45)], T0)
+    counts = {r.table_name: r.row_count for r in pipe.run().collect()}
+    pipe.register("live_test")
+    for name, tier in pl.TIERS.items():
+        if counts[name] == 0:
+            continue
+        assert spark.table(f"live_test.{name}").count() == counts[name], name
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES live_test.{name}").collect()}
+        assert props.get("quality") == tier
+        comment = spark.catalog.getTable(f"live_test.{name}").description
+        assert comment == pl.COMMENTS[name]
