@@ -363,3 +363,26 @@ FROM (
 )
 WHERE len(list_filter(r, lambda x: x IS NOT NULL)) > 0
 """
+
+GENERATE_LIVE_CALLOUTS = f"""
+WITH p AS (SELECT count(*) AS n,
+                  timezone('US/Mountain', date_trunc('second', max(landed_at)) AT TIME ZONE 'UTC') AS stamp
+           FROM callouts),
+u AS (SELECT list_sort(list(Short)) AS codes FROM med_units),
+f AS (SELECT list_sort(list(Short)) AS codes FROM facilities),
+r AS (SELECT unnest(range(n)) AS row_id, stamp FROM p)
+SELECT row_id, CAST(stamp AS TIMESTAMP) AS "Date",
+  ['Day', 'Evening', 'Night'][{_h('shift')} % 3 + 1] AS Shift,
+  u.codes[{_h('unit')} % len(u.codes) + 1] AS Unit,
+  CAST(1 + {_h('number_needed')} % 5 AS INTEGER) AS Number_Needed,
+  ['Sick', 'Family Emergency', 'No-Show', 'Vacation', 'Training', 'PTO'][{_h('reason')} % 6 + 1] AS Reason,
+  f.codes[{_h('facility')} % len(f.codes) + 1] AS Facility,
+  {_h('filled')} % 100 < 70 AS Filled
+FROM r, u, f
+"""
+
+LANDED_CALLOUTS_TEXT = """
+SELECT strftime("Date", '%Y-%m-%d %H:%M:%S') AS "Date", Shift, Unit, CAST(Number_Needed AS VARCHAR) AS Number_Needed,
+       Reason, Facility, CASE WHEN Filled THEN 'true' WHEN NOT Filled THEN 'false' END AS Filled
+FROM callouts
+"""

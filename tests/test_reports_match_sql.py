@@ -43,6 +43,7 @@ CASES = {
     "relanded_file_report": ref.RELANDED_FILE_REPORT,
     "generate_callout_backfill": ref.GENERATE_CALLOUT_BACKFILL,
     "generate_staff": ref.GENERATE_STAFF,
+    "generate_live_callouts": ref.GENERATE_LIVE_CALLOUTS,
     "late_landing_report": ref.LATE_LANDING_REPORT,
     "duplicate_callout_deliveries": ref.DUPLICATE_CALLOUT_DELIVERIES,
     "roster_hours_outliers": ref.ROSTER_HOURS_OUTLIERS,
