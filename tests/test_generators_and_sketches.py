@@ -92,3 +92,17 @@ def test_generated_live_callouts_can_be_landed(spark, small, tmp_dir):
     assert back.count() == 12
     assert back.columns == ["Date", "Shift", "Unit", "Number_Needed", "Reason", "Facility", "Filled"]
     assert {r.Date for r in back.collect()} == {"2024-01-15 00:00:00"}
+
+
+def test_approximate_median_divisors_are_within_one_percent_of_rank(spark, data_root):
+    from shiftwise.operators.staff import weights_by_approx_median
+
+    staff = tb.staff_roster(spark, f"{data_root}/sf0.01")
+    row = weights_by_approx_median(staff).select("hrs_divisor", "weekly_divisor").first()
+    for column, divisor in (("HrsThisYear", row.hrs_divisor), ("AvgWeeklyHrs", row.weekly_divisor)):
+        values = staff.where(F.col(column).isNotNull())
+        total = values.count()
+        at_most = values.where(F.col(column) <= divisor).count()
+        below = values.where(F.col(column) < divisor).count()
+        # Some rank of the divisor's value lies within 1% of the median rank.
+        assert below / total <= 0.51 and at_most / total >= 0.49
