@@ -17,12 +17,13 @@ _WHOLE = r"^[+-]?\d+$"
 
 
 def parse_wall_clock(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` or a bare ``yyyy-MM-dd`` (midnight) as timestamp_ntz."""
-    return (
-        F.when(text.rlike(_DATE_TIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(text.rlike(_DATE), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-        .cast("timestamp_ntz")
-    )
+    """``yyyy-MM-dd HH:mm:ss`` or a bare ``yyyy-MM-dd`` (midnight) as timestamp_ntz.
+
+    The text is cast straight to a zone-free timestamp, so no session time
+    zone is involved and wall-clock times inside a daylight-saving gap stay
+    as written. Impossible dates give NULL.
+    """
+    return F.when(text.rlike(_DATE_TIME) | text.rlike(_DATE), text.try_cast("timestamp_ntz"))
 
 
 def parse_date(text: Column) -> Column:

@@ -119,11 +119,17 @@ def read_permissive(spark: SparkSession, folder: str, schema: T.StructType, land
     return with_landing_columns(df, landing_root)
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """An instant as its UTC wall-clock time (timestamp_ntz), whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def with_landing_columns(df: DataFrame, landing_root: str) -> DataFrame:
-    """Add source_file and landed_at (modification time, zone-free) from file metadata."""
+    """Add source_file and landed_at (modification time as UTC wall clock) from file metadata."""
     return df.withColumns({
         "source_file": relative_source(F.col("_metadata.file_path"), landing_root),
-        "landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+        "landed_at": utc_wall_clock(F.col("_metadata.file_modification_time")),
     })
 
 

@@ -127,3 +127,17 @@ def test_weekly_demand_starts_on_monday(spark, typed, lookups):
     weeks = {r.week_start for r in co.weekly_demand(enrich_callouts(typed.drop("_row"), *lookups)).collect()}
     assert all(w.weekday() == 0 for w in weeks)
     assert dt.date(2024, 1, 1) in weeks and dt.date(2024, 2, 26) in weeks
+
+
+def test_wall_clock_parsing_ignores_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+    try:
+        # 02:30 on 2024-03-10 does not exist in Denver; it must stay as written.
+        rows = [("0", "2024-03-10 02:30:00", "Day", "ICU", "1", "Sick", "VG", "t"),
+                ("1", "2024-02-30", "Day", "ICU", "1", "Sick", "VG", "t"),
+                ("2", "2024-03-10 2:30:00", "Day", "ICU", "1", "Sick", "VG", "t")]
+        got = [r.Date for r in type_callouts(spark.createDataFrame(rows, TEXT_SCHEMA)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), None, None]

@@ -106,3 +106,15 @@ def test_lookup_files_keep_quotes_apostrophes_and_repeats(spark, tmp_dir):
 def test_missing_folder_is_an_error(spark, tmp_dir):
     with pytest.raises((AnalysisException, FileNotFoundError)):
         landed.first_header_schema(spark, f"{tmp_dir}/nothing")
+
+
+def test_landing_time_is_utc_wall_clock_in_any_session_zone(spark, landing, tmp_dir):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+    try:
+        path = ingest.ingest_folder(spark, landing, "callouts", f"{tmp_dir}/state", "bronze_callouts")
+        times = {r.source_file: r.landed_at for r in ingest.read_bronze(spark, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert times["callouts/a.csv"] == T0
+    assert times["callouts/b.csv"] == T0 + dt.timedelta(minutes=5)
