@@ -1,7 +1,7 @@
 """Fixed code lists and thresholds of the staffing domain.
 
-These values must equal those of the source system, so they are stated here
-once, as plain text, and imported everywhere else.
+These are the codes and ranges the callout and roster feeds use; they are
+stated here once, as plain text, and imported everywhere else.
 """
 
 # Shift names, in the order the generators draw them.

@@ -2,7 +2,7 @@
 
 Silver tables are written once and read back by the gold steps, so the
 enrichment joins and the weight subqueries run once per refresh. Two option
-sets exist, matching the two batch flavours of the source pipeline:
+sets ("flavours") are offered:
 
 * ``sql``: mean weights, nine-column enrichment, weekday DOW, daily absences,
   heavy and light on both weights; every table is dropped and rebuilt.

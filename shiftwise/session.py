@@ -11,7 +11,7 @@ from shiftwise.domains import LOOKUP_BROADCAST_MAX_ROWS
 
 # Settings every job wants. AQE re-plans shuffles at run time (coalescing small
 # partitions, splitting skewed join partitions); a UTC session keeps the
-# zone-free timestamps of the source stable.
+# zone-free timestamps of landed data stable.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

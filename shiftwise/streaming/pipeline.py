@@ -14,7 +14,7 @@ has its own checkpoint under ``state_root/checkpoints``.
   absences are an update-mode aggregate whose changed groups are merged into
   the month partitions they touch.
 
-Two option sets mirror the source's two streaming flavours: ``FIXED`` (fixed
+Two option sets are offered: ``FIXED`` (fixed
 weight benchmarks, lookups from tables, wide enrichment, month-block DOW,
 timestamp absences) and ``ARRIVAL_MEAN`` (lookups landed as files, weights
 over the means of all roster rows landed so far, weekday DOW, daily absences).
