@@ -141,3 +141,17 @@ def land_csv(df: DataFrame, landing_dir: str, prefix: str = "out") -> str:
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed CSV files back with their header, every value as text."""
     return spark.read.options(**LANDING_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+
+
+def drop_tables(spark: SparkSession, namespace: str, tables: Sequence[str]) -> list[str]:
+    """Drop catalog entries so a pipeline can start over; returns the names dropped.
+
+    Only catalog entries are removed. Tables stored by path keep their files;
+    a fresh start writes to a new state folder instead.
+    """
+    dropped = []
+    for name in tables:
+        if spark.catalog.tableExists(f"{namespace}.{name}"):
+            spark.sql(f"DROP TABLE `{namespace}`.`{name}`")
+            dropped.append(name)
+    return dropped

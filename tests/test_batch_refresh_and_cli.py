@@ -44,3 +44,14 @@ def test_command_line_report(spark, small, tmp_dir):
     out = f"{tmp_dir}/absences"
     assert main(["report", "staff_absences_daily", "--tables", small, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["Date", "Shift", "Unit", "Facility", "Total_Needed"]
+
+
+def test_partition_columns_are_a_parameter_and_tables_can_be_dropped(spark, small):
+    from shiftwise.plans.sinks import drop_tables
+
+    batch_refresh(spark, small, "refresh_custom", "sql", partitions={"staff_absences": ("Date",)})
+    cols = [c.name for c in spark.catalog.listColumns("refresh_custom.staff_absences") if c.isPartition]
+    assert cols == ["Date"]
+    assert not [c for c in spark.catalog.listColumns("refresh_custom.weighted_staff") if c.isPartition]
+    assert set(drop_tables(spark, "refresh_custom", TABLES)) == set(TABLES)
+    assert not spark.catalog.tableExists("refresh_custom.heavy_workers")
