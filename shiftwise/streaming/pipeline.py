@@ -66,6 +66,9 @@ class RefreshOptions:
     absences: str = "instant"         # "instant" or "daily"
     callout_files_per_trigger: int | None = 1
     staff_files_per_trigger: int | None = 1
+    # Bound on table files per micro-batch when one table streams into the
+    # next; keeps each batch (and the persisted staff batch) bounded at scale.
+    table_files_per_trigger: int | None = 1000
 
 
 FIXED = RefreshOptions()
@@ -139,7 +142,10 @@ class Pipeline:
 
     def _stream(self, name: str) -> DataFrame:
         path = self.table_path(name)
-        return self.spark.readStream.schema(self.spark.read.parquet(path).schema).parquet(path)
+        reader = self.spark.readStream.schema(self.spark.read.parquet(path).schema)
+        if self.options.table_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", int(self.options.table_files_per_trigger))
+        return reader.parquet(path)
 
     def _landed(self, folder: str) -> bool:
         try:

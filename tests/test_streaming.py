@@ -163,3 +163,20 @@ def test_registered_tables_read_back_with_comment_and_tier(spark, roots):
         assert props.get("quality") == tier
         comment = spark.catalog.getTable(f"live_test.{name}").description
         assert comment == pl.COMMENTS[name]
+
+
+def test_table_streams_in_small_batches_give_the_same_tables(spark, tmp_dir):
+    results = []
+    for bound in (1, None):
+        landing, state = f"{tmp_dir}/l{bound}", f"{tmp_dir}/s{bound}"
+        for i in range(3):
+            land(landing, f"staff/r{i}.csv", [STAFF_HEADER, staff_line(0, f"{i}a", 300 + 100 * i),
+                                              staff_line(1, f"{i}b", 250 + 50 * i)], T0 + dt.timedelta(days=i))
+        opts = replace(pl.ARRIVAL_MEAN, table_files_per_trigger=bound)
+        pipe = pl.Pipeline(spark, landing, state, opts)
+        pipe.run_bronze()
+        pipe.run_weighted()
+        pipe.run_availability()
+        results.append((_weights(pipe), pipe.rule_counts().first().passed,
+                        pipe.read("staff_availability").agg(F.sum("count")).first()[0]))
+    assert results[0] == results[1]
