@@ -22,7 +22,7 @@ over the means of all roster rows landed so far, weekday DOW, daily absences).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -332,7 +332,8 @@ class Pipeline:
         All landed roster files form one batch. The returned pipeline writes
         to ``name``; callers switch to it only once the rebuild succeeded.
         """
-        refreshed = Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, name,
+        refreshed = Pipeline(self.spark, self.landing, self.state,
+                             replace(self.options, table_files_per_trigger=None), self.lookups, name,
                              whole_batch_means=True)
         paths = refreshed.paths(name)
         (refreshed._stream("bronze_staff").writeStream.foreachBatch(refreshed._staff_batch)
