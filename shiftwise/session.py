@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +45,19 @@ def work_dir(spark: SparkSession) -> str:
     every executor can reach. Only when it is unset (local runs and tests) a
     fresh local folder is made and registered as the checkpoint folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="shiftwise-")
         spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
+    if not context.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's folder; name the same one.
+        context.setCheckpointDir(current)
     return current.rstrip("/")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work folder, for one run of one job."""
-    import uuid
-
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
