@@ -113,7 +113,8 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, landing_root: str, state_root: str,
                  options: RefreshOptions = FIXED, lookups: dict[str, DataFrame] | None = None,
-                 weighted_name: str = "weighted_staff", whole_batch_means: bool = False):
+                 weighted_name: str = "weighted_staff", whole_batch_means: bool = False,
+                 generations: dict[str, str] | None = None):
         self.spark = spark
         self.landing = landing_root.rstrip("/")
         self.state = state_root.rstrip("/")
@@ -121,11 +122,13 @@ class Pipeline:
         self.lookups = lookups or {}
         self.weighted_name = weighted_name
         self.whole_batch_means = whole_batch_means
+        # Table name -> stored name, for tables rebuilt into a new generation.
+        self.generations = dict(generations or {})
 
     # Paths ---------------------------------------------------------------------
 
     def paths(self, name: str) -> StreamPaths:
-        return StreamPaths.under(self.state, name)
+        return StreamPaths.under(self.state, self.generations.get(name, name))
 
     def table_path(self, name: str) -> str:
         # Weighted staff, its running totals and its rule counts move together
@@ -334,12 +337,39 @@ class Pipeline:
         """
         refreshed = Pipeline(self.spark, self.landing, self.state,
                              replace(self.options, table_files_per_trigger=None), self.lookups, name,
-                             whole_batch_means=True)
+                             whole_batch_means=True, generations=self.generations)
         paths = refreshed.paths(name)
         (refreshed._stream("bronze_staff").writeStream.foreachBatch(refreshed._staff_batch)
          .option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
-        return Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, name)
+        return Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, name,
+                        generations=self.generations)
+
+    # Step that produces each table downstream of bronze.
+    PRODUCERS = {
+        "enriched_callouts": "run_enriched", "unfilled_callouts": "run_unfilled",
+        "unfilled_summary": "run_summary", "staff_availability": "run_availability",
+        "staff_absences": "run_absences", "heavy_workers": "run_heavy_light",
+        "light_workers": "run_heavy_light",
+    }
+
+    def full_refresh(self, name: str, generation: str) -> "Pipeline":
+        """Rebuild ``name`` from all of its input into a new location and checkpoint.
+
+        The returned pipeline reads and writes the new generation; the old
+        output stays in place until callers switch, so it is replaced only
+        once the rebuild has succeeded. Weighted staff is rebuilt with
+        :meth:`full_refresh_weighted`, whose means change with the batch.
+        """
+        if name == "weighted_staff":
+            return self.full_refresh_weighted(generation)
+        step = self.PRODUCERS[name]
+        renamed = [t for t, producer in self.PRODUCERS.items() if producer == step]
+        generations = {**self.generations, **{t: f"{t}_{generation}" for t in renamed}}
+        rebuilt = Pipeline(self.spark, self.landing, self.state, self.options, self.lookups,
+                           self.weighted_name, False, generations)
+        getattr(rebuilt, step)()
+        return rebuilt
 
     def row_counts(self) -> DataFrame:
         rows = []

@@ -180,3 +180,19 @@ def test_table_streams_in_small_batches_give_the_same_tables(spark, tmp_dir):
         results.append((_weights(pipe), pipe.rule_counts().first().passed,
                         pipe.read("staff_availability").agg(F.sum("count")).first()[0]))
     assert results[0] == results[1]
+
+
+def test_any_table_can_be_rebuilt_into_a_new_generation(spark, roots):
+    landing, state = roots
+    pipe = pl.Pipeline(spark, landing, state, pl.FIXED, _lookups(spark))
+    land(landing, "callouts/c1.csv", [CALLOUT_HEADER, "0,2024-01-07 08:00:00,Day,ICU,2,Sick,VG,False"], T0)
+    pipe.run()
+    land(landing, "callouts/c2.csv", [CALLOUT_HEADER, "0,2024-01-07 08:00:00,Day,ICU,3,Sick,VG,True",
+                                      "1,2024-01-08,Night,PEDS,1,PTO,VG,False"], T0 + dt.timedelta(days=3))
+    pipe.run()
+    for name in ("staff_absences", "enriched_callouts", "unfilled_summary"):
+        rebuilt = pipe.full_refresh(name, "v2")
+        assert rebuilt.table_path(name) != pipe.table_path(name)
+        old = sorted(map(repr, pipe.read(name).drop("_month").collect()))
+        new = sorted(map(repr, rebuilt.read(name).drop("_month").collect()))
+        assert old == new, name
