@@ -55,3 +55,13 @@ def test_partition_columns_are_a_parameter_and_tables_can_be_dropped(spark, smal
     assert not [c for c in spark.catalog.listColumns("refresh_custom.weighted_staff") if c.isPartition]
     assert set(drop_tables(spark, "refresh_custom", TABLES)) == set(TABLES)
     assert not spark.catalog.tableExists("refresh_custom.heavy_workers")
+
+
+def test_command_line_refresh_then_publish(spark, small, tmp_dir):
+    import os
+
+    assert main(["batch-refresh", "--tables", small, "--namespace", "cli_refresh"]) == 0
+    assert spark.table("cli_refresh.unfilled_summary").count() > 0
+    root = f"{tmp_dir}/exports"
+    assert main(["publish", "--namespace", "cli_refresh", "--root", root]) == 0
+    assert sorted(os.listdir(root)) == ["external", "internal"]
