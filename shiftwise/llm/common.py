@@ -10,20 +10,24 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftwise.session import work_dir
+from shiftwise.session import new_folder
 
 #: Words are runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as Parquet to the shared work folder and read it from there.
 
-    Used for narrow tables that several later steps read, so that their work
-    is not repeated and a lost executor costs one file read.
+    Used for narrow tables that several later steps read: their work is not
+    repeated, a lost executor costs one file read, and the planner knows their
+    sizes. The files go when the application ends.
     """
-    work_dir(df.sparkSession)  # makes sure the context has a checkpoint folder
-    return df.checkpoint()
+    spark, folder = df.sparkSession, new_folder(df.sparkSession, "saved")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    df.write.parquet(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def small_broadcast(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
