@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import Any
@@ -27,7 +28,7 @@ from shiftwise.llm.pieces import pieces, segments
 #: How byte-level vocabularies split text before merging: contractions, letters, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words, and parts of texts, whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 #: Stands where a symbol has been merged into the one before it. Token ids are smaller.
 NO_SYMBOL = (1 << 24) - 1
 
@@ -63,7 +64,7 @@ class Vocabulary:
     def __init__(self, stored: str) -> None:
         content = json.loads(stored)
         ids, letters = content["model"]["vocab"], byte_letters()
-        self.of_byte = {b: ids[letter] for letter, b in letters.items()}
+        first = [ids[letter] for letter in sorted(letters, key=letters.get)]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in content["model"]["merges"])
         pairs = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self.ranks = {a << 24 | b: rank for rank, (a, b, _) in enumerate(pairs)}
@@ -76,23 +77,19 @@ class Vocabulary:
             self.bytes[i] = token.encode()
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._split = regex.compile(PATTERN)
-        self._words = Remembered(self.merged_word)
-        self._parts = Remembered(lambda part: np.array(self.encode(part), np.int32).tobytes())
+        # Token ids are kept as 32-bit integers in bytes, which take the least memory.
+        self._words = Remembered(lambda word: array("i", self._merged(list(map(first.__getitem__, word.encode())))).tobytes())
+        self._parts = Remembered(self._encoded)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; special strings in it become special tokens."""
-        ids: list[int] = []
-        for part in self._special.split(text) if self._special else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                for word in self._split.findall(part):
-                    ids += self._words[word]
-        return ids
-
-    def merged_word(self, word: str) -> tuple[int, ...]:
-        """Token ids of a part that ``PATTERN`` has split off."""
-        return tuple(self._merged([self.of_byte[b] for b in word.encode()]))
+        return np.frombuffer(self._encoded(text), np.int32).tolist()
+
+    def _encoded(self, text: str) -> bytes:
+        if not any(s in text for s in self.special):
+            return b"".join(map(self._words.__getitem__, self._split.findall(text)))
+        return b"".join(array("i", [self.special[part]]).tobytes() if part in self.special else self._encoded(part)
+                        for part in self._special.split(text))
 
     def encode_parts(self, parts: list[str]) -> bytes:
         """Token ids of safely cut parts of a text (see ``pieces``), as 32-bit integers."""
@@ -169,7 +166,7 @@ def decoded(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(stored.value)
         for batch in batches:
-            texts = [vocabulary.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)]
+            texts = [vocabulary.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -134,10 +134,13 @@ def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judged`` keeps, with all their columns.
 
     Texts are measured twice instead of being shuffled to meet their verdicts.
+    Rows are dropped by exploding a null: the planner would move a filter below
+    the measures and work them out again for every use in it.
     """
     rejected = small_broadcast(saved(rejected_hosts(measured(docs))))
-    kept = measured(docs, carried=True).where(~fails_itself()).join(rejected, "host", "left_anti")
-    return kept.select("document.*")
+    kept = measured(docs, carried=True).select(
+        "host", F.explode(F.when(~fails_itself(), F.array("document"))).alias("document"))
+    return kept.join(rejected, "host", "left_anti").select("document.*")
 
 
 def document_quality(spark, table_dir: str) -> DataFrame:
