@@ -74,13 +74,13 @@ class Bands:
         """Shingles that only one of two linked sets holds, if neither is larger than ``size``."""
         return 2 * size * (100 - self.percent) // (100 + self.percent)
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the set's blocks. Linked sets share one.
+    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the set's blocks, and in how many of them a linked set agrees at least.
 
-        Empty blocks count only for sets with so many of them that a linked
-        set might agree in no other block.
+        Empty blocks are left out, unless the set has so many of them that a
+        linked set might agree in no other block.
         """
-        size, keys = len(shingles), []
+        size, keys, agreeing = len(shingles), [], []
         limits = _limits(self, 1 << size.bit_length())
         own = int(np.searchsorted(limits, size))
         for band in (own, own + 1):
@@ -92,10 +92,12 @@ class Bands:
             filled = np.diff(starts, append=size) > 0
             values = np.zeros(blocks, np.uint64)
             values[filled] = np.bitwise_xor.reduceat(mixed(shingles), starts[filled])
-            chosen = filled if blocks - filled.sum() <= spare else np.ones(blocks, bool)
+            empty = int(blocks - filled.sum())
+            chosen = filled if empty <= spare else np.ones(blocks, bool)
+            agreeing.append(np.full(int(chosen.sum()), 1 + spare - empty if empty <= spare else 1, np.int32))
             names = np.flatnonzero(chosen).astype(np.uint64) + np.uint64(band << 40)
             keys.append(mixed(values[chosen] * _STEP + mixed(names)))
-        return np.concatenate(keys)
+        return np.concatenate(keys), np.concatenate(agreeing)
 
 
 @lru_cache(maxsize=256)

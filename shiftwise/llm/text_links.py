@@ -45,18 +45,21 @@ def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, met = Bands(percent), set()
         for batch in batches:
-            nodes, keys = [], []
+            nodes, keys, agreeing = [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), width)
                 if len(shingles) and (node := _node(shingles)) not in met:
                     met.add(node)
                     nodes.append(node)
-                    keys.append(bands.keys(shingles).view(np.int64))
+                    found, least = bands.keys(shingles)
+                    keys.append(found.view(np.int64))
+                    agreeing.append(least)
             lengths = [len(k) for k in keys]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.empty(0, np.int64), *keys])),
-                 pa.array(np.repeat(np.array(nodes, np.int64), lengths))], ["block", "node"])
-    return docs.mapInArrow(run, "block long, node long")
+                 pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
+                 pa.array(np.concatenate([np.empty(0, np.int32), *agreeing]))], ["block", "node", "agreeing"])
+    return docs.mapInArrow(run, "block long, node long, agreeing int")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -79,6 +82,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
+def _agreeing(pairs: DataFrame) -> DataFrame:
+    """Pairs that share as many blocks as linked sets do at least; ``pairs`` has a row for each shared block."""
+    return (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min("agreeing").alias("agreeing"))
+            .where("shared >= agreeing").select("a", "b"))
+
+
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, rounds: int = 2, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """Group documents that are linked by similar texts.
@@ -97,7 +106,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, rounds: in
     shared = saved(_blocks(texts, width, percent)
                    .withColumn("before", before).where("before is null or before != node")  # each node once
                    .withColumn("before", before).withColumn("after", after).where("before is not null or after is not null")
-                   .select("block", "node"))
+                   .select("block", "node", "agreeing"))
     shown_by = nodes.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"))
     sets = saved(_sets(texts.join(shown_by, "doc_id", "left_semi"), width).dropDuplicates(["node"]))
@@ -107,10 +116,11 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, rounds: in
     for turn in range(rounds):
         # Compare the nodes of a block with one of them, another one in each round.
         members = shared.join(labels, "node")
-        middle = members.groupBy("block").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(turn))).alias("m"))
+        middle = members.groupBy("block").agg(F.min_by(F.struct("node", "label", "agreeing"), F.xxhash64("node", F.lit(turn))).alias("m"))
         pairs = members.join(middle, "block").where("label != m.label").select(
-            F.least("node", "m.node").alias("a"), F.greatest("node", "m.node").alias("b")).distinct()
-        found = _linked(pairs, sets, percent)
+            F.least("node", "m.node").alias("a"), F.greatest("node", "m.node").alias("b"),
+            F.greatest("agreeing", "m.agreeing").alias("agreeing"))
+        found = _linked(_agreeing(pairs), sets, percent)
         links = saved(found if links is None else links.unionByName(found))
         labels = _labelled(shared, links)
 
@@ -124,8 +134,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, rounds: in
     pairs = a.join(b, (F.col("x.block") == F.col("y.block")) & (F.col("x.label") < F.col("y.label"))
                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
                    & ((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n")))).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = saved(links.unionByName(_linked(pairs, sets, percent)))
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.greatest("x.agreeing", "y.agreeing").alias("agreeing"))
+    links = saved(links.unionByName(_linked(_agreeing(pairs), sets, percent)))
 
     grouped = nodes.join(components(links), "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")).alias("group"))
