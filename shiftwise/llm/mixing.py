@@ -39,7 +39,7 @@ def budgets(sizes: dict[str, int], weights: dict[str, float], most: float = 3.0)
 
 def fitted_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many texts of each length to take so that the words sum to ``budget``, or just below it."""
-    taken = (counts.astype(object) * budget // max(1, int((lengths * counts).sum()))).astype(np.int64)
+    taken = (counts.astype(object) * max(0, budget - KNAPSACK_WORDS) // max(1, int((lengths * counts).sum()))).astype(np.int64)
     left, order = budget - int((lengths * taken).sum()), np.argsort(-lengths)
     for i in order:  # long texts first, until the knapsack can take over
         if (length := int(lengths[i])) and left > KNAPSACK_WORDS:
