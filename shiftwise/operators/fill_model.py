@@ -27,7 +27,7 @@ def with_features(callouts: DataFrame) -> DataFrame:
         "_need_missing": F.col("Number_Needed").isNull().cast("double"),
         "_hour": F.coalesce(F.hour("Date"), F.lit(-1)).cast("double"),
         "_bare_date": F.coalesce(F.date_format("Date", "HH:mm:ss") == "00:00:00", F.lit(False)).cast("double"),
-        "_late_days": F.least(F.greatest(F.coalesce(late, F.lit(0)), F.lit(0)), F.lit(400)).cast("double"),
+        "_late_days": F.greatest(F.coalesce(late, F.lit(0)), F.lit(0)).cast("double"),
         "_late_missing": late.isNull().cast("double"),
         **{f"_{c}_text": F.coalesce(F.col(c), F.lit("<null>")) for c in CATEGORICAL},
     })

@@ -126,5 +126,6 @@ def fill_likelihood(spark: SparkSession, root: str, cutoff: str = FILL_MODEL_CUT
 def land_live_callouts(spark: SparkSession, facilities: DataFrame, units: DataFrame, as_of, landing_dir: str,
                        n: int = 50, seed: int = 42, zone: str = "US/Mountain") -> str:
     """Generate live callouts and land them as a new CSV file set; return its folder."""
-    rows = gen.live_callouts(spark, facilities, units, as_of, n=n, seed=seed, zone=zone).drop("row_id")
-    return land_csv(rows.select(*CALLOUT_COLUMNS), landing_dir)
+    rows = gen.live_callouts(spark, facilities, units, as_of, n=n, seed=seed, zone=zone)
+    # Landed callout files start with an index column; ingestion matches columns by place.
+    return land_csv(rows.select(F.col("row_id").alias("_c0"), *CALLOUT_COLUMNS), landing_dir)

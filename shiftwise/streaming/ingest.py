@@ -38,6 +38,11 @@ class StreamPaths:
         return cls(f"{base}/tables/{name}", f"{base}/checkpoints/{name}", f"{base}/checkpoints/{name}_schema")
 
 
+#: A file source skips files this much older than the newest one it has seen. Landed files may keep
+#: any old modification time, so none is ever too old; the source remembers every file's name instead.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
+
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, landing_root: str,
                   max_files_per_trigger: int | None = 1) -> DataFrame:
     """Stream of a landing folder's rows with source_file, landed_at and _rescued_line.
@@ -48,7 +53,7 @@ def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, landin
     full = T.StructType(schema.fields + [T.StructField(RESCUED_COLUMN, T.StringType())])
     reader = (spark.readStream.schema(full).options(**CSV_READ_OPTIONS)
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", RESCUED_COLUMN)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").options(**EVERY_FILE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return with_landing_columns(reader.csv(folder), landing_root)

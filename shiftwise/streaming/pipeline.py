@@ -26,6 +26,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shiftwise.domains import DEFAULT_YEARLY_HOURS, MINIMUM_HOURS_RULE
 from shiftwise.functions.dates import calendar_day
@@ -36,8 +37,9 @@ from shiftwise.operators.typing import type_callouts, type_staff
 from shiftwise.plans.sinks import register_table
 from shiftwise.schemas import LOOKUP_NAMES
 from shiftwise.sources.landed import list_files
-from shiftwise.streaming.ingest import StreamPaths, ingest_folder, run_available, without_rescue
+from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, ingest_folder, run_available, without_rescue
 from shiftwise.streaming.tables import (
+    nothing_there,
     BATCH_COLUMN,
     latest_before,
     merge_into_partitions,
@@ -68,7 +70,7 @@ class RefreshOptions:
     staff_files_per_trigger: int | None = 1
     # Bound on table files per micro-batch when one table streams into the
     # next; keeps each batch (and the persisted staff batch) bounded at scale.
-    table_files_per_trigger: int | None = 1000
+    table_files_per_trigger: int | None = None
 
 
 FIXED = RefreshOptions()
@@ -145,7 +147,7 @@ class Pipeline:
 
     def _stream(self, name: str) -> DataFrame:
         path = self.table_path(name)
-        reader = self.spark.readStream.schema(self.spark.read.parquet(path).schema)
+        reader = self.spark.readStream.options(**EVERY_FILE).schema(self.spark.read.parquet(path).schema)
         if self.options.table_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(self.options.table_files_per_trigger))
         return reader.parquet(path)
@@ -153,8 +155,10 @@ class Pipeline:
     def _landed(self, folder: str) -> bool:
         try:
             return list_files(self.spark, f"{self.landing}/{folder}").limit(1).count() > 0
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if nothing_there(error):
+                return False
+            raise
 
     # Bronze --------------------------------------------------------------------
 
@@ -236,7 +240,7 @@ class Pipeline:
                              F.lit(prev["n_hrs"]) + F.sum("n_hrs").over(upto)).cast("double").alias("_m1"),
                 F.try_divide(F.lit(prev["sum_weekly"]) + F.sum("sum_weekly").over(upto),
                              F.lit(prev["n_weekly"]) + F.sum("n_weekly").over(upto)).cast("double").alias("_m2"))
-            means = typed.join(F.broadcast(running), "source_file")
+            means = typed.join(running, "source_file")
         weighted = st.weigh(means, F.col("_m1"), F.col("_m2")).drop("_m1", "_m2")
         return weighted, None, (sums["passed"], sums["rows"])
 

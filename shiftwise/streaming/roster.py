@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shiftwise.functions.parsing import parse_whole_number
 from shiftwise.operators.roster import latest_per_person
 from shiftwise.operators.typing import type_staff
-from shiftwise.streaming.ingest import StreamPaths, without_rescue
+from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, without_rescue
 from shiftwise.streaming.tables import merge_into_partitions, read_if_exists
 
 ORDER_COLUMN = "_version"
@@ -46,7 +46,7 @@ def upsert_stream(spark: SparkSession, bronze_staff_path: str, state_root: str,
             lambda old, new: latest_per_person(old.unionByName(new), order_columns=(ORDER_COLUMN,)),
             staging)
 
-    source = spark.readStream.schema(spark.read.parquet(bronze_staff_path).schema).parquet(bronze_staff_path)
+    source = spark.readStream.options(**EVERY_FILE).schema(spark.read.parquet(bronze_staff_path).schema).parquet(bronze_staff_path)
     (source.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
     return paths.output

@@ -20,12 +20,22 @@ from pyspark.sql.utils import AnalysisException
 BATCH_COLUMN = "_batch"
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed because its folder is missing or holds no files yet.
+
+    The last condition is that of a streaming table whose log names no file.
+    """
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "_LEGACY_ERROR_TEMP_1134")
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if nothing_there(error):
+            return None
+        raise
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):

@@ -89,7 +89,7 @@ def test_generated_live_callouts_can_be_landed(spark, small, tmp_dir):
                                    f"{tmp_dir}/landing", n=12)
     back = read_landed_csv(spark, path)
     assert back.count() == 12
-    assert back.columns == ["Date", "Shift", "Unit", "Number_Needed", "Reason", "Facility", "Filled"]
+    assert back.columns == ["_c0", "Date", "Shift", "Unit", "Number_Needed", "Reason", "Facility", "Filled"]
     assert {r.Date for r in back.collect()} == {"2024-01-15 00:00:00"}
 
 

@@ -53,6 +53,15 @@ def test_ingest_adds_each_file_once_and_keeps_text(spark, landing, tmp_dir):
     assert ingest.read_bronze(spark, path).count() == 7
 
 
+def test_a_file_with_an_old_modification_time_is_ingested_once(spark, landing, tmp_dir):
+    state = f"{tmp_dir}/state"
+    ingest.ingest_folder(spark, landing, "callouts", state, "bronze_callouts")
+    land(landing, "callouts/copied.csv", [CALLOUT_HEADER, "0,2024-01-01,Day,ONC,1,Sick,VG,True"], T0 - dt.timedelta(days=60))
+    for _ in range(2):
+        path = ingest.ingest_folder(spark, landing, "callouts", state, "bronze_callouts")
+        assert ingest.read_bronze(spark, path).where("source_file = 'callouts/copied.csv'").count() == 1
+
+
 def test_rescued_lines_keep_raw_text(spark, landing, tmp_dir):
     path = ingest.ingest_folder(spark, landing, "callouts", f"{tmp_dir}/state", "bronze_callouts")
     rescued = {r._c0: r.raw_line for r in ingest.rescued_lines(ingest.read_bronze(spark, path), "callouts").collect()}
