@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.llm.common import saved, send_package
+from shiftwise.llm.common import saved, send_package, small_broadcast
 from shiftwise.llm.components import components
 from shiftwise.llm.shingles import Bands, mixed, shingle_set, short_sketch
 
@@ -74,11 +74,25 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    """The pairs (a, b) whose sets are similar enough.
+
+    Sizes and short sketches rule out most pairs before any set is moved. Only
+    sets of nodes in the other pairs are moved, if these pairs are few enough
+    to go to where the sets are.
+    """
+    short = sets.select("node", F.size("shingles").alias("n"), "sketch")
+    x = short.select(F.col("node").alias("a"), F.struct("n", "sketch").alias("x"))
+    y = short.select(F.col("node").alias("b"), F.struct("n", "sketch").alias("y"))
+    differ = F.aggregate(F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0),
+                         lambda total, bits: total + bits)
+    pairs = saved(pairs.join(x, "a").join(y, "b").where(
+        (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        & ((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n")))).select("a", "b"))
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")).join(
+        small_broadcast(pairs.select("b").distinct()), "b", "left_semi")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(a, "a").join(b, "b")
+    return (a.join(small_broadcast(pairs), "a").join(b, "b")
             .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
