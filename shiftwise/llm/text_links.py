@@ -23,6 +23,8 @@ from shiftwise.llm.components import components
 from shiftwise.llm.shingles import Bands, mixed, shingle_set, short_sketch
 
 SKETCH_WORDS = 8
+#: Shingles that a task gathers before it hands their sets to Spark.
+SHINGLES_AT_ONCE = 500_000
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -63,13 +65,25 @@ def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
+    def batch_of(sets: list[np.ndarray]) -> pa.RecordBatch:
+        ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+        sketches = np.concatenate([short_sketch(s, SKETCH_WORDS) for s in sets])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([_node(s) for s in sets]), pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)),
+             pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS, sketches)],
+            ["node", "shingles", "sketch"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
-            for s in sets:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_node(s)]), pa.array([s.view(np.int64)], pa.list_(pa.int64())),
-                     pa.array([short_sketch(s, SKETCH_WORDS)], pa.list_(pa.int64()))], ["node", "shingles", "sketch"])
+            for text in batch.column(1):
+                sets.append(shingle_set(text.as_py(), width))
+                held += len(sets[-1])
+                if held >= SHINGLES_AT_ONCE:
+                    yield batch_of(sets)
+                    sets, held = [], 0
+        if sets:
+            yield batch_of(sets)
     return docs.mapInArrow(run, "node long, shingles array<long>, sketch array<long>")
 
 
@@ -159,9 +173,13 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, rounds: in
 
 
 def _labelled(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Every node's group so far; a node without links is a group of its own."""
+    """Every node's group so far; a node without links is a group of its own.
+
+    Two steps join nodes that were linked to the same node. A group that is
+    still in parts only costs a few more comparisons.
+    """
     nodes = shared.select("node").distinct()
-    return saved(nodes.join(components(links), "node", "left").select("node", F.coalesce("label", "node").alias("label")))
+    return saved(nodes.join(components(links, most_steps=2), "node", "left").select("node", F.coalesce("label", "node").alias("label")))
 
 
 def document_links(spark, table_dir: str) -> DataFrame:
