@@ -53,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     incremental.add_argument("--flavour", choices=["fixed", "arrival_mean"], default="fixed")
     incremental.add_argument("--namespace", help="register the tables in this namespace")
     incremental.add_argument("--files-per-batch", type=int, default=1)
+    incremental.add_argument("--full-refresh", metavar="TABLE", choices=sorted(pl.TIERS),
+                             help="rebuild this table, and all made from it, from their whole input")
 
     share = commands.add_parser("publish", help="export the external and internal shares")
     share.add_argument("--namespace", default="staffing")
@@ -77,7 +79,11 @@ def main(argv: list[str] | None = None) -> int:
                           staff_files_per_trigger=args.files_per_batch)
         lookups = {n: read_table(spark, args.tables, n) for n in LOOKUP_NAMES} if args.tables else None
         pipe = pl.Pipeline(spark, args.landing, args.state, options, lookups)
-        pipe.run().show(truncate=False)
+        if args.full_refresh:
+            pipe = pipe.full_refresh(args.full_refresh)
+            pipe.row_counts().show(truncate=False)
+        else:
+            pipe.run().show(truncate=False)
         if args.namespace:
             pipe.register(args.namespace)
     elif args.command == "publish":

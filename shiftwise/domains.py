@@ -38,9 +38,5 @@ DEFAULT_LIVE_CALLOUTS = 50
 DEFAULT_BACKFILL_CALLOUTS = 2000
 DEFAULT_STAFF_ROWS = 1000
 
-# Lookups are broadcast only while they stay under this many rows; above it
-# the planner falls back to a shuffle join.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
-
 # Relative rank error of the approximate percentile sketches (1 / accuracy).
 PERCENTILE_ACCURACY = 10_000

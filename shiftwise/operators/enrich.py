@@ -1,8 +1,8 @@
 """Enrichment of callouts with the facility and unit lookups.
 
 Both joins are inner equi-joins on exact text: a NULL or unknown code drops
-the callout, and a code that a lookup holds k times gives k rows. Lookups are
-broadcast after a size check, so the large callout side is never shuffled.
+the callout, and a code that a lookup holds k times gives k rows. Spark broadcasts
+lookups while their size allows it, so the large callout side is not shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.schemas import ENRICHED_COLUMNS
-from shiftwise.session import small_side
 
 
 def enrich_callouts(callouts: DataFrame, facilities: DataFrame, units: DataFrame) -> DataFrame:
@@ -20,8 +19,8 @@ def enrich_callouts(callouts: DataFrame, facilities: DataFrame, units: DataFrame
     unit = units.select(F.col("Short").alias("_unit_code"), F.col("Description").alias("unit_description"))
     joined = (
         callouts
-        .join(small_side(fac), F.col("Facility") == F.col("_fac_code"), "inner")
-        .join(small_side(unit), F.col("Unit") == F.col("_unit_code"), "inner")
+        .join(fac, F.col("Facility") == F.col("_fac_code"), "inner")
+        .join(unit, F.col("Unit") == F.col("_unit_code"), "inner")
     )
     return joined.select(*ENRICHED_COLUMNS)
 
@@ -35,8 +34,8 @@ def enrich_callouts_wide(callouts: DataFrame, facilities: DataFrame, units: Data
     unit = units.select(F.col("Short").alias("mShort"), F.col("Description").alias("mDescription"))
     joined = (
         callouts
-        .join(small_side(fac), F.col("Facility") == F.col("fShort"), "inner")
-        .join(small_side(unit), F.col("Unit") == F.col("mShort"), "inner")
+        .join(fac, F.col("Facility") == F.col("fShort"), "inner")
+        .join(unit, F.col("Unit") == F.col("mShort"), "inner")
     )
     return joined.select(*callouts.columns, "fShort", "fLong", "fDescription", "mShort", "mDescription")
 
@@ -51,8 +50,8 @@ def with_code_matches(callouts: DataFrame, facilities: DataFrame, units: DataFra
     unit_codes = units.select(F.col("Short").alias("_unit_code")).distinct()
     flagged = (
         callouts
-        .join(small_side(fac_codes), F.col("Facility") == F.col("_fac_code"), "left")
-        .join(small_side(unit_codes), F.col("Unit") == F.col("_unit_code"), "left")
+        .join(fac_codes, F.col("Facility") == F.col("_fac_code"), "left")
+        .join(unit_codes, F.col("Unit") == F.col("_unit_code"), "left")
     )
     return flagged.select(
         *callouts.columns,
@@ -75,9 +74,9 @@ def enrich_callouts_as_landed(callouts: DataFrame, facility_rows: DataFrame, uni
         F.col("landed_at").alias("_unit_landed"))
     joined = (
         callouts
-        .join(small_side(fac), (F.col("Facility") == F.col("_fac_code"))
+        .join(fac, (F.col("Facility") == F.col("_fac_code"))
               & (F.col("_fac_landed") <= F.col("landed_at")), "inner")
-        .join(small_side(unit), (F.col("Unit") == F.col("_unit_code"))
+        .join(unit, (F.col("Unit") == F.col("_unit_code"))
               & (F.col("_unit_landed") <= F.col("landed_at")), "inner")
     )
     return joined.select(*ENRICHED_COLUMNS)

@@ -5,10 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shiftwise.domains import LOOKUP_BROADCAST_MAX_ROWS
+from pyspark.sql import SparkSession
 
 # Settings every job wants. AQE re-plans shuffles at run time (coalescing small
 # partitions, splitting skewed join partitions); a UTC session keeps the
@@ -42,12 +39,14 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, landed files and job tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when it is unset (local runs and tests) a
+    every executor can reach; without it a job there fails. In a local run a
     fresh local folder is made and registered as the checkpoint folder.
     """
     context = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="shiftwise-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not context.getCheckpointDir():
@@ -59,14 +58,3 @@ def work_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work folder, for one run of one job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def small_side(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap; a side
-    that grew past the bound is left to the planner's shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -8,8 +8,8 @@ has its own checkpoint under ``state_root/checkpoints``.
   Spark's Parquet file sink, exactly-once through its commit log; downstream
   tables read their upstream table as a stream.
 * Weighted staff is written in ``foreachBatch`` as partition
-  ``_batch=<id>``: a retried batch replaces its own partition. The same pass
-  records the Minimum_Hours_Met counts of the batch (``observe``).
+  ``_batch=<id>``: a retried batch replaces its own partition. The
+  Minimum_Hours_Met counts of the batch are written beside it.
 * Availability is a complete-mode aggregate rewritten whole each batch;
   absences are an update-mode aggregate whose changed groups are merged into
   the month partitions they touch.
@@ -22,9 +22,11 @@ over the means of all roster rows landed so far, weekday DOW, daily absences).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import time
+import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -41,7 +43,6 @@ from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, ingest_folder, r
 from shiftwise.streaming.tables import (
     nothing_there,
     BATCH_COLUMN,
-    latest_before,
     merge_into_partitions,
     read_if_exists,
     replace_groups,
@@ -49,13 +50,11 @@ from shiftwise.streaming.tables import (
 )
 
 LANDING_COLUMNS = ("source_file", "landed_at")
+#: Text columns that tables may be partitioned by; a code such as 007 must stay text.
+CODE_COLUMNS = ("Facility", "Shift", "Unit")
 TOTALS = ("sum_hrs", "n_hrs", "sum_weekly", "n_weekly")
 
 
-def _mean(total: int, count: int) -> float | None:
-    return total / count if count else None
-
-
 @dataclass(frozen=True)
 class RefreshOptions:
     """Choices that differ between the two streaming flavours."""
@@ -85,6 +84,18 @@ TIERS = {
     "heavy_workers": "gold", "light_workers": "gold",
 }
 
+# What each table is made from, in the order of a run.
+INPUTS = {
+    "enriched_callouts": ("bronze_callouts", "lookup_facilities", "lookup_med_units"),
+    "unfilled_callouts": ("enriched_callouts",),
+    "weighted_staff": ("bronze_staff",),
+    "unfilled_summary": ("unfilled_callouts",),
+    "staff_availability": ("weighted_staff",),
+    "staff_absences": ("enriched_callouts",),
+    "heavy_workers": ("weighted_staff",),
+    "light_workers": ("weighted_staff",),
+}
+
 # Partition columns of the tables written outside the file sink. Tables the
 # file sink writes are read through its commit log, which already knows their
 # files and partitions, so they are registered without a partition spec.
@@ -115,42 +126,39 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, landing_root: str, state_root: str,
                  options: RefreshOptions = FIXED, lookups: dict[str, DataFrame] | None = None,
-                 weighted_name: str = "weighted_staff", whole_batch_means: bool = False,
-                 generations: dict[str, str] | None = None):
+                 generations: dict[str, str] | None = None, rebuilding: bool = False):
         self.spark = spark
         self.landing = landing_root.rstrip("/")
         self.state = state_root.rstrip("/")
         self.options = options
         self.lookups = lookups or {}
-        self.weighted_name = weighted_name
-        self.whole_batch_means = whole_batch_means
-        # Table name -> stored name, for tables rebuilt into a new generation.
-        self.generations = dict(generations or {})
+        # Table name -> stored name, for tables that a full refresh has rebuilt.
+        self.generations = self._saved_generations() if generations is None else generations
+        self.rebuilding = rebuilding
 
     # Paths ---------------------------------------------------------------------
 
+    def stored_name(self, name: str) -> str:
+        return self.generations.get(name, name)
+
     def paths(self, name: str) -> StreamPaths:
-        return StreamPaths.under(self.state, self.generations.get(name, name))
+        return StreamPaths.under(self.state, self.stored_name(name))
 
     def table_path(self, name: str) -> str:
-        # Weighted staff, its running totals and its rule counts move together
-        # when a full refresh writes a new generation of the table.
-        if name == "weighted_staff":
-            name = self.weighted_name
-        elif name in ("staff_totals", "rule_metrics"):
-            name = f"{self.weighted_name}_{name}"
+        # The rule counts belong to the weighted staff they were counted with.
+        if name == "rule_metrics":
+            return StreamPaths.under(self.state, f"{self.stored_name('weighted_staff')}_{name}").output
         return self.paths(name).output
 
     def read(self, name: str) -> DataFrame | None:
         """Batch read of a pipeline table (None before its first write)."""
-        return read_if_exists(self.spark, self.table_path(name))
+        return read_if_exists(self.spark, self.table_path(name), CODE_COLUMNS)
 
-    def _stream(self, name: str) -> DataFrame:
-        path = self.table_path(name)
-        reader = self.spark.readStream.options(**EVERY_FILE).schema(self.spark.read.parquet(path).schema)
-        if self.options.table_files_per_trigger:
+    def _stream(self, name: str, bounded: bool = True) -> DataFrame:
+        reader = self.spark.readStream.options(**EVERY_FILE).schema(self.read(name).schema)
+        if bounded and self.options.table_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(self.options.table_files_per_trigger))
-        return reader.parquet(path)
+        return reader.parquet(self.table_path(name))
 
     def _landed(self, folder: str) -> bool:
         try:
@@ -167,15 +175,16 @@ class Pipeline:
         if self.options.lookups_from_files:
             for name in LOOKUP_NAMES:
                 if self._landed(f"lookups/{name}"):
-                    ingest_folder(self.spark, self.landing, f"lookups/{name}", self.state, f"lookup_{name}", None)
+                    ingest_folder(self.spark, self.landing, f"lookups/{name}", self.state,
+                                  self.stored_name(f"lookup_{name}"), None)
         else:
             for name, df in self.lookups.items():
                 df.write.mode("overwrite").parquet(self.table_path(f"lookup_{name}"))
         if self._landed("callouts"):
-            ingest_folder(self.spark, self.landing, "callouts", self.state, "bronze_callouts",
+            ingest_folder(self.spark, self.landing, "callouts", self.state, self.stored_name("bronze_callouts"),
                           self.options.callout_files_per_trigger)
         if self._landed("staff"):
-            ingest_folder(self.spark, self.landing, "staff", self.state, "bronze_staff",
+            ingest_folder(self.spark, self.landing, "staff", self.state, self.stored_name("bronze_staff"),
                           self.options.staff_files_per_trigger)
 
     # Silver: callouts -----------------------------------------------------------
@@ -201,71 +210,57 @@ class Pipeline:
 
     # Silver: staff --------------------------------------------------------------
 
-    def _weigh_batch(self, typed: DataFrame, batch_id: int) -> tuple[DataFrame, Observation | None, tuple]:
-        """Weighted rows of a batch, and how the rule counts will be known."""
-        if self.options.weights == "fixed":
-            rule = Observation(f"{MINIMUM_HOURS_RULE}_{batch_id}")
-            observed = typed.observe(rule, F.count_if(st.minimum_hours_met()).alias("passed"),
-                                     F.count(F.lit(1)).alias("rows"))
-            return st.weights_by_fixed(observed, self.options.yearly_hours), rule, ()
-        # Means over every roster row landed so far. Totals of earlier batches
-        # are kept per batch id; within this batch, files count in landing
-        # order (landed_at, then name), each file's rows divided by the means
-        # through that file. A full refresh takes the whole batch as one unit.
-        sums = typed.agg(
+    def file_means(self) -> DataFrame:
+        """Per landed roster file, the mean hours over its rows and those of all earlier files.
+
+        Totals come from finished bronze, so they do not depend on how a
+        file's rows are spread over table files and micro-batches. Days are
+        summed first: only one row a day meets in a single task.
+        """
+        typed = type_staff(without_rescue(self.read("bronze_staff")), keep=LANDING_COLUMNS)
+        files = typed.groupBy("source_file", "landed_at").agg(
             F.sum("HrsThisYear").alias("sum_hrs"), F.count("HrsThisYear").alias("n_hrs"),
             F.sum("AvgWeeklyHrs").alias("sum_weekly"), F.count("AvgWeeklyHrs").alias("n_weekly"),
-            F.count_if(st.minimum_hours_met()).alias("passed"), F.count(F.lit(1)).alias("rows"),
-        ).first()
-        totals_path = self.table_path("staff_totals")
-        before = latest_before(self.spark, totals_path, batch_id)
-        prev_row = before.first() if before is not None else None
-        prev = {k: int((prev_row[k] if prev_row is not None else 0) or 0) for k in TOTALS}
-        total = {k: prev[k] + int(sums[k] or 0) for k in TOTALS}
-        write_batch(self.spark.createDataFrame([tuple(total[k] for k in TOTALS)],
-                                               ", ".join(f"{k} bigint" for k in TOTALS)), totals_path, batch_id)
-        if self.whole_batch_means:
-            means = typed.withColumns({"_m1": F.lit(_mean(total["sum_hrs"], total["n_hrs"])),
-                                       "_m2": F.lit(_mean(total["sum_weekly"], total["n_weekly"]))})
-        else:
-            per_file = typed.groupBy("source_file").agg(
-                F.min("landed_at").alias("_landed"),
-                F.sum("HrsThisYear").alias("sum_hrs"), F.count("HrsThisYear").alias("n_hrs"),
-                F.sum("AvgWeeklyHrs").alias("sum_weekly"), F.count("AvgWeeklyHrs").alias("n_weekly"))
-            # One row per file of this batch (bounded by the batch's file limit).
-            upto = Window.orderBy("_landed", "source_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            running = per_file.select(
-                "source_file",
-                F.try_divide(F.lit(prev["sum_hrs"]) + F.sum("sum_hrs").over(upto),
-                             F.lit(prev["n_hrs"]) + F.sum("n_hrs").over(upto)).cast("double").alias("_m1"),
-                F.try_divide(F.lit(prev["sum_weekly"]) + F.sum("sum_weekly").over(upto),
-                             F.lit(prev["n_weekly"]) + F.sum("n_weekly").over(upto)).cast("double").alias("_m2"))
-            means = typed.join(running, "source_file")
-        weighted = st.weigh(means, F.col("_m1"), F.col("_m2")).drop("_m1", "_m2")
-        return weighted, None, (sums["passed"], sums["rows"])
-
-    def _staff_batch(self, batch: DataFrame, batch_id: int) -> None:
-        typed = type_staff(without_rescue(batch), keep=LANDING_COLUMNS).persist()
-        try:
-            weighted, rule, counts = self._weigh_batch(typed, batch_id)
-            write_batch(st.meets_minimum_hours(weighted), self.table_path("weighted_staff"), batch_id)
-            if rule is not None:
-                seen = rule.get
-                counts = (seen["passed"], seen["rows"])
-            passed, rows = counts
-            write_batch(self.spark.createDataFrame(
-                [(MINIMUM_HOURS_RULE, int(passed), int(rows) - int(passed))],
-                "rule_name string, passed bigint, failed bigint"), self.table_path("rule_metrics"), batch_id)
-        finally:
-            typed.unpersist()
+        ).withColumn("_day", F.to_date("landed_at"))
+        earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+        days = files.groupBy("_day").agg(*[F.sum(c).alias(c) for c in TOTALS]).select(
+            "_day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in TOTALS])
+        upto = Window.partitionBy("_day").orderBy("landed_at", "source_file").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        total = {c: F.col(f"{c}_before") + F.coalesce(F.sum(c).over(upto), F.lit(0)) for c in TOTALS}
+        return files.join(days, "_day").select(
+            "source_file",
+            F.try_divide(total["sum_hrs"], total["n_hrs"]).cast("double").alias("_m1"),
+            F.try_divide(total["sum_weekly"], total["n_weekly"]).cast("double").alias("_m2"))
+
+    def _weighted(self, typed: DataFrame, means: DataFrame | None) -> DataFrame:
+        if self.options.weights == "fixed":
+            return st.weights_by_fixed(typed, self.options.yearly_hours)
+        if means is None:
+            return st.weights_by_mean(typed)
+        return st.weigh(typed.join(means, "source_file"), F.col("_m1"), F.col("_m2")).drop("_m1", "_m2")
 
     def run_weighted(self) -> None:
+        """Weigh new roster rows; a rebuild takes all rows as one batch, over the means of all."""
         if self.read("bronze_staff") is None:
             return
-        paths = self.paths(self.weighted_name)
-        (self._stream("bronze_staff").writeStream.foreachBatch(self._staff_batch)
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True)
+        by_file = self.options.weights == "arrival_mean" and not self.rebuilding
+        means = self.file_means().persist() if by_file else None
+
+        def weigh(batch: DataFrame, batch_id: int) -> None:
+            typed = type_staff(without_rescue(batch), keep=LANDING_COLUMNS).persist()
+            counts = typed.agg(F.count_if(st.minimum_hours_met()).alias("passed"), F.count(F.lit(1)).alias("rows"))
+            write_batch(st.meets_minimum_hours(self._weighted(typed, means)), self.table_path("weighted_staff"), batch_id)
+            write_batch(counts.select(F.lit(MINIMUM_HOURS_RULE).alias("rule_name"), "passed",
+                                      (F.col("rows") - F.col("passed")).alias("failed")),
+                        self.table_path("rule_metrics"), batch_id)
+            typed.unpersist()
+
+        (self._stream("bronze_staff", bounded=not self.rebuilding).writeStream.foreachBatch(weigh)
+         .option("checkpointLocation", self.paths("weighted_staff").checkpoint).trigger(availableNow=True)
          .start().awaitTermination())
+        if means is not None:
+            means.unpersist()
 
     # Gold -----------------------------------------------------------------------
 
@@ -323,6 +318,10 @@ class Pipeline:
 
     def run(self) -> DataFrame:
         """One incremental run, tier by tier; returns (table_name, row_count)."""
+        self.run_steps()
+        return self.row_counts()
+
+    def run_steps(self) -> None:
         self.run_bronze()
         self.run_enriched()
         self.run_unfilled()
@@ -331,49 +330,38 @@ class Pipeline:
         self.run_availability()
         self.run_absences()
         self.run_heavy_light()
-        return self.row_counts()
 
-    def full_refresh_weighted(self, name: str) -> "Pipeline":
-        """Rebuild weighted staff from all of bronze into a new checkpoint and location.
+    def full_refresh(self, name: str, generation: str | None = None) -> "Pipeline":
+        """Rebuild ``name``, and every table made from it, from all of their input.
 
-        All landed roster files form one batch. The returned pipeline writes
-        to ``name``; callers switch to it only once the rebuild succeeded.
-        """
-        refreshed = Pipeline(self.spark, self.landing, self.state,
-                             replace(self.options, table_files_per_trigger=None), self.lookups, name,
-                             whole_batch_means=True, generations=self.generations)
-        paths = refreshed.paths(name)
-        (refreshed._stream("bronze_staff").writeStream.foreachBatch(refreshed._staff_batch)
-         .option("checkpointLocation", paths.checkpoint)
-         .trigger(availableNow=True).start().awaitTermination())
-        return Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, name,
-                        generations=self.generations)
-
-    # Step that produces each table downstream of bronze.
-    PRODUCERS = {
-        "enriched_callouts": "run_enriched", "unfilled_callouts": "run_unfilled",
-        "unfilled_summary": "run_summary", "staff_availability": "run_availability",
-        "staff_absences": "run_absences", "heavy_workers": "run_heavy_light",
-        "light_workers": "run_heavy_light",
-    }
-
-    def full_refresh(self, name: str, generation: str) -> "Pipeline":
-        """Rebuild ``name`` from all of its input into a new location and checkpoint.
-
-        The returned pipeline reads and writes the new generation; the old
-        output stays in place until callers switch, so it is replaced only
-        once the rebuild has succeeded. Weighted staff is rebuilt with
-        :meth:`full_refresh_weighted`, whose means change with the batch.
+        The rebuilt tables get new locations and checkpoints, so nothing is
+        counted twice; other tables take what has landed, as in any run. Only
+        once all steps have succeeded does the state folder name the new
+        tables, for the returned pipeline and for later ones. The old files stay.
         """
-        if name == "weighted_staff":
-            return self.full_refresh_weighted(generation)
-        step = self.PRODUCERS[name]
-        renamed = [t for t, producer in self.PRODUCERS.items() if producer == step]
-        generations = {**self.generations, **{t: f"{t}_{generation}" for t in renamed}}
-        rebuilt = Pipeline(self.spark, self.landing, self.state, self.options, self.lookups,
-                           self.weighted_name, False, generations)
-        getattr(rebuilt, step)()
-        return rebuilt
+        generation = generation or uuid.uuid4().hex[:12]
+        fresh = {name}
+        for table, inputs in INPUTS.items():
+            if fresh.intersection(inputs):
+                fresh.add(table)
+        generations = self.generations | {table: f"{table}_{generation}" for table in fresh}
+        Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, generations,
+                 rebuilding="weighted_staff" in fresh).run_steps()
+        self._save_generations(generations)
+        return Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, generations)
+
+    def _saved_generations(self) -> dict[str, str]:
+        """Stored names of rebuilt tables: a row per table and refresh, of which the newest count."""
+        saved = read_if_exists(self.spark, f"{self.state}/generations")
+        if saved is None:
+            return {}
+        newest = saved.groupBy("table_name").agg(F.max_by("stored_name", "saved_at").alias("stored_name"))
+        return {row.table_name: row.stored_name for row in newest.collect()}
+
+    def _save_generations(self, generations: dict[str, str]) -> None:
+        rows = [(table, stored, time.time_ns()) for table, stored in generations.items()]
+        (self.spark.createDataFrame(rows, "table_name string, stored_name string, saved_at bigint")
+         .coalesce(1).write.mode("append").parquet(f"{self.state}/generations"))
 
     def row_counts(self) -> DataFrame:
         rows = []

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "_batch"
@@ -28,14 +29,20 @@ def nothing_there(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "_LEGACY_ERROR_TEMP_1134")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
+def read_if_exists(spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet.
+
+    Spark guesses the types of partition columns from their values;
+    ``text_columns`` names those that are text whatever they hold.
+    """
     try:
-        return spark.read.parquet(path)
+        table = spark.read.parquet(path)
     except AnalysisException as error:
         if nothing_there(error):
             return None
         raise
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in text_columns else f for f in table.schema])
+    return table if schema == table.schema else spark.read.schema(schema).parquet(path)
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -75,18 +82,3 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write a micro-batch's rows as partition ``_batch=<batch_id>``, replacing an earlier try."""
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(table_path))
-
-
-def latest_before(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame | None:
-    """Rows of the greatest batch partition below ``batch_id``, or None."""
-    table = read_if_exists(spark, table_path)
-    if table is None:
-        return None
-    earlier = table.where(F.col(BATCH_COLUMN) < batch_id)
-    last = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
-    return None if last is None else earlier.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
-
-
-def new_staging(root: str) -> str:
-    """A fresh staging folder name under ``root``."""
-    return f"{root.rstrip('/')}/staging/{uuid.uuid4().hex}"

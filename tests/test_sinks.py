@@ -73,3 +73,15 @@ def test_publish_hides_personal_columns_and_resolves_by_manifest(spark, tmp_dir)
     assert pub.load_table(spark, root, "external.gold.heavy_workers").columns == ["HrsThisYear"]
     with pytest.raises(KeyError):
         pub.load_table(spark, root, "external.gold.weighted_staff")
+
+
+def test_a_table_withdrawn_from_a_share_can_no_longer_be_loaded(spark, tmp_dir):
+    ensure_namespace(spark, "withdraw_test")
+    for table in ("kept", "withdrawn"):
+        write_replace_schema(spark.range(3), f"withdraw_test.{table}")
+    pub.publish(spark, "withdraw_test", pub.Share("s", "gold", ("kept", "withdrawn")), tmp_dir)
+    pub.publish(spark, "withdraw_test", pub.Share("s", "gold", ("kept",)), tmp_dir)
+    assert [r.table_name for r in pub.list_tables(spark, tmp_dir, "s").collect()] == ["kept"]
+    assert pub.load_table(spark, tmp_dir, "s.gold.kept").count() == 3
+    with pytest.raises(KeyError):
+        pub.load_table(spark, tmp_dir, "s.gold.withdrawn")

@@ -44,7 +44,7 @@ def test_arrival_means_then_full_refresh(spark, roots):
     pipe.run_bronze()
     pipe.run_weighted()
     assert _weights(pipe) == [(300, 0.75), (500, 1.25), (700, 1.4)]
-    refreshed = pipe.full_refresh_weighted("weighted_staff_v2")
+    refreshed = pipe.full_refresh("weighted_staff")
     assert _weights(refreshed) == [(300, 0.6), (500, 1.0), (700, 1.4)]
     assert _weights(pipe) == [(300, 0.75), (500, 1.25), (700, 1.4)]
 
@@ -191,8 +191,47 @@ def test_any_table_can_be_rebuilt_into_a_new_generation(spark, roots):
                                       "1,2024-01-08,Night,PEDS,1,PTO,VG,False"], T0 + dt.timedelta(days=3))
     pipe.run()
     for name in ("staff_absences", "enriched_callouts", "unfilled_summary"):
-        rebuilt = pipe.full_refresh(name, "v2")
+        rebuilt = pipe.full_refresh(name)
         assert rebuilt.table_path(name) != pipe.table_path(name)
         old = sorted(map(repr, pipe.read(name).drop("_month").collect()))
         new = sorted(map(repr, rebuilt.read(name).drop("_month").collect()))
         assert old == new, name
+
+
+def test_refreshed_tables_and_those_made_from_them_count_nothing_twice(spark, roots):
+    landing, state = roots
+    land(landing, "callouts/c1.csv", [CALLOUT_HEADER, "0,2024-01-07 08:00:00,Day,ICU,2,Sick,VG,False"], T0)
+    land(landing, "staff/r1.csv", [STAFF_HEADER, staff_line(0, "1", 300, 35), staff_line(1, "2", 500, 45)], T0)
+    before = sorted(pl.Pipeline(spark, landing, state, pl.FIXED, _lookups(spark)).run().collect())
+    for name in ("enriched_callouts", "weighted_staff"):
+        pl.Pipeline(spark, landing, state, pl.FIXED, _lookups(spark)).full_refresh(name)
+        restarted = pl.Pipeline(spark, landing, state, pl.FIXED, _lookups(spark))
+        assert name in restarted.generations
+        assert sorted(restarted.run().collect()) == before, name
+        assert restarted.read("staff_absences").agg(F.sum("Total_Needed")).first()[0] == 2
+        assert restarted.read("staff_availability").agg(F.sum("count")).first()[0] == 2
+
+
+def test_a_landed_file_in_several_table_files_has_one_mean(spark, roots):
+    landing, state = roots
+    land(landing, "staff/r1.csv", [STAFF_HEADER, staff_line(0, "1", 300), staff_line(1, "2", 500)], T0)
+    pipe = pl.Pipeline(spark, landing, state, replace(pl.ARRIVAL_MEAN, table_files_per_trigger=1))
+    pipe.run_bronze()
+    # Store the same bronze rows as two files, which then come in two batches.
+    rows = pipe.read("bronze_staff").repartitionByRange(2, "SSN")
+    rows.write.parquet(f"{state}/tables/split_staff")
+    split = pl.Pipeline(spark, landing, state, pipe.options, generations={"bronze_staff": "split_staff"})
+    split.run_weighted()
+    assert split.read("weighted_staff").select("_batch").distinct().count() == 2
+    assert _weights(split) == [(300, 0.75), (500, 1.25)]
+
+
+def test_codes_of_digits_stay_text(spark, roots):
+    landing, state = roots
+    lookups = _lookups(spark)
+    lookups["facilities"] = spark.createDataFrame([("007", "Seventh", "Site")], "Short string, Long string, Description string")
+    land(landing, "callouts/c1.csv", [CALLOUT_HEADER, "0,2024-01-07 08:00:00,Day,ICU,2,Sick,007,False"], T0)
+    pipe = pl.Pipeline(spark, landing, state, pl.FIXED, lookups)
+    pipe.run()
+    for name in ("enriched_callouts", "unfilled_callouts", "unfilled_summary", "staff_absences"):
+        assert [r.Facility for r in pipe.read(name).collect()] == ["007"], name
