@@ -11,10 +11,8 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
-_SPACES = np.zeros(256, bool)
-_SPACES[[*b" \t\n\x0b\x0c\r"]] = True
-_LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -24,32 +22,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _STEP
 
 
-@lru_cache(maxsize=1)
-def _powers(length: int) -> np.ndarray:
-    return np.cumprod(np.full(length, np.uint64(0xC2B2AE3D27D4EB4F)))
-
-
 def shingle_set(text: str, width: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``width`` words, A-Z lower-cased.
 
     A text of fewer words is one shingle; without words there is none.
     """
-    data = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
-    in_word = ~_SPACES[data]
-    edges = np.diff(in_word.astype(np.int8), prepend=0, append=0)
-    starts = np.flatnonzero(edges == 1)
-    if not len(starts):
+    found = text.encode("utf-8", "replace").lower().split()  # of bytes: A-Z and ASCII white space only
+    if not found:
         return np.empty(0, np.uint64)
-    lengths = np.flatnonzero(edges == -1) - starts
-    first = np.cumsum(lengths) - lengths
-    places = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
-    powers = _powers(1 << max(6, int(lengths.max()).bit_length()))
-    words = mixed(np.add.reduceat(_LETTERS[data[in_word]] * powers[places], first))
+    words = np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
     runs = max(1, len(words) - width + 1)
-    found = np.full(runs, np.uint64(min(len(words), width)))
+    shingles = np.full(runs, np.uint64(min(len(words), width)))
     for i in range(min(width, len(words))):
-        found = found * _STEP + words[i:i + runs]
-    return np.unique(mixed(found))
+        shingles = shingles * _STEP + words[i:i + runs]
+    shingles = np.sort(mixed(shingles))
+    return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
 
 
 @dataclass(frozen=True)
@@ -81,28 +68,34 @@ class Bands:
         linked set might agree in no other block.
         """
         size, keys, agreeing = len(shingles), [], []
-        limits = _limits(self, 1 << size.bit_length())
+        limits, second = _limits(self, 1 << size.bit_length()), mixed(shingles)
         own = int(np.searchsorted(limits, size))
         for band in (own, own + 1):
             differ = self.most_different(limits[band])
             spare = 2 + differ // 24 if differ else 0
-            blocks = differ + 1 + spare
-            bounds = (np.arange(1, blocks) * (2.0**64 / blocks)).astype(np.uint64)
-            starts = np.concatenate([[0], np.searchsorted(shingles, bounds)])
+            bounds, names = _blocks(differ + 1 + spare, band)
+            starts = np.searchsorted(shingles, bounds)
             filled = np.diff(starts, append=size) > 0
-            values = np.zeros(blocks, np.uint64)
-            values[filled] = np.bitwise_xor.reduceat(mixed(shingles), starts[filled])
-            empty = int(blocks - filled.sum())
-            chosen = filled if empty <= spare else np.ones(blocks, bool)
-            agreeing.append(np.full(int(chosen.sum()), 1 + spare - empty if empty <= spare else 1, np.int32))
-            names = np.flatnonzero(chosen).astype(np.uint64) + np.uint64(band << 40)
-            keys.append(mixed(values[chosen] * _STEP + mixed(names)))
+            values = np.zeros(len(names), np.uint64)
+            values[filled] = np.bitwise_xor.reduceat(second, starts[filled])
+            empty = len(names) - int(np.count_nonzero(filled))
+            if empty <= spare:
+                values, names = values[filled], names[filled]
+            agreeing.append(np.full(len(names), 1 + spare - empty if empty <= spare else 1, np.int32))
+            keys.append(mixed(values * _STEP + names))
         return np.concatenate(keys), np.concatenate(agreeing)
 
 
+@lru_cache(maxsize=64)
+def _blocks(number: int, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least hash of each block of a band's sketch, and a hash that names the block."""
+    return ((np.arange(number) * (2.0**64 / number)).astype(np.uint64),
+            mixed(np.arange(number, dtype=np.uint64) + np.uint64(band << 40)))
+
+
 @lru_cache(maxsize=256)
-def _limits(bands: Bands, largest: int) -> list[int]:
-    return [*bands.limits(largest), *bands.limits(4 * largest)[len(bands.limits(largest)):]]
+def _limits(bands: Bands, largest: int) -> np.ndarray:
+    return np.array(bands.limits(4 * largest))
 
 
 def short_sketch(shingles: np.ndarray, words: int = 8) -> np.ndarray:
