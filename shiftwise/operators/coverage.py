@@ -21,12 +21,15 @@ from shiftwise.functions.numbers import ratio
 SLOT_KEYS = ["day", "Shift", "Unit"]
 
 
-def open_slots(unfilled_rows: DataFrame) -> DataFrame:
-    """Distinct (day, Shift, Unit) of unfilled callouts with their summed need."""
+def open_slots(unfilled_rows: DataFrame, *places: str) -> DataFrame:
+    """Distinct (day, Shift, Unit) of unfilled callouts with their summed need.
+
+    ``places`` are further columns that tell slots apart, such as Facility.
+    """
     return (
         unfilled_rows
         .where(F.col("Date").isNotNull() & F.col("Shift").isNotNull() & F.col("Unit").isNotNull())
-        .groupBy(calendar_day(F.col("Date")).alias("day"), "Shift", "Unit")
+        .groupBy(calendar_day(F.col("Date")).alias("day"), "Shift", "Unit", *places)
         .agg(F.coalesce(F.sum("Number_Needed"), F.lit(0)).cast("bigint").alias("unfilled_needed"))
     )
 
@@ -38,7 +41,7 @@ def _eligible(roster: DataFrame) -> DataFrame:
 
 
 def _as_of(slots: DataFrame, arrivals: DataFrame, value: Callable[[WindowSpec], Column],
-           name: str) -> DataFrame:
+           name: str, *places: str) -> DataFrame:
     """For each slot, ``value(window)`` over arrivals of its (Shift, Unit) up to its day.
 
     ``arrivals`` has Shift, Unit, day and the columns ``value`` reads; slot
@@ -48,21 +51,24 @@ def _as_of(slots: DataFrame, arrivals: DataFrame, value: Callable[[WindowSpec],
         arrivals.withColumn("_slot", F.lit(False))
         .unionByName(slots.withColumn("_slot", F.lit(True)), allowMissingColumns=True)
     )
-    running = Window.partitionBy("Shift", "Unit").orderBy("day", "_slot").rowsBetween(
+    running = Window.partitionBy("Shift", "Unit", *places).orderBy("day", "_slot").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return events.withColumn(name, value(running)).where(F.col("_slot")).drop("_slot")
 
 
-def slot_coverage(slots: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per slot: unfilled need, current staff available by then, and the gap."""
+def slot_coverage(slots: DataFrame, roster: DataFrame, *places: str) -> DataFrame:
+    """Per slot: unfilled need, current staff available by then, and the gap.
+
+    With ``places``, columns of both tables, people count where these are equal too.
+    """
     arrivals = (
         _eligible(roster)
-        .groupBy("Shift", "Unit", F.col("DateAvailable").alias("day"))
+        .groupBy("Shift", "Unit", *places, F.col("DateAvailable").alias("day"))
         .agg(F.count(F.lit(1)).alias("_arrived"))
     )
-    covered = _as_of(slots, arrivals, lambda w: F.sum("_arrived").over(w), "available_staff")
+    covered = _as_of(slots, arrivals, lambda w: F.sum("_arrived").over(w), "available_staff", *places)
     return covered.select(
-        *SLOT_KEYS, "unfilled_needed",
+        *SLOT_KEYS, *places, "unfilled_needed",
         F.coalesce(F.col("available_staff"), F.lit(0)).cast("bigint").alias("available_staff"),
     ).withColumn("gap", F.col("unfilled_needed") - F.col("available_staff"))
 

@@ -201,6 +201,47 @@ a AS (
 SELECT *, unfilled_needed - available_staff AS gap FROM a
 """
 
+FACILITY_SLOT_COVERAGE = f"""
+WITH cur AS ({CURRENT_ROSTER}),
+slots AS (
+  SELECT CAST(Date AS DATE) AS day, Shift, Unit, Facility, CAST(coalesce(sum(Number_Needed), 0) AS BIGINT) AS unfilled_needed
+  FROM ({UNFILLED_CALLOUTS}) WHERE Date IS NOT NULL AND Shift IS NOT NULL AND Unit IS NOT NULL GROUP BY ALL
+),
+a AS (
+  SELECT s.*, CAST(count(DISTINCT c.SSN) AS BIGINT) AS available_staff
+  FROM slots s LEFT JOIN (SELECT c.*, f.Facility FROM cur c JOIN staff_facilities f USING (SSN)) c
+    ON c.Shift = s.Shift AND c.Unit = s.Unit AND c.Facility = s.Facility AND c.DateAvailable <= s.day
+  GROUP BY ALL
+)
+SELECT *, unfilled_needed - available_staff AS gap FROM a
+"""
+
+OPEN_SHIFT_FILL_TIME = """
+WITH a AS (
+  SELECT request_id, SSN, min(answered_at) AS done FROM callout_offers
+  WHERE answer = 'accepted' AND answered_at IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT *, list_extract((SELECT list(a.done ORDER BY a.done) FROM a WHERE a.request_id = q.request_id), Number_Needed) AS done
+  FROM callout_requests q WHERE Date IS NOT NULL AND Number_Needed >= 1
+)
+SELECT CAST(date_trunc('week', Date) AS DATE) AS week_start, Facility, Unit, count(*) AS requests, count(done) AS filled,
+       avg(date_diff('microsecond', Date, done) / 3.6e9) AS mean_hours,
+       median(date_diff('microsecond', Date, done) / 3.6e9) AS median_hours
+FROM r GROUP BY ALL
+"""
+
+CALLOUT_ACCEPTANCE_BY_PERSON = f"""
+WITH o AS (
+  SELECT SSN, request_id, coalesce(bool_or(answer = 'accepted'), false) AS yes, coalesce(bool_or(answer = 'declined'), false) AS no
+  FROM callout_offers GROUP BY ALL
+)
+SELECT o.SSN, c.FName, c.LName, c.Credentials, count(*) AS offered, count(*) FILTER (WHERE yes) AS accepted,
+       count(*) FILTER (WHERE no AND NOT yes) AS declined, count(*) FILTER (WHERE NOT yes AND NOT no) AS unanswered,
+       count(*) FILTER (WHERE yes) / count(*) AS acceptance_rate
+FROM o LEFT JOIN ({CURRENT_ROSTER}) c USING (SSN) GROUP BY ALL
+"""
+
 CALLBACK_CANDIDATES = f"""
 WITH cur AS ({CURRENT_ROSTER}), slots AS ({_OPEN_SLOTS})
 SELECT s.day, s.Shift, s.Unit,

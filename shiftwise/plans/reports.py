@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shiftwise.operators import callouts as co
 from shiftwise.operators import coverage as cv
 from shiftwise.operators import generate as gen
+from shiftwise.operators import requests as rq
 from shiftwise.operators import roster as ro
 from shiftwise.operators import staff as st
 from shiftwise.operators.enrich import enrich_callouts, enrich_callouts_wide
@@ -207,6 +208,24 @@ def unfilled_slot_coverage(spark: SparkSession, root: str) -> DataFrame:
     return cv.slot_coverage(cv.open_slots(_unfilled(spark, root)), current)
 
 
+def facility_slot_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Open-shift need per day, shift, unit and facility against available staff who work there."""
+    works_at = tb.read_table(spark, root, "staff_facilities").where("Facility is not null").select("SSN", "Facility").distinct()
+    current = ro.upsert_roster(None, tb.staff_roster(spark, root)).join(works_at, "SSN")
+    return cv.slot_coverage(cv.open_slots(_unfilled(spark, root), "Facility"), current, "Facility")
+
+
+def open_shift_fill_time(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per week, facility and unit, how many got filled, and how long that took."""
+    return rq.fill_times(tb.read_table(spark, root, "callout_requests"), tb.read_table(spark, root, "callout_offers"))
+
+
+def callout_acceptance_by_person(spark: SparkSession, root: str) -> DataFrame:
+    """How often each person accepts, declines or leaves unanswered what they are offered."""
+    current = ro.upsert_roster(None, tb.staff_roster(spark, root))
+    return rq.acceptance(tb.read_table(spark, root, "callout_offers"), current)
+
+
 def callback_candidates(spark: SparkSession, root: str) -> DataFrame:
     """The five least-worked current staff who could cover each open slot."""
     current = ro.upsert_roster(None, tb.staff_roster(spark, root))

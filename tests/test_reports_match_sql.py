@@ -39,6 +39,9 @@ CASES = {
     "staff_change_feed": ref.STAFF_CHANGE_FEED,
     "staff_availability_current": ref.STAFF_AVAILABILITY_CURRENT,
     "unfilled_slot_coverage": ref.UNFILLED_SLOT_COVERAGE,
+    "facility_slot_coverage": ref.FACILITY_SLOT_COVERAGE,
+    "open_shift_fill_time": ref.OPEN_SHIFT_FILL_TIME,
+    "callout_acceptance_by_person": ref.CALLOUT_ACCEPTANCE_BY_PERSON,
     "callback_candidates": ref.CALLBACK_CANDIDATES,
     "relanded_file_report": ref.RELANDED_FILE_REPORT,
     "generate_callout_backfill": ref.GENERATE_CALLOUT_BACKFILL,
