@@ -32,6 +32,8 @@ HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
+#: Up to these, nothing inside a hidden element counts as markup: scripts may hold any signs.
+HIDDEN_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>", re.IGNORECASE) for name in HIDDEN}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements, and words in class, id and role attributes, that mark main text or other parts of a page.
 MAIN_ELEMENTS = {"article", "main"}
@@ -71,31 +73,29 @@ def page_part(name: str, attributes: str, outer: int) -> int:
 
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page, in order, without empty ones."""
-    blocks, open_elements, at, hidden = [Block(0, False)], [("", 0, False)], 0, ""
+    blocks, open_elements, at = [Block(0, False)], [("", 0, False)], 0
 
     def add(text: str) -> None:
-        if text and not hidden:
+        if text:
             text = unescape(text)
             blocks[-1].pieces.append(text)
             if any(e[0] == "a" for e in open_elements[-4:]):
                 blocks[-1].linked.append(text)
 
-    for tag in MARKUP.finditer(html):
+    while tag := MARKUP.search(html, at):
         name = (tag[2] or "").lower()
-        if hidden and not (tag[1] and name == hidden):
-            continue
         add(html[at:tag.start()])
         at = tag.end()
         if not name:
             continue
         if tag[1]:
-            hidden = "" if name == hidden else hidden
             for depth in range(len(open_elements) - 1, 0, -1):
                 if open_elements[depth][0] == name:
                     del open_elements[depth:]
                     break
         elif name in HIDDEN:
-            hidden = name
+            end = HIDDEN_ENDS[name].search(html, at)
+            at = end.end() if end else len(html)
         elif name not in VOID:
             _, part, labelled = open_elements[-1]
             labelled = "data-main" in tag[3] or labelled and "data-rest" not in tag[3]

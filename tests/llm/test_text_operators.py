@@ -149,6 +149,12 @@ def test_main_text_leaves_out_other_page_parts(spark):
     assert {r.page_id: r.text for r in rows.collect()} == {1: "A & b One two Three", 2: "", 3: "", 4: ""}
 
 
+def test_scripts_with_signs_of_tags_hide_nothing_else():
+    # A made-up page.
+    page = "<script>for(i=0;i<n;i++)f(i)</script><article>One</article><SCRIPT>a<b;'<!--'</SCRIPT ><p>Two</p><style>x<y"
+    assert [b.text for b in page_text.blocks_of(page)] == ["One", "Two"]
+
+
 def test_neighbours_match_brute_force(spark):
     draw = random.Random(5)
     rows = {i: [draw.gauss(0, 1) for _ in range(20)] for i in range(1200)}
