@@ -39,4 +39,12 @@ LABELLED_PAGES = (
     f"<body><div class='post' data-main=1>{LINKED}<p>Short.</p></div></body>",
     f"<body><main data-main=1><p><a href='/map'>See the map</a></p>{PARAGRAPHS}<p>Short.</p></main></body>",
     f"<body>{LINKS}<article data-main=1>{LINKED}</article><p><a href='/a'>Next</a></p></body>",
+    f"<body><form id='page'><div id='menu'>{LINKS}</div><article data-main=1><h1>Flood</h1>{PARAGRAPHS}</article>"
+    f"<div class='comments'>{REMARKS}</div><footer>Imprint</footer></form></body>",
+    f"<body><div class='content has-sidebar'><article data-main=1>{LINKED}{PARAGRAPHS}</article></div>"
+    f"<div class='sidebar'><p>{PROSE[3]}</p></div></body>",
+    f"<body><div class='layout sidebar-right'><main data-main=1><h1>Flood</h1>{PARAGRAPHS}</main><aside><p>{PROSE[1]}</p>"
+    f"<ul>{LINKS}</ul></aside></div><section class='comments'><article>{REMARKS}</article></section></body>",
+    f"<body><p data-main=1>{PROSE[0]}</p></body>",
+    f"<body><ul>{LINKS}</ul><div data-main=1><p>{PROSE[3]}</p><p>{PROSE[1]}</p></div></body>",
 )

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -44,14 +45,32 @@ OTHER_NAMES = {
     "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "promoted", "related", "reply", "replies", "respond", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Names of parts that are never the name of a whole page's layout.
+NEVER_AROUND = {"comment", "comments", "disqus", "promoted", "related", "replies", "reply", "respond", "sponsored"}
+#: Class names such as has-sidebar tell what stands inside an element, not what it is.
+MODIFIERS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 FEATURES = ("words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after", "part")
 
 
+@dataclass(slots=True)
+class Element:
+    """An element of a page and the range of blocks that it holds."""
+
+    name: str
+    mark: int  # what its name and attributes say: 1 for main parts, -1 for others, 0 for nothing
+    may_wrap: bool  # marked as another part, but of a kind that can stand around a whole page
+    outer: Element | None
+    first: int
+    end: int = 0
+    holds_article: bool = False
+    part: int = 0  # what its content belongs to: 1 in main parts, -1 in others, 0 where nothing tells
+
+
 @dataclass
 class Block:
     """A run of text between two block-level tags."""
 
-    part: int  # 1 in main parts, -1 in others, 0 where nothing tells
+    element: Element
     labelled: bool
     pieces: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
@@ -60,26 +79,48 @@ class Block:
     link_share: float = 0.0
 
 
-def page_part(name: str, attributes: str, outer: int) -> int:
-    """The kind of page part that an element's content belongs to."""
-    names = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
+def page_mark(name: str, attributes: str) -> tuple[int, bool]:
+    """The ``mark`` and ``may_wrap`` of an element."""
+    names = {w for m in NAMES.finditer(attributes)
+             for w in re.split(r"[^a-z]+", MODIFIERS.sub("", "".join(filter(None, m.groups())).lower()))}
     if name in OTHER_ELEMENTS or (names & OTHER_NAMES and name not in {"body", "html", *MAIN_ELEMENTS}):
-        # A header inside an article holds the article's own heading.
-        return outer if name == "header" and outer == 1 else -1
-    if name in MAIN_ELEMENTS or names & MAIN_NAMES:
-        return outer if outer == -1 else 1
-    return outer
+        return -1, (name == "form" or name not in OTHER_ELEMENTS) and not names & NEVER_AROUND
+    return int(name in MAIN_ELEMENTS or bool(names & MAIN_NAMES)), False
+
+
+def set_parts(elements: list[Element], words: list[int]) -> None:
+    """Decide what each element's content belongs to; ``elements`` are in page order, ``words`` are those of the blocks.
+
+    A form may stand around the whole page, and a layout may be named after its
+    sidebar. An element marked as another part is such a wrapper if it holds an
+    article and at least half of the page's words, and no main part ends before it.
+    """
+    for e in reversed(elements):
+        if e.outer and (e.holds_article or e.name in MAIN_ELEMENTS):
+            e.outer.holds_article = True
+    before, main_end = [0, *accumulate(words)], len(words) + 1
+    for e in elements:
+        outer, own = e.outer.part if e.outer else 0, before[e.end] - before[e.first]
+        wraps = e.may_wrap and e.holds_article and 2 * own >= before[-1] and main_end > e.first
+        if e.mark == -1 and not wraps:
+            # A header inside an article holds the article's own heading.
+            e.part = outer if e.name == "header" and outer == 1 else -1
+        else:
+            e.part = 1 if e.mark == 1 and outer != -1 else outer
+        if e.mark == e.part == 1 and own:
+            main_end = min(main_end, e.end)
 
 
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page, in order, without empty ones."""
-    blocks, open_elements, at = [Block(0, False)], [("", 0, False)], 0
+    elements, at = [Element("", 0, False, None, 0)], 0
+    blocks, open_elements = [Block(elements[0], False)], [(elements[0], False)]
 
     def add(text: str) -> None:
         if text:
             text = unescape(text)
             blocks[-1].pieces.append(text)
-            if any(e[0] == "a" for e in open_elements[-4:]):
+            if any(e.name == "a" for e, _ in open_elements[-4:]):
                 blocks[-1].linked.append(text)
 
     while tag := MARKUP.search(html, at):
@@ -90,30 +131,36 @@ def blocks_of(html: str) -> list[Block]:
             continue
         if tag[1]:
             for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth][0] == name:
+                if open_elements[depth][0].name == name:
+                    for element, _ in open_elements[depth:]:
+                        element.end = len(blocks)
                     del open_elements[depth:]
                     break
         elif name in HIDDEN:
             end = HIDDEN_ENDS[name].search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID:
-            _, part, labelled = open_elements[-1]
+            outer, labelled = open_elements[-1]
             labelled = "data-main" in tag[3] or labelled and "data-rest" not in tag[3]
-            open_elements.append((name, page_part(name, tag[3], part), labelled))
+            elements.append(Element(name, *page_mark(name, tag[3]), outer, len(blocks)))
+            open_elements.append((elements[-1], labelled))
         if name not in INLINE:
-            blocks.append(Block(*open_elements[-1][1:]))
+            blocks.append(Block(*open_elements[-1]))
     add(html[at:])
+    for element, _ in open_elements:
+        element.end = len(blocks)
     for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
         block.words = len(block.text.split())
         block.link_share = len(" ".join(block.linked).split()) / max(1, block.words)
+    set_parts(elements, [b.words for b in blocks])
     return [b for b in blocks if b.text]
 
 
 def features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """One row of ``FEATURES`` for each block."""
     figures = [(0, 0.0), *((b.words, b.link_share) for b in blocks), (0, 0.0)]
-    return [(*figures[i + 1], *figures[i], *figures[i + 2], b.part) for i, b in enumerate(blocks)]
+    return [(*figures[i + 1], *figures[i], *figures[i + 2], b.element.part) for i, b in enumerate(blocks)]
 
 
 def learnt_tree(spark: SparkSession, pages: tuple[str, ...] = LABELLED_PAGES) -> tuple:

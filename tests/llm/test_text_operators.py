@@ -155,6 +155,19 @@ def test_scripts_with_signs_of_tags_hide_nothing_else():
     assert [b.text for b in page_text.blocks_of(page)] == ["One", "Two"]
 
 
+def test_articles_count_inside_page_wide_wrappers(spark):
+    # Made-up pages.
+    story = "The bridge was closed for two days while workers looked for cracks in its pillars and found none."
+    rest = "<aside><p>Read more about the old bridge and about all the others in town.</p></aside>"
+    remarks = f"<section class=comments><article><p>{story * 3}</p></article></section>"
+    pages = [f"<body><form action=/><nav>Home</nav><article><p>{story}</p></article>{rest}</form></body>",
+             f"<body><div class='content has-sidebar'><p>{story}</p>{rest}</div></body>",
+             f"<body><div class='sidebar-left'><main><p>{story}</p></main>{rest}</div></body>",
+             f"<body><article><p>{story}</p></article>{rest}{remarks}</body>"]
+    rows = page_text.main_texts(spark.createDataFrame([(i, "u", h) for i, h in enumerate(pages)], "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in rows.collect()} == dict.fromkeys(range(4), story)
+
+
 def test_neighbours_match_brute_force(spark):
     draw = random.Random(5)
     rows = {i: [draw.gauss(0, 1) for _ in range(20)] for i in range(1200)}
