@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.llm import bpe, mixing, personal_data, quality, text_links
+from shiftwise.llm.common import numbered
 from shiftwise.session import new_folder
 
 
@@ -29,16 +30,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind in brackets."""
-    found = personal_data.personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+    rows = numbered(docs)
+    found = personal_data.personal_data(rows, "_row").where(F.size("spans") > 0).withColumnRenamed("doc_id", "_row")
     text = F.when(F.col("spans").isNotNull(), personal_data.masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
+    return (rows.join(found, "_row", "left").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources' words stand 1 to 2 to 3, in turn."""
-    copies = mixing.mixed(docs, [1.0, 2.0, 3.0]).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    rows = numbered(docs)
+    copies = mixing.mixed(rows, [1.0, 2.0, 3.0], row_column="_row").where("copies > 0").select("_row", "copies")
+    return (rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(docs.columns))
 
 

@@ -30,6 +30,15 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Store ``df`` with a number of its own for every row, as ``_row``.
+
+    Ids may be null or repeated; results found for single rows are joined to
+    them by this number. It is stored because it would change between reads.
+    """
+    return saved(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def small_broadcast(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """Mark a narrow table for broadcast if it is small; a larger one is left to a shuffle join."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

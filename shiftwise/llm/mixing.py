@@ -64,19 +64,22 @@ def fitted_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.nd
 
 
 def mixed(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 1, id_column: str = "doc_id",
-          text_column: str = "text", source_column: str = "source") -> DataFrame:
+          text_column: str = "text", source_column: str = "source", row_column: str | None = None) -> DataFrame:
     """Decide how often each document enters the mix.
 
     Sources in code point order, null last, take their weights in turn from
     ``weights``, which repeats. One total per source comes to the driver.
     Returns doc_id, size (words), source_size, target (words for its source)
     and copies; texts without words get no copy. A row's copies depend on the
-    seed, doc_id and size only; repeated rows count as rows of their own.
+    seed, doc_id and size only; repeated rows count as rows of their own. Where
+    ids may be null or repeated, ``row_column`` names a column that tells rows
+    apart; it is returned too.
     """
+    row = [row_column] if row_column else []
     send_package(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = saved(docs.select(
-        F.col(id_column).alias("doc_id"),
+        *row, F.col(id_column).alias("doc_id"),
         F.size(F.array_remove(F.split(text, r"[ \t-\r]+", -1), "")).cast("long").alias("size"),
         source_key(F.col(source_column)).alias("_source"), uniform_draw(seed, F.col(id_column)).alias("_draw")))
     counts = saved(rows.groupBy("_source", "size").agg(F.count(F.lit(1)).alias("n")))
@@ -96,11 +99,11 @@ def mixed(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int =
 
     plan = counts.groupBy("_source").applyInPandas(
         fit, "_source string, size long, passes long, extra long, source_size long, target double")
-    ranked = with_rank(rows, ["_source", "size"], "_draw", ["doc_id"], "_rank", "_of")
+    ranked = with_rank(rows, ["_source", "size"], "_draw", ["doc_id", *row], "_rank", "_of")
     copies = F.when(F.col("size") == 0, F.lit(0)).otherwise(
         F.col("passes") + (F.col("_rank") < F.col("extra")).cast("int"))
     return (ranked.join(plan, ["_source", "size"])
-            .select("doc_id", "size", "source_size", "target", copies.cast("long").alias("copies")))
+            .select(*row, "doc_id", "size", "source_size", "target", copies.cast("long").alias("copies")))
 
 
 def document_mix(spark, table_dir: str) -> DataFrame:
