@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.llm import bpe, mixing, personal_data, quality, text_links
-from shiftwise.llm.common import numbered
+from shiftwise.llm.common import numbered, saved
 from shiftwise.session import new_folder
 
 
@@ -23,9 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its 5-word shingles."""
-    groups = text_links.similar_texts(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that shares 80% of its 5-word shingles: the one of the smallest id."""
+    rows = numbered(docs)
+    groups = text_links.similar_texts(rows, id_column="_row").withColumnRenamed("doc_id", "_row")
+    members = saved(groups.join(rows.select("_row", "doc_id"), "_row"))
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    copies = members.select("_row").join(first, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -33,6 +33,14 @@ def test_good_documents_of_any_id_stay(spark, odd_ids):
     assert Counter((r.doc_id, r.text) for r in kept) == Counter((i, t) for i, t, _ in odd_ids)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, odd_ids):
+    # Id 8 has two texts: one is the first of its copies, the other a copy of the text of id 3.
+    rows = [*odd_ids, (9, odd_ids[4][1], "s"), (None, odd_ids[0][1], "s"), (3, odd_ids[5][1] + " end", "s")]
+    kept = corpus_pipeline.drop_near_copies(spark, table(spark, rows), "").collect()
+    expected = [odd_ids[0], odd_ids[1], odd_ids[2], odd_ids[4], rows[-1]]
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter((i, t) for i, t, _ in expected)
+
+
 def test_personal_data_is_masked_in_rows_of_any_id(spark, odd_ids):
     # Made-up addresses, at another place in each text.
     rows = [(i, f"{t[:n * 7]}ann@mail.example.com {t[n * 7:]}", s) for n, (i, t, s) in enumerate(odd_ids)]
