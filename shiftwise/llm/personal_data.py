@@ -25,8 +25,13 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Words that hold a digit, with signs inside them.
-OTHER = r"(?<![A-Za-z0-9])(?=[A-Za-z_./+@-]*+[0-9])[A-Za-z0-9]++(?:[-_./+@]++[A-Za-z0-9]++)*+"
+_NUMBER = r"[0-9]++(?:-++[0-9]++)*+(?![A-Za-z]|[-_./+@]++[A-Za-z0-9])"
+_IN_BRACKETS = r"\([0-9]{1,5}\)[ -]?"
+#: Groups of digits with single spaces, hyphens or brackets between them, or words that hold a digit, with signs inside them.
+OTHER = (rf"(?<![A-Za-z0-9])(?:(?:{_IN_BRACKETS})?{_NUMBER}(?:(?:[ -]?{_IN_BRACKETS}| ){_NUMBER})*+"
+         r"|(?=[A-Za-z_./+@-]*+[0-9])[A-Za-z0-9]++(?:[-_./+@]++[A-Za-z0-9]++)*+)")
+#: Characters before a match that its context is taken from, and a word that stands before the text's first one.
+CONTEXT_CHARS, TEXT_START = 80, "\x02"
 #: Digits that an identifier of unknown form has at least.
 LEAST_DIGITS = 5
 
@@ -47,14 +52,25 @@ def _valid(kind: Column, value: Column) -> Column:
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches, each with the length of the text since the match before and the two words before it."""
-    def match(value: Column, gap: Column) -> Column:
-        before = F.regexp_extract(F.right(gap, F.lit(80)), r"(?:^|\s)(\S+\s+\S+)\s*$", 1)
-        return F.struct(F.lit(kind).alias("kind"), F.length(gap).alias("gap"), value.alias("value"),
-                        F.lower(before).alias("context"))
+    def end_of(value: Column) -> Column:
+        return F.right(value, F.lit(CONTEXT_CHARS))
+
+    # Two matches have a character between them, so that half as many matches reach back far enough.
+    most = CONTEXT_CHARS // 2 + 1
 
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    return F.filter(F.zip_with(found, gaps, lambda v, g: F.when(v.isNotNull(), match(v, g))), lambda m: m.isNotNull())
+    def match(parts: Column, value: Column, i: Column) -> Column:
+        gap = F.get(parts["gaps"], i)
+        earlier = F.array_join(F.slice(parts["ends"], F.greatest(i - most + 1, F.lit(1)), F.least(i, F.lit(most))), "")
+        before = end_of(F.concat(F.when(i <= most, f"{TEXT_START} ").otherwise(""), earlier, end_of(gap)))
+        return F.struct(F.lit(kind).alias("kind"), F.length(gap).alias("gap"), value.alias("value"),
+                        F.lower(F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s*$", 1)).alias("context"))
+
+    # Arrays of one element: what a lambda's argument holds is worked out once, not again for every match.
+    parts = F.array(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"),
+                             F.split(text, pattern, -1).alias("gaps")))
+    parts = F.transform(parts, lambda p: F.struct(p["values"].alias("values"), p["gaps"].alias("gaps"), F.zip_with(
+        p["gaps"], p["values"], lambda g, v: end_of(F.concat(end_of(g), F.coalesce(v, F.lit(""))))).alias("ends")))
+    return F.flatten(F.transform(parts, lambda p: F.transform(p["values"], lambda v, i: match(p, v, i))))
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:

@@ -131,6 +131,19 @@ def test_contexts_reveal_identifiers_of_other_forms(spark, no_docs):
     assert personal_data.personal_data(no_docs).count() == 0
 
 
+def test_contexts_reveal_numbers_in_groups_and_at_the_start(spark):
+    # Made-up numbers.
+    rows = [(i, f"Phone: +1 212 555 01{i} or call me at +1 (212) 555-02{i}", "", "", 0) for i in range(10, 90)]
+    others = {90: ("Just call me at (212) 555-0147 today", "(212) 555-0147"), 91: ("Do call me at 020 7946 0958.", "020 7946 0958"),
+              92: ("Phone: 5550147", "5550147"), 93: ("In 2020 a1 b2 call me at 5550148-AB", "5550148-AB"),
+              94: ("Call me at 5550149 10.0.0.1", "5550149")}
+    docs = spark.createDataFrame(rows + [(i, t, "", "", 0) for i, (t, _) in others.items()], SCHEMA)
+    for r in personal_data.personal_data(docs).where("doc_id >= 90").collect():
+        text, number = others[r.doc_id]
+        assert [text[s.start:s.end] for s in r.spans if not s.seed] == [number]
+        assert {s.kind for s in r.spans if not s.seed} == {"phone"}
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net/", "block"), ("a.net/x/", "allow"), ("b.a.net/", "block")], "rule string, verdict string")
     urls = {1: "http://c.A.net/x/1?q", 2: "https://b.a.net/x/", 3: "https://b.a.net/", 4: "http://xnet/", 5: None, 6: "net/", 7: "x://net"}
