@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shiftwise.llm.common import saved, send_package, source_key, uniform_draw, with_rank
 
-#: Words left to the knapsack, where the source's lengths allow it.
-KNAPSACK_WORDS = 5_000
+#: Bits that the knapsack may hold: one for each word of its budget and each lot of texts.
+KNAPSACK_BITS = 400_000_000
 
 
 def budgets(sizes: dict[str, int], weights: dict[str, float], most: float = 3.0) -> dict[str, float]:
@@ -39,11 +39,13 @@ def budgets(sizes: dict[str, int], weights: dict[str, float], most: float = 3.0)
 
 def fitted_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many texts of each length to take so that the words sum to ``budget``, or just below it."""
-    taken = (counts.astype(object) * max(0, budget - KNAPSACK_WORDS) // max(1, int((lengths * counts).sum()))).astype(np.int64)
+    # A source of few texts is left to the knapsack as a whole, others as far as several of their longest texts reach.
+    most = max(KNAPSACK_BITS // max(1, sum(int(n).bit_length() for n in counts)), 8 * int(lengths.max()))
+    taken = (counts.astype(object) * max(0, budget - most) // max(1, int((lengths * counts).sum()))).astype(np.int64)
     left, order = budget - int((lengths * taken).sum()), np.argsort(-lengths)
     for i in order:  # long texts first, until the knapsack can take over
-        if (length := int(lengths[i])) and left > KNAPSACK_WORDS:
-            more = min(int(counts[i] - taken[i]), max(0, left - KNAPSACK_WORDS) // length)
+        if (length := int(lengths[i])) and left > most:
+            more = min(int(counts[i] - taken[i]), max(0, left - most) // length)
             taken[i] += more
             left -= more * length
     # Sums that texts can reach, as bits; a length's texts join in lots of 1, 2, 4, ...
@@ -51,8 +53,9 @@ def fitted_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.nd
     for i in order[::-1]:
         available, lot = int(counts[i] - taken[i]), 1
         while available and not reached >> left & 1 and 0 < (words := int(lengths[i]) * min(lot, available)) <= left:
-            lots.append((i, min(lot, available), words, reached))
-            reached |= reached << words & within
+            if (further := reached | reached << words & within) != reached:
+                lots.append((i, min(lot, available), words, reached))
+                reached = further
             available -= min(lot, available)
             lot *= 2
     total = reached.bit_length() - 1

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shiftwise.llm import bpe, mixing, neighbours, page_text, personal_data, quality, sharding, text_links, token_counts, url_rules
@@ -88,6 +89,13 @@ def test_the_mix_meets_its_budgets(docs, no_docs):
     assert mixing.mixed(no_docs, [1.0]).count() == 0
 
 
+def test_few_long_texts_meet_a_budget_that_they_can_meet():
+    one = np.ones(3, np.int64)
+    assert mixing.fitted_counts(np.array([30_000, 26_000, 24_000]), one, 50_000).tolist() == [0, 1, 1]
+    lengths = np.array([90_000, 70_001, 50_020, 30_300, 11_000])
+    assert mixing.fitted_counts(lengths, np.array([2, 1, 3, 1, 1]), 200_341).tolist() == [0, 1, 2, 1, 0]
+
+
 def test_tokens_match_the_tokenizer_library(docs, texts, no_docs):
     from tokenizers import Tokenizer
 
