@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.llm.common import saved, send_package
+from shiftwise.llm.common import saved, send_package, small_broadcast
 
 #: Vectors in a part of a bucket, on average.
 PART_ROWS = 8_192
@@ -38,8 +39,8 @@ def rotated(vectors: np.ndarray, table: int, seed: int) -> np.ndarray:
     return vectors
 
 
-def nearest_axes(vectors: np.ndarray, table: int, probes: int, seed: int) -> np.ndarray:
-    """The ``probes`` signed axes that each row lies closest to, nearest first."""
+def nearest_axes(vectors: np.ndarray, table: int, probes: int | None, seed: int) -> np.ndarray:
+    """The ``probes`` signed axes (or all) that each row lies closest to, nearest first."""
     turned = rotated(vectors, table, seed)
     return np.argsort(-np.concatenate([turned, -turned], 1), axis=1, kind="stable")[:, :probes]
 
@@ -72,29 +73,32 @@ def usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         F.col("id").isNotNull() & ok & F.exists("v", lambda x: x != 0))
 
 
-def in_buckets(rows: DataFrame, width: int, tables: int, probes: int, seed: int) -> DataFrame:
-    """Each vector once for every table and probe, with the bucket it falls into."""
-    padded = 1 << (width - 1).bit_length()
+def in_buckets(rows: DataFrame, tables: int, probes: int | None, seed: int) -> DataFrame:
+    """Each vector once for every table and probe, with the bucket it falls into; without ``probes``, in all buckets.
 
+    Vectors of different lengths never share a bucket.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                units = _matrix(batch.column(1)).astype(np.float64)
+            widths = pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
+            for width in map(int, np.unique(widths)):
+                own, padded = batch.filter(pa.array(widths == width)), 1 << (width - 1).bit_length()
+                units = _matrix(own.column(1)).astype(np.float64)
                 units = np.pad(units / np.abs(units).max(1, keepdims=True), ((0, 0), (0, padded - width)))
                 for table in range(tables):
                     axes = nearest_axes(units, table, probes, seed)
                     for probe in range(axes.shape[1]):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(axes[:, probe] + 2 * padded * table, pa.int32()), *batch.columns],
+                            [pa.array(axes[:, probe] + 2 * padded * table + (width << 32), pa.int64()), *own.columns],
                             ["bucket", "id", "v"])
 
-    return rows.mapInArrow(run, f"bucket int, id long, v {rows.schema['v'].dataType.simpleString()}")
+    return rows.mapInArrow(run, f"bucket long, id long, v {rows.schema['v'].dataType.simpleString()}")
 
 
 def nearest_in_buckets(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest of the rows that share a bucket with a query: query_id, vec_id and score."""
-    # One row for each bucket: tables times twice the vectors' width, however many vectors there are.
-    parts = F.broadcast(saved(
+    # One row for each bucket: for each length of vectors, tables times twice that length at most, up to padding.
+    parts = small_broadcast(saved(
         index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))))
     rows = index.join(parts, "bucket").select(
         "bucket", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("asks"), "id", "v")
@@ -107,20 +111,21 @@ def nearest_in_buckets(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
             if not len(batch):
                 continue
             keys = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)], 1)
-            numbers, data = batch.column(3).to_numpy(), _matrix(batch.column(4)).astype(np.float64)
+            numbers = batch.column(3).to_numpy()
             cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
             for begin, end in zip(cuts, cuts[1:], strict=False):
                 if at != (part := tuple(keys[begin, :2])):
                     at, held, ids = part, [], None
+                own, data = numbers[begin:end], _matrix(batch.column(4).slice(begin, end - begin)).astype(np.float64)
                 if not keys[begin, 2]:
-                    held.append((numbers[begin:end], data[begin:end]))
+                    held.append((own, data))
                 elif held or ids is not None:
                     if held:
                         ids, stored = (np.concatenate(x) for x in zip(*held, strict=True))
                         held = []
-                    for first in range(begin, end, 512):
-                        block = slice(first, min(end, first + 512))
-                        found = nearest(ids, stored, numbers[block], data[block], k)
+                    for first in range(0, end - begin, 512):
+                        block = slice(first, first + 512)
+                        found = nearest(ids, stored, own[block], data[block], k)
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
     found = (rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "asks")
@@ -135,24 +140,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tabl
     """Each query's ``k`` nearest rows of ``vectors`` by Euclidean distance, itself left out.
 
     Both tables hold an id and an array of numbers. Vectors that are null,
-    zero or hold null or non-finite components take no part, nor do vectors
-    that are not as long as the longest ones of ``vectors``. More tables and
-    probes find more of the true neighbours and take more time; queries whose
+    zero or hold null or non-finite components take no part; the others are
+    compared with vectors of their own length only. More tables and probes find more of the true neighbours and take more time; queries whose
     buckets hold fewer than ``k`` rows look into all buckets of one table.
     Returns query_id, rank (from 1; ties go to the smaller id), vec_id and
     score (the distance, in double precision). Repeated ids count once.
     """
     send_package(vectors.sparkSession)
     rows = usable(vectors, id_column, vector_column)
-    width = rows.agg(F.max(F.size("v"))).first()[0] or 1
-    rows = rows.where(F.size("v") == width)
-    asked = usable(queries, id_column, vector_column).where(F.size("v") == width)
-    index = in_buckets(rows, width, tables, 1, seed)
-    found = saved(nearest_in_buckets(index, in_buckets(asked, width, tables, probes, seed), k))
+    asked = usable(queries, id_column, vector_column)
+    index = in_buckets(rows, tables, 1, seed)
+    found = saved(nearest_in_buckets(index, in_buckets(asked, tables, probes, seed), k))
     few = saved(asked.join(found.where(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti"))
     if not few.isEmpty():
-        whole = in_buckets(rows, width, 1, 1, seed)
-        every = nearest_in_buckets(whole, in_buckets(few, width, 1, 4 * width, seed), k)
+        lengths = small_broadcast(few.select(F.size("v").alias("length")).distinct())
+        whole = in_buckets(rows.join(lengths, F.size("v") == F.col("length"), "left_semi"), 1, 1, seed)
+        every = nearest_in_buckets(whole, in_buckets(few, 1, None, seed), k)
         found = found.join(few, F.col("id") == F.col("query_id"), "left_anti").unionByName(every)
     return found.select("query_id", "rank", "vec_id", "score")
 

@@ -193,7 +193,7 @@ def test_neighbours_match_brute_force(spark):
     draw = random.Random(5)
     rows = {i: [draw.gauss(0, 1) for _ in range(20)] for i in range(1200)}
     rows |= {i: rows[3] for i in range(1200, 1230)}
-    odd = {2000: None, 2001: [0.0] * 20, 2002: [math.nan] * 20, 2003: [None] * 20, 2004: [1.0]}
+    odd = {2000: None, 2001: [0.0] * 20, 2002: [math.nan] * 20, 2003: [None] * 20, 2004: [1.0], 2005: [1.0] * 21}
     table = spark.createDataFrame([*rows.items(), *odd.items()], "vec_id long, embedding array<double>")
     got: dict[int, list[int]] = {}
     for r in neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 3 or vec_id > 1999")).orderBy("query_id", "rank").collect():
