@@ -16,6 +16,14 @@ from shiftwise.session import new_folder
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+def passing_folder(spark: SparkSession, name: str) -> str:
+    """A new folder in the shared work folder; what is written to it goes when the application ends."""
+    folder = new_folder(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet to the shared work folder and read it from there.
 
@@ -23,10 +31,8 @@ def saved(df: DataFrame) -> DataFrame:
     repeated, a lost executor costs one file read, and the planner knows their
     sizes. The files go when the application ends.
     """
-    spark, folder = df.sparkSession, new_folder(df.sparkSession, "saved")
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    spark, folder = df.sparkSession, passing_folder(df.sparkSession, "saved")
     df.write.parquet(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
 
 
