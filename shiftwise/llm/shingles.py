@@ -61,18 +61,18 @@ class Bands:
         """Shingles that only one of two linked sets holds, if neither is larger than ``size``."""
         return 2 * size * (100 - self.percent) // (100 + self.percent)
 
-    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the set's blocks, and in how many of them a linked set agrees at least.
+    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the set's blocks, in how many of its sketch a linked set agrees at least, and the sketch's band.
 
         Empty blocks are left out, unless the set has so many of them that a
         linked set might agree in no other block.
         """
-        size, keys, agreeing = len(shingles), [], []
+        size, keys, agreeing, bands = len(shingles), [], [], []
         limits, second = _limits(self, 1 << size.bit_length()), mixed(shingles)
         own = int(np.searchsorted(limits, size))
         for band in (own, own + 1):
             differ = self.most_different(limits[band])
-            spare = 2 + differ // 24 if differ else 0
+            spare = 2 + differ // 8 if differ else 0
             bounds, names = _blocks(differ + 1 + spare, band)
             starts = np.searchsorted(shingles, bounds)
             filled = np.diff(starts, append=size) > 0
@@ -83,7 +83,8 @@ class Bands:
                 values, names = values[filled], names[filled]
             agreeing.append(np.full(len(names), 1 + spare - empty if empty <= spare else 1, np.int32))
             keys.append(mixed(values * _STEP + names))
-        return np.concatenate(keys), np.concatenate(agreeing)
+            bands.append(np.full(len(names), band, np.int32))
+        return np.concatenate(keys), np.concatenate(agreeing), np.concatenate(bands)
 
 
 @lru_cache(maxsize=64)
