@@ -119,6 +119,8 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, default: str = "allow", id_
                 else:
                     kept.append(place)
                     found.append(rules_open.longest(path) or (None, default))
+            if not kept:
+                continue  # a batch of rules only
             out = batch.iloc[kept][["page_id", "host", "path"]]
             yield out.assign(page_id=out["page_id"].astype("Int64"), rule=[r for r, _ in found],
                              verdict=[v for _, v in found])
