@@ -122,7 +122,7 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     repeated, an empty table gives an empty result.
     """
     stats = saved(measured(docs, id_column, text_column, source_column))
-    rejected = rejected_hosts(stats, max_rate).withColumn("host_rejected", F.lit(True))
+    rejected = small_broadcast(saved(rejected_hosts(stats, max_rate).withColumn("host_rejected", F.lit(True))))
     return (stats.join(rejected, "host", "left")
             .withColumn("host_rejected", F.coalesce("host_rejected", F.lit(False)))
             .withColumn("base_failed", fails_itself())
