@@ -37,6 +37,25 @@ def budgets(sizes: dict[str, int], weights: dict[str, float], most: float = 3.0)
     return targets
 
 
+def used_lots(words: list[int], reached: int, total: int, within: int, first: int = 0) -> tuple[list[int], int]:
+    """Which lots, of so many words each, lead from a sum in ``reached`` to ``total``, and that sum.
+
+    ``reached`` holds sums as bits. Only 16 of the lots keep the sums before
+    them at a time; the others' are worked out again.
+    """
+    if len(words) == 1:
+        return ([], total) if reached >> total & 1 else ([first], total - words[0])
+    step, before, used = -(-len(words) // 16), [], []
+    for at in range(0, len(words), step):
+        before.append(reached)
+        for own in words[at:at + step]:
+            reached |= reached << own & within
+    for at in reversed(range(0, len(words), step)):
+        more, total = used_lots(words[at:at + step], before.pop(), total, within, first + at)
+        used += more
+    return used, total
+
+
 def fitted_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many texts of each length to take so that the words sum to ``budget``, or just below it."""
     # A source of few texts is left to the knapsack as a whole, others as far as several of their longest texts reach.
@@ -54,15 +73,13 @@ def fitted_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.nd
         available, lot = int(counts[i] - taken[i]), 1
         while available and not reached >> left & 1 and 0 < (words := int(lengths[i]) * min(lot, available)) <= left:
             if (further := reached | reached << words & within) != reached:
-                lots.append((i, min(lot, available), words, reached))
+                lots.append((i, min(lot, available), words))
                 reached = further
             available -= min(lot, available)
             lot *= 2
-    total = reached.bit_length() - 1
-    for i, lot, words, earlier in reversed(lots):
-        if not earlier >> total & 1:
-            taken[i] += lot
-            total -= words
+    if lots:
+        for k in used_lots([words for _, _, words in lots], 1, reached.bit_length() - 1, within)[0]:
+            taken[lots[k][0]] += lots[k][1]
     return taken
 
 

@@ -58,3 +58,14 @@ def test_rows_of_any_id_enter_the_mix_as_planned(spark, odd_ids):
 def test_rows_of_any_id_are_encoded(spark, odd_ids):
     tokens = corpus_pipeline.encode(spark, table(spark, odd_ids), "").collect()
     assert Counter(r.doc_id for r in tokens) == Counter(i for i, _, _ in odd_ids) and all(r.ids for r in tokens)
+
+
+def test_stages_take_empty_tables_and_any_column_names(spark):
+    names = ["_row", "spans", "copies", "document", "_text", "host", "label", "node", "masked", "col"]
+    more = "".join(f", {n} string" for n in names)
+    rows = [(i, prose(i), "s", 0, *names) for i in range(3)]
+    for table in (spark.createDataFrame(rows, SCHEMA + more), spark.createDataFrame([], SCHEMA + more)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, table, "")
+            assert out.columns == table.columns and [tuple(r)[4:] for r in out.collect()] == [tuple(names)] * table.count()
+        assert corpus_pipeline.encode(spark, table, "").count() == table.count()

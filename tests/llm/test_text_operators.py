@@ -204,3 +204,32 @@ def test_neighbours_match_brute_force(spark):
     assert sum(i in got[q] for q in true for _, i in true[q]) >= 0.9 * 10 * len(true)
     few = table.where("vec_id < 5")
     assert neighbours.nearest_neighbours(few, few).count() == 20
+
+
+def test_rules_without_urls_judge_nothing(spark):
+    rules = spark.createDataFrame([("net/", "block")], "rule string, verdict string")
+    assert url_rules.url_verdicts(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
+
+
+def test_a_very_long_text_among_short_ones_takes_little_memory():
+    import tracemalloc
+
+    lengths = np.array([*range(1, 300), 2_000_000])
+    counts = np.array([5] * 299 + [1])
+    tracemalloc.start()
+    taken = mixing.fitted_counts(lengths, counts, 2_100_003)
+    assert int((lengths * taken).sum()) == 2_100_003 and (taken <= counts).all()
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+
+
+def test_the_knapsack_matches_all_choices():
+    draw = random.Random(9)
+    for _ in range(200):
+        lengths = np.array(sorted(draw.sample(range(1, 40), 4)))
+        counts = np.array([draw.randint(1, 3) for _ in lengths])
+        sums = {0}
+        for length, count in zip(lengths.tolist(), counts.tolist(), strict=True):
+            sums = {s + length * n for s in sums for n in range(count + 1)}
+        budget = draw.randint(0, int((lengths * counts).sum()))
+        taken = mixing.fitted_counts(lengths, counts, budget)
+        assert (taken <= counts).all() and int((lengths * taken).sum()) == max(s for s in sums if s <= budget)
