@@ -21,6 +21,7 @@ from shiftwise.schemas import LOOKUP_NAMES
 from shiftwise.session import build_session
 from shiftwise.sources.tables import read_table
 from shiftwise.streaming import pipeline as pl
+from shiftwise.streaming.requests import update_open_requests
 
 FLAGSHIP = "staff_absences_daily"
 
@@ -53,8 +54,13 @@ def _parser() -> argparse.ArgumentParser:
     incremental.add_argument("--flavour", choices=["fixed", "arrival_mean"], default="fixed")
     incremental.add_argument("--namespace", help="register the tables in this namespace")
     incremental.add_argument("--files-per-batch", type=int, default=1)
-    incremental.add_argument("--full-refresh", metavar="TABLE", choices=sorted(pl.TIERS),
-                             help="rebuild this table, and all made from it, from their whole input")
+    incremental.add_argument("--full-refresh", metavar="TABLE", nargs="+", choices=sorted(pl.TIERS),
+                             help="rebuild these tables, and all made from them, from their whole input")
+
+    requests = commands.add_parser("open-requests", help="update and show the callout requests still open")
+    requests.add_argument("--requests", required=True, help="folder that request files arrive in (Parquet)")
+    requests.add_argument("--offers", required=True, help="folder that offer files arrive in (Parquet)")
+    requests.add_argument("--state", required=True, help="folder for the table and its checkpoint")
 
     share = commands.add_parser("publish", help="export the external and internal shares")
     share.add_argument("--namespace", default="staffing")
@@ -80,12 +86,14 @@ def main(argv: list[str] | None = None) -> int:
         lookups = {n: read_table(spark, args.tables, n) for n in LOOKUP_NAMES} if args.tables else None
         pipe = pl.Pipeline(spark, args.landing, args.state, options, lookups)
         if args.full_refresh:
-            pipe = pipe.full_refresh(args.full_refresh)
+            pipe = pipe.full_refresh(*args.full_refresh)
             pipe.row_counts().show(truncate=False)
         else:
             pipe.run().show(truncate=False)
         if args.namespace:
             pipe.register(args.namespace)
+    elif args.command == "open-requests":
+        update_open_requests(spark, args.requests, args.offers, args.state).read().orderBy("Date").show(truncate=False)
     elif args.command == "publish":
         for audience in (pub.EXTERNAL, pub.INTERNAL):
             pub.publish(spark, args.namespace, audience, args.root).show(5, truncate=False)

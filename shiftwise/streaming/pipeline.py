@@ -8,11 +8,11 @@ has its own checkpoint under ``state_root/checkpoints``.
   Spark's Parquet file sink, exactly-once through its commit log; downstream
   tables read their upstream table as a stream.
 * Weighted staff is written in ``foreachBatch`` as partition
-  ``_batch=<id>``: a retried batch replaces its own partition. The
+  ``_batch=<id>``, and by Unit and Shift: a retried batch replaces its own partition. The
   Minimum_Hours_Met counts of the batch are written beside it.
 * Availability is a complete-mode aggregate rewritten whole each batch;
-  absences are an update-mode aggregate whose changed groups are merged into
-  the month partitions they touch.
+  absences are an update-mode aggregate whose changed groups are appended to
+  a table that shows the newest row of each group (see ``changes``).
 
 Two option sets are offered: ``FIXED`` (fixed
 weight benchmarks, lookups from tables, wide enrichment, month-block DOW,
@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shiftwise.domains import DEFAULT_YEARLY_HOURS, MINIMUM_HOURS_RULE
-from shiftwise.functions.dates import calendar_day
 from shiftwise.operators import callouts as co
 from shiftwise.operators import staff as st
 from shiftwise.operators.enrich import enrich_callouts, enrich_callouts_as_landed, enrich_callouts_wide
@@ -39,19 +38,20 @@ from shiftwise.operators.typing import type_callouts, type_staff
 from shiftwise.plans.sinks import register_table
 from shiftwise.schemas import LOOKUP_NAMES
 from shiftwise.sources.landed import list_files
+from shiftwise.streaming.changes import ChangeTable
 from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, ingest_folder, run_available, without_rescue
 from shiftwise.streaming.tables import (
     nothing_there,
     BATCH_COLUMN,
-    merge_into_partitions,
     read_if_exists,
-    replace_groups,
     write_batch,
 )
 
 LANDING_COLUMNS = ("source_file", "landed_at")
 #: Text columns that tables may be partitioned by; a code such as 007 must stay text.
 CODE_COLUMNS = ("Facility", "Shift", "Unit")
+#: Batches of changed absences that a run leaves uncompacted at most.
+BATCHES_BEFORE_COMPACTION = 20
 TOTALS = ("sum_hrs", "n_hrs", "sum_weekly", "n_weekly")
 
 
@@ -96,12 +96,21 @@ INPUTS = {
     "light_workers": ("weighted_staff",),
 }
 
+
+def with_dependents(names) -> set[str]:
+    """The tables ``names`` and all that are made from them."""
+    found = set(names)
+    for table, inputs in INPUTS.items():  # inputs come before what is made from them
+        if found.intersection(inputs):
+            found.add(table)
+    return found
+
+
 # Partition columns of the tables written outside the file sink. Tables the
 # file sink writes are read through its commit log, which already knows their
 # files and partitions, so they are registered without a partition spec.
 PARTITIONS = {
-    "weighted_staff": (BATCH_COLUMN,),
-    "staff_absences": ("_month",),
+    "weighted_staff": (BATCH_COLUMN, "Unit", "Shift"),
 }
 
 COMMENTS = {
@@ -152,8 +161,13 @@ class Pipeline:
 
     def read(self, name: str) -> DataFrame | None:
         """Batch read of a pipeline table (None before its first write)."""
+        if name == "staff_absences":
+            return self._absences().read()
         return read_if_exists(self.spark, self.table_path(name), CODE_COLUMNS)
 
+    def _absences(self) -> ChangeTable:
+        return ChangeTable(self.spark, self.table_path("staff_absences"), ("Date", "Shift", "Unit", "Facility"))
+
     def _stream(self, name: str, bounded: bool = True) -> DataFrame:
         reader = self.spark.readStream.options(**EVERY_FILE).schema(self.read(name).schema)
         if bounded and self.options.table_files_per_trigger:
@@ -250,7 +264,8 @@ class Pipeline:
         def weigh(batch: DataFrame, batch_id: int) -> None:
             typed = type_staff(without_rescue(batch), keep=LANDING_COLUMNS).persist()
             counts = typed.agg(F.count_if(st.minimum_hours_met()).alias("passed"), F.count(F.lit(1)).alias("rows"))
-            write_batch(st.meets_minimum_hours(self._weighted(typed, means)), self.table_path("weighted_staff"), batch_id)
+            write_batch(st.meets_minimum_hours(self._weighted(typed, means)), self.table_path("weighted_staff"), batch_id,
+                        "Unit", "Shift")
             write_batch(counts.select(F.lit(MINIMUM_HOURS_RULE).alias("rule_name"), "passed",
                                       (F.col("rows") - F.col("passed")).alias("failed")),
                         self.table_path("rule_metrics"), batch_id)
@@ -298,21 +313,11 @@ class Pipeline:
             totals = co.absences_by_day(enriched)
         else:
             totals = co.absences_by_instant(enriched)
-        target = self.table_path("staff_absences")
-        staging = f"{self.state}/staging/staff_absences"
-        keys = ["Date", "Shift", "Unit", "Facility"]
-
-        # Groups are stored by calendar month: a run rewrites only the months
-        # its changed groups fall in (late callouts reach back a month or two),
-        # and a month holds few, large files rather than one small file a day.
-        def merge(changed: DataFrame, batch_id: int) -> None:
-            rows = changed.withColumn("_month", F.trunc(calendar_day(F.col("Date")), "month"))
-            merge_into_partitions(self.spark, rows, target, "_month",
-                                  lambda old, new: replace_groups(old, new, keys), staging)
-
-        (totals.writeStream.outputMode("update").foreachBatch(merge)
+        table = self._absences()
+        (totals.writeStream.outputMode("update").foreachBatch(table.append)
          .option("checkpointLocation", self.paths("staff_absences").checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
+        table.compact(BATCHES_BEFORE_COMPACTION)
 
     # Runs -----------------------------------------------------------------------
 
@@ -331,19 +336,18 @@ class Pipeline:
         self.run_absences()
         self.run_heavy_light()
 
-    def full_refresh(self, name: str, generation: str | None = None) -> "Pipeline":
-        """Rebuild ``name``, and every table made from it, from all of their input.
+    def full_refresh(self, *names: str, generation: str | None = None) -> "Pipeline":
+        """Rebuild the tables ``names``, and every table made from them, from all of their input.
 
         The rebuilt tables get new locations and checkpoints, so nothing is
         counted twice; other tables take what has landed, as in any run. Only
         once all steps have succeeded does the state folder name the new
-        tables, for the returned pipeline and for later ones. The old files stay.
+        tables, for the returned pipeline and for later ones: all of them
+        change together or not at all. The old files stay.
         """
-        generation = generation or uuid.uuid4().hex[:12]
-        fresh = {name}
-        for table, inputs in INPUTS.items():
-            if fresh.intersection(inputs):
-                fresh.add(table)
+        if unknown := set(names) - set(TIERS):
+            raise ValueError(f"no such tables: {', '.join(sorted(unknown))}")
+        generation, fresh = generation or uuid.uuid4().hex[:12], with_dependents(names)
         generations = self.generations | {table: f"{table}_{generation}" for table in fresh}
         Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, generations,
                  rebuilding="weighted_staff" in fresh).run_steps()
@@ -383,5 +387,7 @@ class Pipeline:
             table = self.read(name)
             if table is None:
                 continue
-            register_table(self.spark, f"{namespace}.{name}", self.table_path(name), table.schema,
+            # The catalog shows changed rows as of now: it reads a folder that holds each group once.
+            path = self._absences().compact() if name == "staff_absences" else self.table_path(name)
+            register_table(self.spark, f"{namespace}.{name}", path, table.schema,
                            PARTITIONS.get(name, ()), COMMENTS[name], {"quality": tier})

@@ -1,11 +1,10 @@
 """Streaming upsert of landed roster files into a current staff table keyed by SSN.
 
 Each micro-batch keeps, per SSN, its newest row: latest landed file, then
-the greatest index value within the file. Those winners are merged into the
-current table, which is partitioned by a hash bucket of SSN so a batch
-rewrites only the buckets it touches. The merge keeps the newer of old and
-new rows, so it is commutative and idempotent: retrying a batch, or taking
-files in other batch sizes, gives the same table.
+the greatest index value within the file. It appends these to the current
+table, which shows the newest row of each SSN on reading. So a batch writes
+only people it changed, and retrying it, or taking files in other batch sizes,
+gives the same table.
 """
 
 from __future__ import annotations
@@ -16,11 +15,12 @@ from pyspark.sql import functions as F
 from shiftwise.functions.parsing import parse_whole_number
 from shiftwise.operators.roster import latest_per_person
 from shiftwise.operators.typing import type_staff
+from shiftwise.streaming.changes import ChangeTable
 from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, without_rescue
-from shiftwise.streaming.tables import merge_into_partitions, read_if_exists
 
 ORDER_COLUMN = "_version"
-BUCKET_COLUMN = "_bucket"
+#: Batches that a run leaves uncompacted at most.
+BATCHES_BEFORE_COMPACTION = 20
 
 
 def newest_rows(text_rows: DataFrame) -> DataFrame:
@@ -32,27 +32,25 @@ def newest_rows(text_rows: DataFrame) -> DataFrame:
     return latest_per_person(versioned, order_columns=(ORDER_COLUMN,))
 
 
-def upsert_stream(spark: SparkSession, bronze_staff_path: str, state_root: str,
-                  name: str = "current_staff", buckets: int = 64) -> str:
+def _current(spark: SparkSession, path: str) -> ChangeTable:
+    return ChangeTable(spark, path, ("SSN",), ORDER_COLUMN)
+
+
+def upsert_stream(spark: SparkSession, bronze_staff_path: str, state_root: str, name: str = "current_staff") -> str:
     """Merge every bronze roster batch not yet merged into the current table; return its path."""
     paths = StreamPaths.under(state_root, name)
-    staging = f"{state_root.rstrip('/')}/staging/{name}"
+    table = _current(spark, paths.output)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = newest_rows(without_rescue(batch)).withColumn(
-            BUCKET_COLUMN, F.pmod(F.xxhash64("SSN"), F.lit(buckets)))
-        merge_into_partitions(
-            spark, winners, paths.output, BUCKET_COLUMN,
-            lambda old, new: latest_per_person(old.unionByName(new), order_columns=(ORDER_COLUMN,)),
-            staging)
+        table.append(newest_rows(without_rescue(batch)), batch_id)
 
     source = spark.readStream.options(**EVERY_FILE).schema(spark.read.parquet(bronze_staff_path).schema).parquet(bronze_staff_path)
     (source.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
+    table.compact(BATCHES_BEFORE_COMPACTION)
     return paths.output
 
 
 def current_staff(spark: SparkSession, path: str) -> DataFrame | None:
     """The current staff table without its internal columns."""
-    table = read_if_exists(spark, path)
-    return None if table is None else table.drop(ORDER_COLUMN, BUCKET_COLUMN)
+    return _current(spark, path).read()

@@ -1,17 +1,8 @@
-"""Parquet tables maintained by streams: partition merges and batch-keyed writes.
-
-Parquet files cannot be updated in place, so a changed group is applied by
-rewriting only the partitions it touches: the new content of those
-partitions is staged in a fresh folder, then swapped in with a dynamic
-partition overwrite. Recomputing a merge from a half-applied one gives the
-same table, so a retried batch is safe.
-"""
+"""Parquet tables maintained by streams: reads that allow for a missing table, and batch-keyed writes."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,40 +36,12 @@ def read_if_exists(spark: SparkSession, path: str, text_columns: Sequence[str] =
     return table if schema == table.schema else spark.read.schema(schema).parquet(path)
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    """Join condition matching ``keys`` with NULL equal to NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def replace_groups(old: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Old rows whose keys did not change, plus the changed rows."""
-    kept = old.join(changed.select(*keys), null_safe_keys(old, changed.select(*keys), keys), "left_anti")
-    return kept.unionByName(changed)
-
+def write_batch(df: DataFrame, table_path: str, batch_id: int, *partition_by: str) -> None:
+    """Write a micro-batch's rows as partition ``_batch=<batch_id>``, replacing an earlier try.
 
-def merge_into_partitions(spark: SparkSession, changed: DataFrame, table_path: str, partition_col: str,
-                          combine: Callable[[DataFrame, DataFrame], DataFrame], staging_root: str) -> None:
-    """Apply ``changed`` rows to the partitions of ``table_path`` they touch.
-
-    ``combine(old_rows_of_touched_partitions, changed)`` gives those
-    partitions' new content. Untouched partitions are never rewritten.
+    ``partition_by`` are further partition columns; each of their partitions gets few files.
     """
-    old = read_if_exists(spark, table_path)
-    if old is None:
-        merged = changed
-    else:
-        touched = changed.select(partition_col).distinct()
-        merged = combine(old.join(touched, old[partition_col].eqNullSafe(touched[partition_col]), "left_semi"),
-                         changed)
-    # Rebalancing on the partition column gives each partition a few files
-    # instead of one per task; adaptive execution splits a hot partition.
-    stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
-    (spark.read.parquet(stage).hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
-
-
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows as partition ``_batch=<batch_id>``, replacing an earlier try."""
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(table_path))
+    rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN, *partition_by).parquet(table_path))

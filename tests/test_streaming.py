@@ -193,8 +193,8 @@ def test_any_table_can_be_rebuilt_into_a_new_generation(spark, roots):
     for name in ("staff_absences", "enriched_callouts", "unfilled_summary"):
         rebuilt = pipe.full_refresh(name)
         assert rebuilt.table_path(name) != pipe.table_path(name)
-        old = sorted(map(repr, pipe.read(name).drop("_month").collect()))
-        new = sorted(map(repr, rebuilt.read(name).drop("_month").collect()))
+        old = sorted(map(repr, pipe.read(name).collect()))
+        new = sorted(map(repr, rebuilt.read(name).collect()))
         assert old == new, name
 
 
