@@ -7,13 +7,17 @@ catalog located under :func:`shiftwise.session.work_dir`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.operators import callouts as co
-from shiftwise.operators import fill_model
+from shiftwise.operators import fill_model, offer_model
 from shiftwise.operators import generate as gen
 from shiftwise.operators.enrich import enrich_callouts, enrich_callouts_wide
+from shiftwise.operators.need_forecast import need_forecast
+from shiftwise.operators.roster import latest_per_person
 from shiftwise.plans import publish as pub
 from shiftwise.plans.batch_refresh import batch_refresh
 from shiftwise.plans.sinks import (
@@ -27,6 +31,7 @@ from shiftwise.plans.sinks import (
 from shiftwise.schemas import CALLOUT_COLUMNS
 from shiftwise.session import new_folder, work_dir
 from shiftwise.sources import tables as tb
+from shiftwise.streaming.requests import update_open_requests
 
 JOB_NAMESPACE = "staffing_jobs"
 
@@ -125,7 +130,34 @@ def fill_likelihood(spark: SparkSession, root: str, cutoff: str = FILL_MODEL_CUT
 
 def land_live_callouts(spark: SparkSession, facilities: DataFrame, units: DataFrame, as_of, landing_dir: str,
                        n: int = 50, seed: int = 42, zone: str = "US/Mountain") -> str:
-    """Generate live callouts and land them as a new CSV file set; return its folder."""
+    """Generate live callouts and land them as new CSV files, once for each ``as_of``; return their pattern."""
     rows = gen.live_callouts(spark, facilities, units, as_of, n=n, seed=seed, zone=zone)
     # Landed callout files start with an index column; ingestion matches columns by place.
-    return land_csv(rows.select(F.col("row_id").alias("_c0"), *CALLOUT_COLUMNS), landing_dir)
+    return land_csv(rows.select(F.col("row_id").alias("_c0"), *CALLOUT_COLUMNS).coalesce(1), landing_dir, "live",
+                    f"{as_of:%Y-%m-%d_%H_%M_%S}")
+
+
+# Offers made before this day teach the model, later ones are scored.
+OFFER_MODEL_CUTOFF = "2025-07-01"
+
+
+def offer_acceptance(spark: SparkSession, root: str, cutoff: str = OFFER_MODEL_CUTOFF) -> DataFrame:
+    """Train on offers made before ``cutoff``, save the model, and score the later ones."""
+    offers, requests = tb.read_table(spark, root, "callout_offers"), tb.read_table(spark, root, "callout_requests")
+    roster, workplaces = latest_per_person(tb.staff_roster(spark, root)), tb.read_table(spark, root, "staff_facilities")
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    history = offers.where(F.col("offered_at") < at)
+    path = new_folder(spark, "offer-model")
+    fill_model.save(offer_model.train(history, requests, roster, workplaces), path)
+    return offer_model.score(fill_model.load(path), offers.where(F.col("offered_at") >= at), history, requests, roster, workplaces)
+
+
+def next_quarter_need(spark: SparkSession, root: str) -> DataFrame:
+    """Staff each unit is expected to need on each day of the last quarter of 2025, from the requests before it."""
+    return need_forecast(tb.read_table(spark, root, "callout_requests"), dt.date(2024, 1, 1), dt.date(2025, 10, 1), dt.date(2026, 1, 1))
+
+
+def open_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The stored requests that are still open, from a stream of requests and answers."""
+    table = update_open_requests(spark, f"{root}/callout_requests.parquet", f"{root}/callout_offers.parquet", new_folder(spark, "open-requests"))
+    return table.read().select("request_id", "Date", "Shift", "Unit", "Reason", "Facility", "Number_Needed", "accepted", "still_needed")

@@ -29,6 +29,7 @@ LANDING_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
+    "emptyValue": "",
 }
 
 
@@ -125,17 +126,27 @@ def write_ctas(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> N
     write_replace_schema(df, table, partition_by)
 
 
-def land_csv(df: DataFrame, landing_dir: str, prefix: str = "out") -> str:
-    """Land ``df`` as new CSV files with a header in a new, time-named folder.
+def land_csv(df: DataFrame, landing_dir: str, prefix: str = "out", landing: str | None = None) -> str:
+    """Land ``df`` as new CSV files with a header, named ``<prefix>_<write time>_<id>_<number>.csv``.
 
-    Existing files are never touched: each landing gets its own folder named
-    ``<prefix>_<write time>_<id>`` under ``landing_dir``. Timestamps are written
-    ``yyyy-MM-dd HH:mm:ss``, NULL as an empty field.
+    Existing files are never touched. Files are written aside and appear in
+    ``landing_dir`` complete. ``landing`` replaces write time and id: a landing
+    of this name that is there already is not repeated. Timestamps are written
+    ``yyyy-MM-dd HH:mm:ss``, NULL as an empty field, a column ``_c0`` (the
+    index of landed files) without a name. Returns a pattern that matches the files.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d_%H_%M_%S_%f")
-    path = f"{landing_dir.rstrip('/')}/{prefix}_{stamp}_{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").options(**LANDING_CSV_OPTIONS).csv(path)
-    return path
+    spark, root = df.sparkSession, landing_dir.rstrip("/")
+    name = landing or f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d_%H_%M_%S_%f}_{uuid.uuid4().hex[:8]}"
+    path, files = spark._jvm.org.apache.hadoop.fs.Path, f"{root}/{prefix}_{name}_*.csv"
+    storage = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    if landing and storage.globStatus(path(files)):
+        return files
+    aside = f"{root}/_writing_{uuid.uuid4().hex}"
+    df.withColumnsRenamed({"_c0": ""}).write.mode("errorifexists").options(**LANDING_CSV_OPTIONS).csv(aside)
+    for number, part in enumerate(storage.globStatus(path(f"{aside}/part-*"))):
+        storage.rename(part.getPath(), path(f"{root}/{prefix}_{name}_{number:05d}.csv"))
+    storage.delete(path(aside), True)  # made above
+    return files
 
 
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -135,7 +135,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, landing_root: str, state_root: str,
                  options: RefreshOptions = FIXED, lookups: dict[str, DataFrame] | None = None,
-                 generations: dict[str, str] | None = None, rebuilding: bool = False):
+                 generations: dict[str, str] | None = None, rebuilding: frozenset[str] = frozenset()):
         self.spark = spark
         self.landing = landing_root.rstrip("/")
         self.state = state_root.rstrip("/")
@@ -143,6 +143,7 @@ class Pipeline:
         self.lookups = lookups or {}
         # Table name -> stored name, for tables that a full refresh has rebuilt.
         self.generations = self._saved_generations() if generations is None else generations
+        # Tables that this run makes anew from all of their input.
         self.rebuilding = rebuilding
 
     # Paths ---------------------------------------------------------------------
@@ -206,6 +207,8 @@ class Pipeline:
     def enriched_stream(self) -> DataFrame:
         typed = type_callouts(without_rescue(self._stream("bronze_callouts")), keep=LANDING_COLUMNS)
         fac, unit = self.read("lookup_facilities"), self.read("lookup_med_units")
+        if self.options.lookups_from_files and "enriched_callouts" in self.rebuilding:
+            return enrich_callouts(typed, fac, unit)  # all lookup rows count, whenever they landed
         if self.options.lookups_from_files:
             return enrich_callouts_as_landed(typed, fac, unit)
         if self.options.enrichment == "wide":
@@ -258,7 +261,8 @@ class Pipeline:
         """Weigh new roster rows; a rebuild takes all rows as one batch, over the means of all."""
         if self.read("bronze_staff") is None:
             return
-        by_file = self.options.weights == "arrival_mean" and not self.rebuilding
+        rebuilt = "weighted_staff" in self.rebuilding
+        by_file = self.options.weights == "arrival_mean" and not rebuilt
         means = self.file_means().persist() if by_file else None
 
         def weigh(batch: DataFrame, batch_id: int) -> None:
@@ -271,7 +275,7 @@ class Pipeline:
                         self.table_path("rule_metrics"), batch_id)
             typed.unpersist()
 
-        (self._stream("bronze_staff", bounded=not self.rebuilding).writeStream.foreachBatch(weigh)
+        (self._stream("bronze_staff", bounded=not rebuilt).writeStream.foreachBatch(weigh)
          .option("checkpointLocation", self.paths("weighted_staff").checkpoint).trigger(availableNow=True)
          .start().awaitTermination())
         if means is not None:
@@ -350,7 +354,7 @@ class Pipeline:
         generation, fresh = generation or uuid.uuid4().hex[:12], with_dependents(names)
         generations = self.generations | {table: f"{table}_{generation}" for table in fresh}
         Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, generations,
-                 rebuilding="weighted_staff" in fresh).run_steps()
+                 frozenset(fresh)).run_steps()
         self._save_generations(generations)
         return Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, generations)
 
@@ -391,3 +395,16 @@ class Pipeline:
             path = self._absences().compact() if name == "staff_absences" else self.table_path(name)
             register_table(self.spark, f"{namespace}.{name}", path, table.schema,
                            PARTITIONS.get(name, ()), COMMENTS[name], {"quality": tier})
+
+
+def refresh_report(before: Pipeline, after: Pipeline) -> DataFrame:
+    """Rows of every table before and after a full refresh, and the total that its absences or availability add up to."""
+    rows = []
+    for name in TIERS:
+        old, new = before.read(name), after.read(name)
+        column = {"staff_absences": "Total_Needed", "staff_availability": "count"}.get(name)
+        total = new.agg(F.sum(column)).first()[0] if new is not None and column else None
+        rows.append((name, before.stored_name(name) != after.stored_name(name), 0 if old is None else old.count(),
+                     0 if new is None else new.count(), total))
+    return before.spark.createDataFrame(
+        rows, "table_name string, refreshed boolean, rows_before bigint, rows_after bigint, total_after bigint")

@@ -21,7 +21,8 @@ BATCHES_BEFORE_COMPACTION = 20
 
 def _arriving(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.options(**EVERY_FILE).schema(spark.read.parquet(path).schema)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
+    # As a pattern, the path may also name a single file.
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def staffing_of_requests(requests: DataFrame, offers: DataFrame) -> DataFrame:
