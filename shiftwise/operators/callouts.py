@@ -191,3 +191,33 @@ def repeated_deliveries(callouts: DataFrame) -> DataFrame:
         callouts.groupBy(*callouts.columns).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+#: Traits of a callout that may go with its staying unfilled.
+TRAITS = ("DOW", "Facility", "Number_Needed", "Reason", "Shift", "Unit")
+
+
+def unfilled_relationships(enriched: DataFrame) -> DataFrame:
+    """How often callouts with a trait, or with two traits, stay unfilled, compared with all callouts.
+
+    Callouts of unknown outcome are left out, and a missing value is no trait.
+    Equal callouts are counted first, so rows are multiplied by pairs of traits
+    only after that.
+    """
+    known = enriched.where(F.col("Filled").isNotNull()).withColumn("DOW", F.dayofweek("Date"))
+    kinds = known.groupBy(*TRAITS).agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("Filled")).alias("open"))
+    text = {t: F.col(t).cast("string") for t in TRAITS}
+    none = F.lit(None).cast("string")
+
+    def trait(a: str, b: str | None = None):
+        both = text[a].isNotNull() if b is None else text[a].isNotNull() & text[b].isNotNull()
+        return F.when(both, F.struct(F.lit(a).alias("factor_1"), text[a].alias("value_1"),
+                                     (none if b is None else F.lit(b)).alias("factor_2"), (none if b is None else text[b]).alias("value_2")))
+
+    traits = [trait(a) for a in TRAITS] + [trait(a, b) for i, a in enumerate(TRAITS) for b in TRAITS[i + 1:]]
+    rows = kinds.select("n", "open", F.explode(F.array(*traits)).alias("t")).where("t is not null")
+    share = ratio(F.col("unfilled"), F.col("callouts"))
+    overall = kinds.select(F.try_divide(F.sum("open"), F.sum("n"))).scalar()
+    return rows.groupBy("t.factor_1", "t.value_1", "t.factor_2", "t.value_2").agg(
+        F.sum("n").alias("callouts"), F.sum("open").alias("unfilled")).withColumn("unfilled_share", share).withColumn(
+            "lift", F.try_divide(F.col("unfilled_share"), overall))

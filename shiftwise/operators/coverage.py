@@ -40,8 +40,8 @@ def _eligible(roster: DataFrame) -> DataFrame:
     )
 
 
-def _as_of(slots: DataFrame, arrivals: DataFrame, value: Callable[[WindowSpec], Column],
-           name: str, *places: str) -> DataFrame:
+def slots_as_of(slots: DataFrame, arrivals: DataFrame, value: Callable[[WindowSpec], Column],
+                name: str, *places: str) -> DataFrame:
     """For each slot, ``value(window)`` over arrivals of its (Shift, Unit) up to its day.
 
     ``arrivals`` has Shift, Unit, day and the columns ``value`` reads; slot
@@ -66,7 +66,7 @@ def slot_coverage(slots: DataFrame, roster: DataFrame, *places: str) -> DataFram
         .groupBy("Shift", "Unit", *places, F.col("DateAvailable").alias("day"))
         .agg(F.count(F.lit(1)).alias("_arrived"))
     )
-    covered = _as_of(slots, arrivals, lambda w: F.sum("_arrived").over(w), "available_staff", *places)
+    covered = slots_as_of(slots, arrivals, lambda w: F.sum("_arrived").over(w), "available_staff", *places)
     return covered.select(
         *SLOT_KEYS, *places, "unfilled_needed",
         F.coalesce(F.col("available_staff"), F.lit(0)).cast("bigint").alias("available_staff"),

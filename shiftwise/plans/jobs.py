@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from shiftwise.operators import callouts as co
 from shiftwise.operators import fill_model, offer_model
 from shiftwise.operators import generate as gen
+from shiftwise.operators.coverage import open_slots
 from shiftwise.operators.enrich import enrich_callouts, enrich_callouts_wide
+from shiftwise.operators.history import acceptance_by_workload, add_drops, coverage_as_of_day, periods, roster_versions
 from shiftwise.operators.need_forecast import need_forecast
-from shiftwise.operators.roster import latest_per_person
+from shiftwise.operators.roster import TRACKED_COLUMNS, latest_per_person
 from shiftwise.plans import publish as pub
 from shiftwise.plans.batch_refresh import batch_refresh
 from shiftwise.plans.sinks import (
     ensure_namespace,
     land_csv,
     read_landed_csv,
+    register_table,
+    table_path,
     write_ctas,
     write_merge_schema,
     write_replace_schema,
@@ -84,18 +88,18 @@ def land_callouts(spark: SparkSession, root: str) -> DataFrame:
 def split_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write clean and quarantined callouts in one pass; return the quarantine.
 
-    Rows are checked once and written once, partitioned by status, so the two
-    tables (``callouts_clean``, ``callouts_quarantine``) are disjoint and
-    together hold every input row exactly once.
+    Rows are checked once and written once, into a folder for each status. The
+    tables ``callouts_clean`` and ``callouts_quarantine`` lie over these
+    folders, so together they hold every input row exactly once.
     """
     ensure_namespace(spark, JOB_NAMESPACE)
     checked = co.check_callouts(*_inputs(spark, root)).withColumn(
         "status", F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean")))
-    write_replace_schema(checked, f"{JOB_NAMESPACE}.callouts_checked", ["status"])
-    all_rows = spark.table(f"{JOB_NAMESPACE}.callouts_checked")
-    all_rows.where("status = 'clean'").drop("status", "failed_rules").createOrReplaceTempView("callouts_clean")
-    all_rows.where("status = 'quarantine'").drop("status").createOrReplaceTempView("callouts_quarantine")
-    return spark.table("callouts_quarantine")
+    table = f"{JOB_NAMESPACE}.callouts_checked"
+    write_replace_schema(checked, table, ["status"])
+    for status, columns in (("clean", checked.drop("status", "failed_rules")), ("quarantine", checked.drop("status"))):
+        register_table(spark, f"{JOB_NAMESPACE}.callouts_{status}", f"{table_path(spark, table)}/status={status}", columns.schema)
+    return spark.table(f"{JOB_NAMESPACE}.callouts_quarantine")
 
 
 def refresh_and_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -161,3 +165,25 @@ def open_requests(spark: SparkSession, root: str) -> DataFrame:
     """The stored requests that are still open, from a stream of requests and answers."""
     table = update_open_requests(spark, f"{root}/callout_requests.parquet", f"{root}/callout_offers.parquet", new_folder(spark, "open-requests"))
     return table.read().select("request_id", "Date", "Shift", "Unit", "Reason", "Facility", "Number_Needed", "accepted", "still_needed")
+
+
+def _roster_periods(spark: SparkSession, root: str) -> DataFrame:
+    versions = roster_versions(spark, new_folder(spark, "roster-versions"))
+    add_drops(versions, tb.staff_roster(spark, root), 0)
+    return periods(versions.read())
+
+
+def staff_roster_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every person's roster details with the periods in which they held."""
+    return _roster_periods(spark, root).select("SSN", *TRACKED_COLUMNS, "valid_from", "valid_to")
+
+
+def slot_coverage_as_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Open shifts against the people who were on the roster and available on that day."""
+    slots = open_slots(co.unfilled(enrich_callouts(*_inputs(spark, root))))
+    return coverage_as_of_day(slots, _roster_periods(spark, root))
+
+
+def workload_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether people who already work more accept more callouts."""
+    return acceptance_by_workload(tb.read_table(spark, root, "callout_offers"), _roster_periods(spark, root))

@@ -73,6 +73,11 @@ def demand_by_slot(spark: SparkSession, root: str) -> DataFrame:
     return co.demand_by_slot(co.unfilled_summary_aligned(_unfilled(spark, root)))
 
 
+def unfilled_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Traits of callouts, alone and in pairs, that go with staying unfilled."""
+    return co.unfilled_relationships(_enriched(spark, root))
+
+
 def demand_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Staff needed per callout reason, smallest first."""
     return co.demand_by_reason(_enriched(spark, root))
