@@ -11,12 +11,14 @@ Examples::
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 from dataclasses import replace
 
 from shiftwise.plans import publish as pub
 from shiftwise.plans import reports
 from shiftwise.plans.batch_refresh import batch_refresh
+from shiftwise.plans.cycle import run_cycle
 from shiftwise.schemas import LOOKUP_NAMES
 from shiftwise.session import build_session
 from shiftwise.sources.tables import read_table
@@ -57,6 +59,13 @@ def _parser() -> argparse.ArgumentParser:
     incremental.add_argument("--full-refresh", metavar="TABLE", nargs="+", choices=sorted(pl.TIERS),
                              help="rebuild these tables, and all made from them, from their whole input")
 
+    whole = commands.add_parser("cycle", help="land new callouts, ingest and enrich all, publish, and report demand")
+    for name, what in (("landing", "landing root with callouts/"), ("state", "folder for tables and checkpoints"),
+                       ("exports", "folder for the share"), ("tables", "folder with the lookup tables")):
+        whole.add_argument(f"--{name}", required=True, help=what)
+    whole.add_argument("--as-of", type=dt.datetime.fromisoformat, help="time of the new callouts (default: now); repeating it lands none")
+    whole.add_argument("--callouts", type=int, default=50, help="callouts to generate")
+
     requests = commands.add_parser("open-requests", help="update and show the callout requests still open")
     requests.add_argument("--requests", required=True, help="folder that request files arrive in (Parquet)")
     requests.add_argument("--offers", required=True, help="folder that offer files arrive in (Parquet)")
@@ -92,6 +101,10 @@ def main(argv: list[str] | None = None) -> int:
             pipe.run().show(truncate=False)
         if args.namespace:
             pipe.register(args.namespace)
+    elif args.command == "cycle":
+        lookups = {n: read_table(spark, args.tables, n) for n in LOOKUP_NAMES}
+        run_cycle(spark, args.landing, args.state, args.exports, lookups, args.as_of or dt.datetime.now(dt.timezone.utc),
+                  n=args.callouts).show(truncate=False)
     elif args.command == "open-requests":
         update_open_requests(spark, args.requests, args.offers, args.state).read().orderBy("Date").show(truncate=False)
     elif args.command == "publish":

@@ -9,6 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from shiftwise.__main__ import main
 from shiftwise.operators import generate as gen
 from shiftwise.operators import offer_model
 from shiftwise.operators.need_forecast import need_forecast
@@ -111,3 +112,13 @@ def test_tables_are_refreshed_together(spark, tmp_dir):
         "bronze_callouts", "bronze_staff", "lookup_facilities", "lookup_med_units", "lookup_nurse_positions"]
     assert sorted(round(r.HrsThisYearWeight, 2) for r in after.read("weighted_staff").collect()) == [0.6, 1.0, 1.4]
     assert {"Unit", "Shift"} <= {f.name for f in spark.read.parquet(after.table_path("weighted_staff")).schema[-2:]}
+
+
+def test_the_cycle_and_open_requests_run_from_the_command_line(spark, small, tmp_dir, capsys):
+    land(f"{tmp_dir}/landing", "callouts/c1.csv", [CALLOUT_HEADER, "0,2024-01-07 08:00:00,Day,ICU,2,Sick,VG,False"], T0)
+    paths = [f"--{name}={tmp_dir}/{name}" for name in ("landing", "state", "exports")]
+    assert main(["cycle", *paths, f"--tables={small}", "--as-of=2026-01-05T17:00:00", "--callouts=7"]) == 0
+    assert "reason" in capsys.readouterr().out
+    offers = [f"--requests={small}/callout_requests.parquet", f"--offers={small}/callout_offers.parquet", f"--state={tmp_dir}/open"]
+    assert main(["open-requests", *offers]) == 0
+    assert "still_needed" in capsys.readouterr().out
