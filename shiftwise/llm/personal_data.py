@@ -1,7 +1,7 @@
 """Finding and masking personal data in texts.
 
-Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
-These seeds then teach the contexts that personal data stands in: a context
+Fixed patterns find e-mail addresses, IP addresses, card and phone numbers,
+and long random strings such as keys and passwords. These seeds then teach the contexts that personal data stands in: a context
 (the two words before) is trusted when nearly all identifiers that follow it
 are known, and an unknown identifier becomes known when trusted contexts
 precede it. A few rounds of this over the graph of contexts and identifiers
@@ -30,6 +30,9 @@ _IN_BRACKETS = r"\([0-9]{1,5}\)[ -]?"
 #: Groups of digits with single spaces, hyphens or brackets between them, or words that hold a digit, with signs inside them.
 OTHER = (rf"(?<![A-Za-z0-9])(?:(?:{_IN_BRACKETS})?{_NUMBER}(?:(?:[ -]?{_IN_BRACKETS}| ){_NUMBER})*+"
          r"|(?=[A-Za-z_./+@-]*+[0-9])[A-Za-z0-9]++(?:[-_./+@]++[A-Za-z0-9]++)*+)")
+#: Keys, tokens and passwords: long runs of letters and digits, at least three of each. They are seeds too, listed last.
+SECRET = r"^(?=(?:[A-Za-z]*[0-9]){3})(?=(?:[0-9]*[A-Za-z]){3})[A-Za-z0-9]{16,}$"
+KINDS = [*PATTERNS, "secret"]
 #: Characters before a match that its context is taken from, and a word that stands before the text's first one.
 CONTEXT_CHARS, TEXT_START = 80, "\x02"
 #: Digits that an identifier of unknown form has at least.
@@ -79,6 +82,7 @@ def _occurrences(rows: DataFrame) -> DataFrame:
     found = rows.select("_row", F.posexplode("_found").alias("place", "m")).select("_row", "place", "m.*")
     return (found.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(order))
             .withColumn("start", F.col("end") - F.length("value"))
+            .withColumn("kind", F.when((F.col("kind") == "other") & F.col("value").rlike(SECRET), "secret").otherwise(F.col("kind")))
             .where(_valid(F.col("kind"), F.col("value"))).drop("gap", "place"))
 
 
@@ -112,8 +116,8 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """Find the personal data of every whole text.
 
     Returns one row per document: doc_id and spans, an array of kind, start,
-    end (code points, end exclusive) and seed (found by a fixed pattern, not by
-    context), sorted by start and then by kind. Null, empty and clean texts
+    end (code points, end exclusive) and seed (found by one of ``PATTERNS``),
+    sorted by start and then by kind. Null, empty and clean texts
     have no spans; repeated rows stay repeated.
     """
     text = F.coalesce(F.col("_text"), F.lit(""))
@@ -133,9 +137,9 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "kind = 'other' and not _touched").drop("_touched")
     seeds = every.where("kind != 'other'")
     learnt = learnt_identifiers(seeds, unknown)
-    spans = seeds.select("_row", "kind", "start", "end", F.lit(True).alias("seed")).unionByName(
+    spans = seeds.select("_row", "kind", "start", "end", F.col("kind").isin(*PATTERNS).alias("seed")).unionByName(
         unknown.drop("kind").join(learnt, "value").select("_row", "kind", "start", "end", F.lit(False).alias("seed")))
-    place = reduce(lambda c, k: c.when(F.col("kind") == k[1], k[0]), enumerate(PATTERNS), F.when(F.lit(False), -1))
+    place = reduce(lambda c, k: c.when(F.col("kind") == k[1], k[0]), enumerate(KINDS), F.when(F.lit(False), -1))
     listed = spans.groupBy("_row").agg(F.array_sort(F.collect_list(
         F.struct("start", place.alias("place"), "end", "kind", "seed"))).alias("spans"))
     empty = F.array().cast("array<struct<start:bigint,place:int,end:bigint,kind:string,seed:boolean>>")

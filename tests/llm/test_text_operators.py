@@ -233,3 +233,33 @@ def test_the_knapsack_matches_all_choices():
         budget = draw.randint(0, int((lengths * counts).sum()))
         taken = mixing.fitted_counts(lengths, counts, budget)
         assert (taken <= counts).all() and int((lengths * taken).sum()) == max(s for s in sums if s <= budget)
+
+
+def test_long_random_strings_are_secrets(spark):
+    # Made-up credentials; the last one is too short to be told by its form and is found by its context.
+    keys = [f"a{i:02}b7d{i:03}aa4a5fcc783" for i in range(20)]
+    texts = [f'Set my token = "{k}" now' for k in keys] + ['Set my token = "ab12345" now', "Counterrevolutionaries2 met in 1234567890123456789"]
+    docs = spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end], s.seed) for s in r.spans] for r in personal_data.personal_data(docs).collect()}
+    assert all(got[i] == [("secret", k, False)] for i, k in enumerate(keys))
+    assert got[20] == [("secret", "ab12345", False)] and got[21] == []
+
+
+def test_fixed_kinds_match_a_plain_search(spark):
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+                "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def valid(kind: str, value: str) -> bool:
+        digits = [int(c) for c in value if c.isdigit()]
+        double = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+        return {"email": True, "ip": all(int(p) <= 255 for p in value.split(".")) if kind == "ip" else False,
+                "card": 14 <= len(digits) <= 19 and sum(double) % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+
+    draw = random.Random(11)
+    bits = ["a.b@c.de", "10.0.0.1", "300.1.1.1", "4111 1111 1111 1111", "+1 (555) 555-0100", "1.2", "@", "x", " ", "\n", "é", "-", "7", "12345678"]
+    texts = ["".join(draw.choices(bits, k=draw.randint(1, 12))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(texts)], SCHEMA)
+    for r in personal_data.personal_data(docs).collect():
+        found = sorted((m.start(), n, m.end(), k) for n, (k, p) in enumerate(patterns.items())
+                       for m in re.finditer(p, texts[r.doc_id]) if valid(k, m[0]))
+        assert [(s.start, s.end, s.kind) for s in r.spans if s.seed] == [(a, b, k) for a, _, b, k in found]
