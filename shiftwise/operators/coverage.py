@@ -129,39 +129,45 @@ def callback_candidates(slots: DataFrame, roster: DataFrame, top: int = 5) -> Da
     )
 
 
-def assign_open_shifts(slots: DataFrame, roster: DataFrame) -> DataFrame:
+def with_positions(people: DataFrame, *places: str, upto: int | None = None) -> DataFrame:
+    """Number people of each (Shift, Unit) from 1, longest-available first, then least yearly and weekly hours, then SSN.
+
+    Positions beyond ``upto`` are left out. People who can never come are too.
+    """
+    def needed(rows: DataFrame, column: str, most: int | None) -> DataFrame:
+        return rows if most is None else rows.where(F.col(column) <= F.lit(most))
+
+    people, keys = _eligible(people), ["Shift", "Unit", *places]
+    per_day = people.groupBy(*keys, "DateAvailable").agg(F.count(F.lit(1)).alias("_arrived"))
+    before = Window.partitionBy(*keys).orderBy("DateAvailable").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.withColumn("_offset", F.coalesce(F.sum("_arrived").over(before), F.lit(0)))
+    within = Window.partitionBy(*keys, "DateAvailable").orderBy(
+        F.col("HrsThisYear").asc_nulls_last(), F.col("AvgWeeklyHrs").asc_nulls_last(), "SSN")
+    ranked = needed(people.withColumn("_n", F.row_number().over(within)), "_n", upto).join(
+        needed(offsets, "_offset", None if upto is None else upto - 1), [*keys, "DateAvailable"])
+    return needed(ranked.withColumn("position", F.col("_offset") + F.col("_n")), "position", upto)
+
+
+def assign_open_shifts(slots: DataFrame, roster: DataFrame, *places: str) -> DataFrame:
     """Assign current staff to open slots, covering as much need as possible.
 
-    A person matches only slots of their own Shift and Unit, so they match at
-    most one slot a day and can never be double-booked. Each slot takes
-    min(need, available) people, longest-available first (then least yearly
-    hours, least weekly hours, SSN). In that order the people available on a
-    day are a prefix of their (Shift, Unit) list, so slot d takes positions
-    1..k(d), and the assignment is an equi-join on (Shift, Unit, position).
-    Positions are needed only up to the largest k of any slot, which bounds the
-    per-group window limit exactly.
+    A person matches only slots of their own Shift and Unit (and ``places``,
+    columns of both tables), so they match at most one slot a day and can never
+    be double-booked. Each slot takes min(need, available) people,
+    longest-available first (then least yearly hours, least weekly hours, SSN).
+    In that order the people available on a day are a prefix of their list, so
+    slot d takes positions 1..k(d), and the assignment is an equi-join on
+    positions. These are needed only up to the largest k of any slot, which
+    bounds the per-group window limit exactly.
     """
-    coverage = slot_coverage(slots, roster).withColumn(
+    coverage = slot_coverage(slots, roster, *places).withColumn(
         "assigned", F.least(F.col("unfilled_needed"), F.col("available_staff")))
     largest = coverage.agg(F.max("assigned")).first()[0] or 0
-    people = _eligible(roster)
-    per_day = people.groupBy("Shift", "Unit", "DateAvailable").agg(F.count(F.lit(1)).alias("_arrived"))
-    before = Window.partitionBy("Shift", "Unit").orderBy("DateAvailable").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_day.withColumn("_offset", F.coalesce(F.sum("_arrived").over(before), F.lit(0)))
-    within = Window.partitionBy("Shift", "Unit", "DateAvailable").orderBy(
-        F.col("HrsThisYear").asc_nulls_last(), F.col("AvgWeeklyHrs").asc_nulls_last(), "SSN")
-    ranked = (
-        people.withColumn("_n", F.row_number().over(within)).where(F.col("_n") <= F.lit(largest))
-        .join(offsets.where(F.col("_offset") < F.lit(largest)), ["Shift", "Unit", "DateAvailable"])
-        .withColumn("position", F.col("_offset") + F.col("_n"))
-        .where(F.col("position") <= F.lit(largest))
-    )
     wanted = coverage.where(F.col("assigned") > 0).select(
-        *SLOT_KEYS, "unfilled_needed", "available_staff",
+        *SLOT_KEYS, *places, "unfilled_needed", "available_staff",
         F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("assigned"))).alias("position"),
     )
-    return wanted.join(ranked, ["Shift", "Unit", "position"]).select(
-        *SLOT_KEYS, "unfilled_needed", "available_staff", F.col("position").cast("int").alias("position"),
+    return wanted.join(with_positions(roster, *places, upto=largest), ["Shift", "Unit", *places, "position"]).select(
+        *SLOT_KEYS, *places, "unfilled_needed", "available_staff", F.col("position").cast("int").alias("position"),
         "SSN", "FName", "LName", "DateAvailable", "HrsThisYear",
     )

@@ -1,8 +1,8 @@
-"""Callout requests and the offers made to cover them."""
+"""Callout requests, the offers made to cover them, and whom to ask next."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions.dates import calendar_day
@@ -47,3 +47,52 @@ def acceptance(offers: DataFrame, roster: DataFrame) -> DataFrame:
     return people.join(roster.select("SSN", "FName", "LName", "Credentials"), "SSN", "left").select(
         "SSN", "FName", "LName", "Credentials", "offered", "accepted", "declined", "unanswered",
         ratio(F.col("accepted"), F.col("offered")).alias("acceptance_rate"))
+
+
+#: Days from 1900 on are numbered below 2 ** DAY_LEVELS, which reaches the year 2258.
+DAY_LEVELS = 17
+
+
+def _day_number(day: Column) -> Column:
+    return F.greatest(F.lit(0), F.datediff(day, F.lit("1900-01-01").cast("date")))
+
+
+def next_to_ask(open_requests: DataFrame, requests: DataFrame, offers: DataFrame, roster: DataFrame, workplaces: DataFrame) -> DataFrame:
+    """For each open request, the people to ask next: as many as it still needs, those who accept most often first.
+
+    Candidates have the request's Shift and Unit, work at its Facility and are
+    available by its day. Who was asked for it already, or has accepted another
+    request of that day, is left out. ``roster`` has one row per person;
+    ``open_requests`` has still_needed. Requests without a date get nobody.
+
+    Requests and people are not paired. Spans of 1, 2, 4, ... days cut the days
+    up to a request's into at most DAY_LEVELS spans, and the people who become
+    available in a span are ranked once. Of each span a request sees only the
+    first few: as many as it needs, plus one for each person it must leave out.
+    """
+    place, span = ["Shift", "Unit", "Facility"], ["Shift", "Unit", "Facility", "_level", "_span"]
+    rates = acceptance(offers, roster).select("SSN", "acceptance_rate")
+    works_at = workplaces.where("Facility is not null").select("SSN", "Facility").distinct()
+    people = roster.where("DateAvailable is not null").join(works_at, "SSN").join(rates, "SSN", "left").select(
+        *place, "SSN", "FName", "LName", "Phone", "acceptance_rate", _day_number(F.col("DateAvailable")).alias("_day")).checkpoint()
+    best_first = [F.col("acceptance_rate").desc_nulls_last(), F.col("SSN")]
+    levels = F.explode(F.sequence(F.lit(0), F.lit(DAY_LEVELS - 1))).alias("_level")
+    ranked = people.select("*", levels).withColumn("_span", F.expr("shiftright(_day, _level)")).withColumn(
+        "_position", F.row_number().over(Window.partitionBy(*span).orderBy(*best_first)).cast("bigint"))
+
+    wanted = open_requests.select("request_id", calendar_day(F.col("Date")).alias("day"), *place, "still_needed").where("day is not null")
+    asked = offers.select("request_id", "SSN").distinct()
+    busy = offers.where("answer = 'accepted'").join(requests.select("request_id", calendar_day(F.col("Date")).alias("day")), "request_id").select(
+        "day", "SSN").distinct()
+    busy_there = busy.join(people.select("SSN", *place), "SSN").groupBy("day", *place).agg(F.count(F.lit(1)).alias("_busy"))
+    left_out = asked.groupBy("request_id").agg(F.count(F.lit(1)).alias("_asked"))
+    depth = F.col("still_needed") + F.coalesce("_asked", F.lit(0)) + F.coalesce("_busy", F.lit(0))
+    # The days before the end of a request's day: one span for each bit of their number.
+    wanted = wanted.join(left_out, "request_id", "left").join(busy_there, ["day", *place], "left").select(
+        "request_id", "day", *place, "still_needed", depth.alias("_depth"), (_day_number(F.col("day")) + 1).alias("_days"))
+    seen = (wanted.select("*", levels).where("shiftright(_days, _level) % 2 = 1").withColumn("_span", F.expr("shiftright(_days, _level) - 1"))
+            .withColumn("_position", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_depth")))))
+    free = seen.join(ranked, [*span, "_position"]).join(asked, ["request_id", "SSN"], "left_anti").join(busy, ["day", "SSN"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(*best_first))
+    return free.withColumn("rank", rank).where("rank <= still_needed").select(
+        "request_id", "rank", "SSN", "FName", "LName", "Phone", "acceptance_rate")

@@ -242,6 +242,28 @@ SELECT o.SSN, c.FName, c.LName, c.Credentials, count(*) AS offered, count(*) FIL
 FROM o LEFT JOIN ({CURRENT_ROSTER}) c USING (SSN) GROUP BY ALL
 """
 
+NEXT_PEOPLE_TO_ASK = f"""
+WITH cur AS ({CURRENT_ROSTER}), rates AS ({CALLOUT_ACCEPTANCE_BY_PERSON}),
+still_open AS (
+  SELECT r.request_id, r.Date, r.Shift, r.Unit, r.Facility, r.Number_Needed - count(DISTINCT o.SSN) AS still_needed
+  FROM callout_requests r LEFT JOIN callout_offers o ON o.request_id = r.request_id AND o.answer = 'accepted'
+  GROUP BY r.request_id, r.Date, r.Shift, r.Unit, r.Facility, r.Number_Needed HAVING count(DISTINCT o.SSN) < r.Number_Needed
+),
+busy AS (
+  SELECT DISTINCT CAST(r.Date AS DATE) AS day, o.SSN FROM callout_offers o JOIN callout_requests r USING (request_id)
+  WHERE o.answer = 'accepted'
+)
+SELECT s.request_id, CAST(row_number() OVER (PARTITION BY s.request_id
+         ORDER BY rates.acceptance_rate DESC NULLS LAST, c.SSN) AS INTEGER) AS rank,
+       c.SSN, c.FName, c.LName, c.Phone, rates.acceptance_rate
+FROM still_open s JOIN cur c ON c.Shift = s.Shift AND c.Unit = s.Unit AND c.DateAvailable <= CAST(s.Date AS DATE)
+JOIN (SELECT DISTINCT SSN, Facility FROM staff_facilities) f ON f.SSN = c.SSN AND f.Facility = s.Facility
+LEFT JOIN rates ON rates.SSN = c.SSN
+WHERE NOT EXISTS (SELECT 1 FROM callout_offers o WHERE o.request_id = s.request_id AND o.SSN = c.SSN)
+  AND NOT EXISTS (SELECT 1 FROM busy b WHERE b.day = CAST(s.Date AS DATE) AND b.SSN = c.SSN)
+QUALIFY rank <= still_needed
+"""
+
 CALLBACK_CANDIDATES = f"""
 WITH cur AS ({CURRENT_ROSTER}), slots AS ({_OPEN_SLOTS})
 SELECT s.day, s.Shift, s.Unit,

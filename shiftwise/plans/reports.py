@@ -18,9 +18,12 @@ from shiftwise.operators import generate as gen
 from shiftwise.operators import requests as rq
 from shiftwise.operators import roster as ro
 from shiftwise.operators import staff as st
+from shiftwise.operators.assignment import assign_across_facilities
 from shiftwise.operators.enrich import enrich_callouts, enrich_callouts_wide
 from shiftwise.operators.files import relanded_files
+from shiftwise.session import work_dir
 from shiftwise.sources import tables as tb
+from shiftwise.streaming.requests import staffing_of_requests
 
 
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +246,23 @@ def open_shift_assignment(spark: SparkSession, root: str) -> DataFrame:
     return cv.assign_open_shifts(cv.open_slots(_unfilled(spark, root)), current)
 
 
+def facility_shift_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Current staff assigned to open shifts across all facilities where they work, as many as possible each day."""
+    work_dir(spark)  # names the folder for checkpoints
+    current = ro.upsert_roster(None, tb.staff_roster(spark, root))
+    slots = cv.open_slots(_unfilled(spark, root), "Facility")
+    return assign_across_facilities(slots, current, tb.read_table(spark, root, "staff_facilities"))
+
+
+def next_people_to_ask(spark: SparkSession, root: str) -> DataFrame:
+    """Whom to ask next for each callout request that is still open."""
+    work_dir(spark)  # names the folder for checkpoints
+    requests, offers = tb.read_table(spark, root, "callout_requests"), tb.read_table(spark, root, "callout_offers")
+    still_open = staffing_of_requests(requests, offers).where("still_needed > 0")
+    current = ro.upsert_roster(None, tb.staff_roster(spark, root))
+    return rq.next_to_ask(still_open, requests, offers, current, tb.read_table(spark, root, "staff_facilities"))
+
+
 # Landed files ------------------------------------------------------------------
 
 def relanded_file_report(spark: SparkSession, root: str) -> DataFrame:

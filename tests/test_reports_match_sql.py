@@ -42,6 +42,7 @@ CASES = {
     "facility_slot_coverage": ref.FACILITY_SLOT_COVERAGE,
     "open_shift_fill_time": ref.OPEN_SHIFT_FILL_TIME,
     "callout_acceptance_by_person": ref.CALLOUT_ACCEPTANCE_BY_PERSON,
+    "next_people_to_ask": ref.NEXT_PEOPLE_TO_ASK,
     "callback_candidates": ref.CALLBACK_CANDIDATES,
     "relanded_file_report": ref.RELANDED_FILE_REPORT,
     "generate_callout_backfill": ref.GENERATE_CALLOUT_BACKFILL,
