@@ -23,6 +23,7 @@ from shiftwise.schemas import LOOKUP_NAMES
 from shiftwise.session import build_session
 from shiftwise.sources.tables import read_table
 from shiftwise.streaming import pipeline as pl
+from shiftwise.streaming.hours import update_hours_medians
 from shiftwise.streaming.requests import update_open_requests
 
 FLAGSHIP = "staff_absences_daily"
@@ -59,6 +60,15 @@ def _parser() -> argparse.ArgumentParser:
     incremental.add_argument("--full-refresh", metavar="TABLE", nargs="+", choices=sorted(pl.TIERS),
                              help="rebuild these tables, and all made from them, from their whole input")
 
+    retract = commands.add_parser("retract", help="take wrongly landed callout files out of all tables")
+    retract.add_argument("files", nargs="+", help="file names below the landing root, such as callouts/out_1.csv")
+    medians = commands.add_parser("hours-medians", help="update and show the running medians of roster hours")
+    for command in (retract, medians):
+        command.add_argument("--landing", required=True, help="landing root with callouts/ and staff/")
+        command.add_argument("--state", required=True, help="folder for tables and checkpoints")
+    retract.add_argument("--tables", help="folder with the lookup tables (fixed flavour)")
+    retract.add_argument("--flavour", choices=["fixed", "arrival_mean"], default="fixed")
+
     whole = commands.add_parser("cycle", help="land new callouts, ingest and enrich all, publish, and report demand")
     for name, what in (("landing", "landing root with callouts/"), ("state", "folder for tables and checkpoints"),
                        ("exports", "folder for the share"), ("tables", "folder with the lookup tables")):
@@ -101,6 +111,13 @@ def main(argv: list[str] | None = None) -> int:
             pipe.run().show(truncate=False)
         if args.namespace:
             pipe.register(args.namespace)
+    elif args.command == "retract":
+        lookups = {n: read_table(spark, args.tables, n) for n in LOOKUP_NAMES} if args.tables else None
+        pipe = pl.Pipeline(spark, args.landing, args.state, pl.FIXED if args.flavour == "fixed" else pl.ARRIVAL_MEAN, lookups)
+        files = spark.createDataFrame([(name,) for name in args.files], "source_file string")
+        pl.retraction_report(pipe, pipe.retract_callout_files(files)).show(truncate=False)
+    elif args.command == "hours-medians":
+        update_hours_medians(spark, args.landing, args.state).orderBy("rows_so_far").show(truncate=False)
     elif args.command == "cycle":
         lookups = {n: read_table(spark, args.tables, n) for n in LOOKUP_NAMES}
         run_cycle(spark, args.landing, args.state, args.exports, lookups, args.as_of or dt.datetime.now(dt.timezone.utc),

@@ -83,8 +83,8 @@ def saved_schema(spark: SparkSession, folder: str, location: str) -> T.StructTyp
 
 
 def csv_field_count(line: Column) -> Column:
-    """Number of CSV fields in a line: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r'"([^"]|"")*"', "")
+    """Number of CSV fields in a line: commas outside quoted fields, plus one. An unclosed quote lasts to the end."""
+    unquoted = F.regexp_replace(line, r'(^|,)"[^"]*+(?:""[^"]*+)*+(?:"|$)', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -136,22 +136,14 @@ def with_landing_columns(df: DataFrame, landing_root: str) -> DataFrame:
 def strict_file_report(spark: SparkSession, folder: str, landing_root: str) -> DataFrame:
     """Per landed file: would a strict read accept it, and how many data rows it has.
 
-    One distributed pass over the folder replaces one strict read per file: a
-    strict read fails exactly when some line's field count differs from the
-    header's, which is what the rescued-line column records.
+    One distributed pass over the folder replaces one strict read per file. A
+    strict read fails exactly when some line has more or fewer fields than the
+    file's own header, so an accepted file is one whose lines all have equally
+    many. Blank lines are no rows, as in Spark's reader; a file without any
+    other line has no row in the report.
     """
-    schema = first_header_schema(spark, folder)
-    rows = read_permissive(spark, folder, schema, landing_root)
-    # The summed text length uses every column, which keeps all of them in the
-    # read: a pruned read parses fewer fields and lets malformed lines through.
-    per_file = rows.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count(RESCUED_COLUMN).alias("_bad"),
-        F.sum(F.length(F.concat_ws(",", *schema.names))).alias("_chars"))
-    files = list_files(spark, folder).select(relative_source(F.col("path"), landing_root).alias("source_file"))
-    per_file = files.join(per_file, "source_file", "left").fillna(0, ["_rows", "_bad", "_chars"])
-    # ``_chars >= 0`` always holds; referring to it keeps the full parse in the plan.
-    return per_file.select(
-        "source_file",
-        ((F.col("_bad") == 0) & (F.col("_chars") >= 0)).alias("accepted"),
-        F.when(F.col("_bad") == 0, F.col("_rows")).cast("bigint").alias("data_rows"),
-    )
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).where(F.col("value").rlike(r"[^\x00-\x20]"))
+    fields = csv_field_count(F.col("value"))
+    per_file = lines.groupBy(relative_source(F.col("_metadata.file_path"), landing_root).alias("source_file")).agg(
+        F.count(F.lit(1)).alias("_lines"), (F.min(fields) == F.max(fields)).alias("accepted"))
+    return per_file.select("source_file", "accepted", F.when(F.col("accepted"), F.col("_lines") - 1).alias("data_rows"))

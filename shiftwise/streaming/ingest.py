@@ -69,16 +69,20 @@ def run_available(df: DataFrame, paths: StreamPaths, partition_by: tuple[str, ..
 
 
 def ingest_folder(spark: SparkSession, landing_root: str, folder: str, state_root: str, name: str,
-                  max_files_per_trigger: int | None = 1) -> str:
+                  max_files_per_trigger: int | None = 1, leave_out: DataFrame | None = None) -> str:
     """Ingest what has landed in ``landing_root/folder`` into bronze table ``name``.
 
     The folder's schema comes from its first landed file and is saved beside
-    the checkpoint. Returns the bronze table's path.
+    the checkpoint. Files named in ``leave_out`` (column source_file) add no
+    rows. Returns the bronze table's path.
     """
     paths = StreamPaths.under(state_root, name)
     source = f"{landing_root.rstrip('/')}/{folder}"
     schema = saved_schema(spark, source, paths.schema)
-    run_available(landed_stream(spark, source, schema, landing_root, max_files_per_trigger), paths)
+    rows = landed_stream(spark, source, schema, landing_root, max_files_per_trigger)
+    if leave_out is not None:
+        rows = rows.join(leave_out, "source_file", "left_anti").select(*rows.columns)
+    run_available(rows, paths)
     return paths.output
 
 

@@ -37,7 +37,7 @@ from shiftwise.operators.enrich import enrich_callouts, enrich_callouts_as_lande
 from shiftwise.operators.typing import type_callouts, type_staff
 from shiftwise.plans.sinks import register_table
 from shiftwise.schemas import LOOKUP_NAMES
-from shiftwise.sources.landed import list_files
+from shiftwise.sources.landed import list_files, relative_source
 from shiftwise.streaming.changes import ChangeTable
 from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, ingest_folder, run_available, without_rescue
 from shiftwise.streaming.tables import (
@@ -197,7 +197,7 @@ class Pipeline:
                 df.write.mode("overwrite").parquet(self.table_path(f"lookup_{name}"))
         if self._landed("callouts"):
             ingest_folder(self.spark, self.landing, "callouts", self.state, self.stored_name("bronze_callouts"),
-                          self.options.callout_files_per_trigger)
+                          self.options.callout_files_per_trigger, self.retracted_files())
         if self._landed("staff"):
             ingest_folder(self.spark, self.landing, "staff", self.state, self.stored_name("bronze_staff"),
                           self.options.staff_files_per_trigger)
@@ -227,18 +227,29 @@ class Pipeline:
 
     # Silver: staff --------------------------------------------------------------
 
+    def _file_totals(self) -> DataFrame:
+        """Sums and counts of hours per landed roster file and batch; only roster rows new since the last run are read."""
+        paths = StreamPaths.under(self.state, f"{self.stored_name('bronze_staff')}_totals")
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            typed = type_staff(without_rescue(batch), keep=LANDING_COLUMNS)
+            write_batch(typed.groupBy(*LANDING_COLUMNS).agg(
+                F.sum("HrsThisYear").alias("sum_hrs"), F.count("HrsThisYear").alias("n_hrs"),
+                F.sum("AvgWeeklyHrs").alias("sum_weekly"), F.count("AvgWeeklyHrs").alias("n_weekly")), paths.output, batch_id)
+
+        (self._stream("bronze_staff").writeStream.foreachBatch(add).option("checkpointLocation", paths.checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
+        return self.spark.read.parquet(paths.output)
+
     def file_means(self) -> DataFrame:
         """Per landed roster file, the mean hours over its rows and those of all earlier files.
 
-        Totals come from finished bronze, so they do not depend on how a
+        Totals take in finished bronze first, so they do not depend on how a
         file's rows are spread over table files and micro-batches. Days are
         summed first: only one row a day meets in a single task.
         """
-        typed = type_staff(without_rescue(self.read("bronze_staff")), keep=LANDING_COLUMNS)
-        files = typed.groupBy("source_file", "landed_at").agg(
-            F.sum("HrsThisYear").alias("sum_hrs"), F.count("HrsThisYear").alias("n_hrs"),
-            F.sum("AvgWeeklyHrs").alias("sum_weekly"), F.count("AvgWeeklyHrs").alias("n_weekly"),
-        ).withColumn("_day", F.to_date("landed_at"))
+        files = self._file_totals().groupBy(*LANDING_COLUMNS).agg(*[F.sum(c).alias(c) for c in TOTALS]).withColumn(
+            "_day", F.to_date("landed_at"))
         earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
         days = files.groupBy("_day").agg(*[F.sum(c).alias(c) for c in TOTALS]).select(
             "_day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in TOTALS])
@@ -351,13 +362,39 @@ class Pipeline:
         """
         if unknown := set(names) - set(TIERS):
             raise ValueError(f"no such tables: {', '.join(sorted(unknown))}")
-        generation, fresh = generation or uuid.uuid4().hex[:12], with_dependents(names)
+        fresh = with_dependents(names)
+        return self._rebuild(fresh, frozenset(fresh), generation)
+
+    def _rebuild(self, fresh: set[str], rebuilding: frozenset[str], generation: str | None = None) -> "Pipeline":
+        generation = generation or uuid.uuid4().hex[:12]
         generations = self.generations | {table: f"{table}_{generation}" for table in fresh}
-        Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, generations,
-                 frozenset(fresh)).run_steps()
+        Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, generations, rebuilding).run_steps()
         self._save_generations(generations)
         return Pipeline(self.spark, self.landing, self.state, self.options, self.lookups, generations)
 
+    def retracted_files(self) -> DataFrame | None:
+        """The callout files that were taken back (column source_file)."""
+        return read_if_exists(self.spark, f"{self.state}/retracted")
+
+    def retract_callout_files(self, files: DataFrame) -> "Pipeline":
+        """Take landed callout files (column source_file) out of all tables, as if they had never landed.
+
+        The files are first noted, so that no later run adds them. If the
+        tables hold any of their rows, the callout tables are made anew from
+        the other files, and change together. A retraction that stopped halfway
+        is completed by repeating it. Names of files that have not landed are
+        ignored. Use the returned pipeline from then on.
+        """
+        landed = list_files(self.spark, f"{self.landing}/callouts").select(relative_source(F.col("path"), self.landing).alias("source_file"))
+        found = files.select("source_file").distinct().join(landed, "source_file", "left_semi")
+        noted = self.retracted_files()
+        new = found if noted is None else found.join(noted, "source_file", "left_anti")
+        new.write.mode("append").parquet(f"{self.state}/retracted")
+        bronze = self.read("bronze_callouts")
+        if bronze is None or bronze.join(self.retracted_files(), "source_file", "left_semi").isEmpty():
+            return self
+        return self._rebuild(with_dependents(["bronze_callouts"]), frozenset())
+
     def _saved_generations(self) -> dict[str, str]:
         """Stored names of rebuilt tables: a row per table and refresh, of which the newest count."""
         saved = read_if_exists(self.spark, f"{self.state}/generations")
@@ -408,3 +445,18 @@ def refresh_report(before: Pipeline, after: Pipeline) -> DataFrame:
                      0 if new is None else new.count(), total))
     return before.spark.createDataFrame(
         rows, "table_name string, refreshed boolean, rows_before bigint, rows_after bigint, total_after bigint")
+
+
+def retraction_report(before: Pipeline, after: Pipeline) -> DataFrame:
+    """Rows of every table before and after a retraction, and the staff needed in all absences."""
+    def figures(pipe: Pipeline, name: str) -> tuple:
+        table = pipe.read(name)
+        total = table.agg(F.sum("Total_Needed")).first()[0] if table is not None and name == "staff_absences" else None
+        return 0 if table is None else table.count(), total
+
+    rows = []
+    for name in TIERS:
+        (rows_before, total_before), (rows_after, total_after) = figures(before, name), figures(after, name)
+        rows.append((name, rows_before, rows_after, total_before, total_after))
+    return before.spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_after bigint, total_before bigint, total_after bigint")
