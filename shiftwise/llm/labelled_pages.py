@@ -17,6 +17,18 @@ PARAGRAPHS = "".join(f"<p>{text}</p>" for text in PROSE)
 LINKED = f'<p>{PROSE[0]} <a href="/more">More on the flood</a></p><p><a href="/map">See the map</a></p>'
 REMARKS = "".join(f"<p>{text}</p>" for text in (
     "I was there and it was much worse than this article says, believe me.", "Agreed!", "Thanks for writing this up."))
+NOTICES = (
+    "We use cookies on this site to count our visitors.",
+    "This website will be offline for maintenance on Sunday from two to four in the morning.",
+    "By reading on you accept our terms and our privacy policy.",
+    "Subscribe to our newsletter and get the best stories every week.",
+)
+LEGAL = ("© 2024 Valley Herald. All rights reserved.", "Copyright Valley Herald", "Imprint")
+#: Main text with a word or two that notices use as well.
+CLOSE_TO_NOTICES = (
+    "The mayor read the terms of the contract aloud, and nobody at the table found a reason to object to them.",
+    "Engineers chose the site for the new dam after they had measured the depth of the valley in nine places.",
+)
 
 LABELLED_PAGES = (
     f"<head><title>Flood</title></head><body><nav><ul>{LINKS}</ul></nav><div class='ad'>Buy one boat and get two "
@@ -47,4 +59,10 @@ LABELLED_PAGES = (
     f"<ul>{LINKS}</ul></aside></div><section class='comments'><article>{REMARKS}</article></section></body>",
     f"<body><p data-main=1>{PROSE[0]}</p></body>",
     f"<body><ul>{LINKS}</ul><div data-main=1><p>{PROSE[3]}</p><p>{PROSE[1]}</p></div></body>",
+    # Pages whose notices and legal lines stand in plain elements.
+    *(f"<body><ul>{LINKS}</ul><div>{notice}</div><div data-main=1>{heading}{PARAGRAPHS}<p>{close}</p></div><div>{legal}</div></body>"
+      for notice in NOTICES for heading in ("", "<h1>The flood</h1>") for legal, close in zip(LEGAL, CLOSE_TO_NOTICES * 2)),
+    *(f"<body><div data-main=1><p>{close}</p>{PARAGRAPHS}</div><p>{notice}</p><ul>{LINKS}</ul><p>{legal}</p></body>"
+      for notice, legal, close in zip(NOTICES, LEGAL * 2, CLOSE_TO_NOTICES * 2)),
+    *(f"<body><article data-main=1><h1>Flood</h1><p>{notice}</p>{PARAGRAPHS}</article></body>" for notice in NOTICES),
 )

@@ -2,8 +2,9 @@
 
 A page is cut into flat blocks of text. Each block is described by its number
 of words and the share of them inside links, by the same two figures of its
-neighbours, and by the kind of page part it stands in. A decision tree, learnt
-from a few labelled pages, tells main text from the rest.
+neighbours, by the kind of page part it stands in, and by its share of words
+that notices are made of. A decision tree, learnt from a few labelled pages,
+tells main text from the rest.
 """
 
 from __future__ import annotations
@@ -41,15 +42,20 @@ MAIN_ELEMENTS = {"article", "main"}
 OTHER_ELEMENTS = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 MAIN_NAMES = {"article", "content", "entry", "main", "post", "story"}
 OTHER_NAMES = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-    "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
+    "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
+    "cookie", "cookies", "copyright", "disclaimer", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "promoted", "related", "reply", "replies", "respond", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "widget"}
 #: Names of parts that are never the name of a whole page's layout.
 NEVER_AROUND = {"comment", "comments", "disqus", "promoted", "related", "replies", "reply", "respond", "sponsored"}
 #: Class names such as has-sidebar tell what stands inside an element, not what it is.
 MODIFIERS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
-FEATURES = ("words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after", "part")
+#: Words that fill notices, legal lines and calls to sign up, but are rare in articles.
+NOTICE_WORDS = {
+    "©", "accept", "advertisement", "browser", "consent", "cookies", "copyright", "disclaimer", "imprint", "javascript",
+    "login", "maintenance", "newsletter", "offline", "password", "policy", "privacy", "register", "reserved", "rights",
+    "site", "subscribe", "terms", "trademarks", "unavailable", "unsubscribe", "visitors", "website"}
+FEATURES = ("words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after", "part", "notice_share")
 
 
 @dataclass(slots=True)
@@ -157,10 +163,15 @@ def blocks_of(html: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
+def notice_share(text: str) -> float:
+    words = re.findall(r"\w+|©", text.lower())
+    return sum(word in NOTICE_WORDS for word in words) / max(1, len(words))
+
+
 def features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """One row of ``FEATURES`` for each block."""
     figures = [(0, 0.0), *((b.words, b.link_share) for b in blocks), (0, 0.0)]
-    return [(*figures[i + 1], *figures[i], *figures[i + 2], b.element.part) for i, b in enumerate(blocks)]
+    return [(*figures[i + 1], *figures[i], *figures[i + 2], b.element.part, notice_share(b.text)) for i, b in enumerate(blocks)]
 
 
 def learnt_tree(spark: SparkSession, pages: tuple[str, ...] = LABELLED_PAGES) -> tuple:

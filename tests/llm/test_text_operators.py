@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shiftwise.llm import bpe, mixing, neighbours, page_text, personal_data, quality, sharding, text_links, token_counts, url_rules
 
@@ -263,3 +264,18 @@ def test_fixed_kinds_match_a_plain_search(spark):
         found = sorted((m.start(), n, m.end(), k) for n, (k, p) in enumerate(patterns.items())
                        for m in re.finditer(p, texts[r.doc_id]) if valid(k, m[0]))
         assert [(s.start, s.end, s.kind) for s in r.spans if s.seed] == [(a, b, k) for a, _, b, k in found]
+
+
+def test_notices_in_plain_elements_are_left_out(spark):
+    # Made-up pages that the classifier has not seen: their notices and legal lines carry no mark, or only a class.
+    story = ("<p>The orchestra opened its season with a long and quiet piece.</p><p>Few people coughed.</p>"
+             "<p>After the break the conductor asked the visitors to stand up and sing along with the choir.</p>")
+    text = ("The orchestra opened its season with a long and quiet piece. Few people coughed. "
+            "After the break the conductor asked the visitors to stand up and sing along with the choir.")
+    links = "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(4))
+    around = [("<div class='disclaimer alert'>Back at noon</div>", ""), ("<div>Our website is unavailable tonight due to maintenance.</div>", ""),
+              ("", "<div>Copyright 2023 Hill Gazette and its writers</div>"), ("<p>Please accept cookies.</p>", "<p>© Hill Gazette</p>"),
+              ("", "<div>Read our privacy policy and the terms of use.</div>"), ("<p>Register to get our newsletter by mail.</p>", "")]
+    pages = [f"<body><ul>{links}</ul>{before}<div>{story}</div>{after}<ul>{links}</ul></body>" for before, after in around]
+    rows = page_text.main_texts(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("url", F.lit("u")))
+    assert {r.page_id: r.text for r in rows.collect()} == dict.fromkeys(range(len(pages)), text)
