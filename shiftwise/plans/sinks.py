@@ -15,9 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from shiftwise.session import work_dir
+from shiftwise.streaming.tables import read_if_exists
+
+# Empty file in a table's folder that marks the rows there as dropped; readers skip it, the next write removes it.
+DROPPED_MARK = "_dropped"
 
 # CSV options for landed files: RFC 4180 quoting (a quote inside a quoted field
 # is doubled) and values kept exactly, spaces included.
@@ -91,13 +94,19 @@ def write_replace_schema(df: DataFrame, table: str, partition_by: Sequence[str]
     register_table(spark, table, path, df.schema, partition_by)
 
 
-def _old_schema(spark: SparkSession, table: str):
+def _dropped_mark(spark: SparkSession, table: str):
+    """The file system and path of ``table``'s mark for dropped rows."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(spark, table)}/{DROPPED_MARK}")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()), mark
+
+
+def _old_schema(spark: SparkSession, table: str) -> T.StructType | None:
+    """The schema ``table`` has; None if it was never written, or dropped since."""
     if spark.catalog.tableExists(table):
         return spark.table(table).schema
-    try:
-        return spark.read.parquet(table_path(spark, table)).schema
-    except AnalysisException:
-        return None
+    storage, mark = _dropped_mark(spark, table)
+    stored = None if storage.exists(mark) else read_if_exists(spark, table_path(spark, table))
+    return None if stored is None else stored.schema
 
 
 def write_merge_schema(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
@@ -155,14 +164,22 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def drop_tables(spark: SparkSession, namespace: str, tables: Sequence[str]) -> list[str]:
-    """Drop catalog entries so a pipeline can start over; returns the names dropped.
+    """Drop tables so a pipeline can start over; returns the names dropped.
 
-    Only catalog entries are removed. Tables stored by path keep their files;
-    a fresh start writes to a new state folder instead.
+    Files stay where they are, but their folder is marked as dropped, so a
+    later schema merge starts afresh instead of bringing old columns back. This
+    includes tables that only an earlier session's catalog knew. The next write
+    of the table replaces its files.
     """
     dropped = []
     for name in tables:
-        if spark.catalog.tableExists(f"{namespace}.{name}"):
-            spark.sql(f"DROP TABLE `{namespace}`.`{name}`")
+        table = f"{namespace}.{name}"
+        registered = spark.catalog.tableExists(table)
+        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+        storage, mark = _dropped_mark(spark, table)
+        stored = storage.exists(mark.getParent()) and not storage.exists(mark)
+        if stored:
+            storage.create(mark).close()
+        if registered or stored:
             dropped.append(name)
     return dropped

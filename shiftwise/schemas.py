@@ -33,27 +33,4 @@ STAFF_TEXT_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in STAFF_COLUMNS]
 )
 
-TYPED_CALLOUT_SCHEMA = T.StructType([
-    T.StructField("Date", T.TimestampNTZType()),
-    T.StructField("Shift", T.StringType()),
-    T.StructField("Unit", T.StringType()),
-    T.StructField("Number_Needed", T.IntegerType()),
-    T.StructField("Reason", T.StringType()),
-    T.StructField("Facility", T.StringType()),
-    T.StructField("Filled", T.BooleanType()),
-])
-
-TYPED_STAFF_SCHEMA = T.StructType([
-    T.StructField("FName", T.StringType()),
-    T.StructField("LName", T.StringType()),
-    T.StructField("Credentials", T.StringType()),
-    T.StructField("DateAvailable", T.DateType()),
-    T.StructField("Shift", T.StringType()),
-    T.StructField("Unit", T.StringType()),
-    T.StructField("Phone", T.StringType()),
-    T.StructField("SSN", T.StringType()),
-    T.StructField("HrsThisYear", T.LongType()),
-    T.StructField("AvgWeeklyHrs", T.LongType()),
-])
-
 LOOKUP_NAMES = ("facilities", "med_units", "nurse_positions")

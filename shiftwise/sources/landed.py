@@ -14,8 +14,8 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from shiftwise.streaming.tables import text_if_exists
 
 # Column that keeps the raw text of a line whose field count differs from the header's.
 RESCUED_COLUMN = "_rescued_line"
@@ -73,10 +73,9 @@ def saved_schema(spark: SparkSession, folder: str, location: str) -> T.StructTyp
     Once saved, the schema is reused by every later run and restart, whatever
     later files' headers say.
     """
-    try:
-        return T.StructType.fromJson(json.loads(spark.read.text(location).first()[0]))
-    except AnalysisException:
-        pass
+    saved = text_if_exists(spark, location)
+    if saved is not None:
+        return T.StructType.fromJson(json.loads(saved.first()[0]))
     schema = first_header_schema(spark, folder)
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(location)
     return schema

@@ -36,6 +36,16 @@ def read_if_exists(spark: SparkSession, path: str, text_columns: Sequence[str] =
     return table if schema == table.schema else spark.read.schema(schema).parquet(path)
 
 
+def text_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The lines of the text files at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.text(path)
+    except AnalysisException as error:
+        if nothing_there(error):
+            return None
+        raise
+
+
 def write_batch(df: DataFrame, table_path: str, batch_id: int, *partition_by: str) -> None:
     """Write a micro-batch's rows as partition ``_batch=<batch_id>``, replacing an earlier try.
 

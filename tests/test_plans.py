@@ -49,3 +49,9 @@ def test_no_python_evaluation_in_reports(spark, small):
 def test_callback_candidates_limit_groups_before_the_shuffle(spark, small):
     plan = plan_of(reports.callback_candidates(spark, small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_the_line_archive_is_cut_to_repeated_files_before_lines_are_compared(spark, small):
+    plan = plan_of(reports.relanded_file_report(spark, small))
+    assert "BroadcastHashJoin LeftSemi" in plan
+    assert plan.count("Scan parquet") >= 2

@@ -8,6 +8,7 @@ import pytest
 
 from shiftwise.plans import publish as pub
 from shiftwise.plans.sinks import (
+    drop_tables,
     ensure_namespace,
     land_csv,
     read_landed_csv,
@@ -31,6 +32,24 @@ def test_merge_keeps_old_columns_and_replace_drops_them(spark):
     assert sorted(spark.table("sink_test.replaced").columns) == ["a", "c"]
 
 
+def test_a_dropped_table_does_not_bring_its_columns_back(spark):
+    ensure_namespace(spark, "sink_test")
+    first = spark.createDataFrame([(1, "x")], "a int, b string")
+    second = spark.createDataFrame([(2, "y")], "a int, c string")
+    for forgotten in (False, True):
+        write_replace_schema(first, "sink_test.restarted")
+        if forgotten:  # as by a new session whose catalog starts empty
+            spark.sql("DROP TABLE sink_test.restarted")
+        assert drop_tables(spark, "sink_test", ["restarted", "never_written"]) == ["restarted"]
+        assert drop_tables(spark, "sink_test", ["restarted"]) == []
+        write_merge_schema(second, "sink_test.restarted")
+        assert spark.table("sink_test.restarted").columns == ["a", "c"]
+        # The table lives again: from now on its columns count.
+        spark.sql("DROP TABLE sink_test.restarted")
+        write_merge_schema(first, "sink_test.restarted")
+        assert sorted(spark.table("sink_test.restarted").columns) == ["a", "b", "c"]
+
+
 def test_ctas_rebuilds_partitioned_table_without_stacking(spark):
     ensure_namespace(spark, "sink_test")
     df = spark.createDataFrame([(1, "VG"), (2, "SP"), (3, None)], "n int, Facility string")
