@@ -10,7 +10,7 @@ and a running window over those groups answers every slot of the same
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -148,6 +148,26 @@ def with_positions(people: DataFrame, *places: str, upto: int | None = None) ->
     return needed(ranked.withColumn("position", F.col("_offset") + F.col("_n")), "position", upto)
 
 
+#: Ranges of positions are cut into blocks of so many.
+BLOCK = 32
+
+
+def at_positions(wanted: DataFrame, ranked: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """Join each row of ``wanted`` with the rows of ``ranked`` that have equal ``keys`` and a position from ``first`` to ``last``.
+
+    Both sides meet by block of positions, so a row of ``wanted`` is repeated
+    once for a block and not once for a position.
+    """
+    def block(position: Column) -> Column:
+        return F.floor((position - 1) / BLOCK)
+
+    blocks = wanted.withColumns({"_first": first, "_last": last}).where("_first <= _last").withColumn(
+        "_block", F.explode(F.sequence(block(F.col("_first")), block(F.col("_last")))))
+    # Spark takes the repeated rows for as few as they were before, and could broadcast far too many.
+    return blocks.hint("merge").join(ranked.withColumn("_block", block(F.col("position"))), [*keys, "_block"]).where(
+        F.col("position").between(F.col("_first"), F.col("_last"))).drop("_block", "_first", "_last")
+
+
 def assign_open_shifts(slots: DataFrame, roster: DataFrame, *places: str) -> DataFrame:
     """Assign current staff to open slots, covering as much need as possible.
 
@@ -156,18 +176,15 @@ def assign_open_shifts(slots: DataFrame, roster: DataFrame, *places: str) -> Dat
     be double-booked. Each slot takes min(need, available) people,
     longest-available first (then least yearly hours, least weekly hours, SSN).
     In that order the people available on a day are a prefix of their list, so
-    slot d takes positions 1..k(d), and the assignment is an equi-join on
+    slot d takes positions 1..k(d), and the assignment is a join on
     positions. These are needed only up to the largest k of any slot, which
     bounds the per-group window limit exactly.
     """
     coverage = slot_coverage(slots, roster, *places).withColumn(
         "assigned", F.least(F.col("unfilled_needed"), F.col("available_staff")))
     largest = coverage.agg(F.max("assigned")).first()[0] or 0
-    wanted = coverage.where(F.col("assigned") > 0).select(
-        *SLOT_KEYS, *places, "unfilled_needed", "available_staff",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("assigned"))).alias("position"),
-    )
-    return wanted.join(with_positions(roster, *places, upto=largest), ["Shift", "Unit", *places, "position"]).select(
+    people = with_positions(roster, *places, upto=largest)
+    return at_positions(coverage, people, ["Shift", "Unit", *places], F.lit(1).cast("bigint"), F.col("assigned")).select(
         *SLOT_KEYS, *places, "unfilled_needed", "available_staff", F.col("position").cast("int").alias("position"),
         "SSN", "FName", "LName", "DateAvailable", "HrsThisYear",
     )

@@ -116,3 +116,12 @@ def test_change_feed_splits_a_hot_person_over_partitions(spark):
         assert hot[0].change_type == "insert"
         assert len(hot) == 60 and all(r.change_type == "update" for r in hot[1:])
         assert feed.where("SSN <> '000-00-0000'").count() == 5
+
+
+def test_ranges_of_positions_are_joined_without_a_broadcast(spark):
+    wanted = spark.createDataFrame([("a", 1, 1), ("a", 30, 70), ("a", 5, 4), ("b", 32, 33), ("c", 1, 9)], "k string, lo bigint, hi bigint")
+    ranked = spark.range(1, 101).selectExpr("explode(array('a', 'b')) AS k", "id AS position")
+    got = cv.at_positions(wanted, ranked, ["k"], F.col("lo"), F.col("hi"))
+    assert sorted((r.k, r.lo, r.position) for r in got.collect()) == sorted(
+        (k, lo, p) for k, lo, hi in (("a", 1, 1), ("a", 30, 70), ("b", 32, 33)) for p in range(lo, hi + 1))
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
