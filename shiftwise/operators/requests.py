@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions.dates import calendar_day
 from shiftwise.functions.numbers import ratio
+from shiftwise.operators.coverage import at_positions
 
 
 def fill_times(requests: DataFrame, offers: DataFrame) -> DataFrame:
@@ -65,34 +66,45 @@ def next_to_ask(open_requests: DataFrame, requests: DataFrame, offers: DataFrame
     request of that day, is left out. ``roster`` has one row per person;
     ``open_requests`` has still_needed. Requests without a date get nobody.
 
-    Requests and people are not paired. Spans of 1, 2, 4, ... days cut the days
-    up to a request's into at most DAY_LEVELS spans, and the people who become
-    available in a span are ranked once. Of each span a request sees only the
-    first few: as many as it needs, plus one for each person it must leave out.
+    Requests and people are not paired. Requests of the same day and place
+    share one list of free people, as long as any of them can use. Spans of 1,
+    2, 4, ... days cut the days up to that day into at most DAY_LEVELS spans,
+    and the people who become available in a span are ranked once. Of each span
+    a list sees only the first few: as many as it holds, plus one for each of
+    the span's people who are busy on the day.
     """
-    place, span = ["Shift", "Unit", "Facility"], ["Shift", "Unit", "Facility", "_level", "_span"]
+    place = ["Shift", "Unit", "Facility"]
+    list_keys, span = ["day", *place], [*place, "_level", "_span"]
     rates = acceptance(offers, roster).select("SSN", "acceptance_rate")
     works_at = workplaces.where("Facility is not null").select("SSN", "Facility").distinct()
     people = roster.where("DateAvailable is not null").join(works_at, "SSN").join(rates, "SSN", "left").select(
-        *place, "SSN", "FName", "LName", "Phone", "acceptance_rate", _day_number(F.col("DateAvailable")).alias("_day")).checkpoint()
+        *place, "SSN", "acceptance_rate", _day_number(F.col("DateAvailable")).alias("_day")).checkpoint()
     best_first = [F.col("acceptance_rate").desc_nulls_last(), F.col("SSN")]
     levels = F.explode(F.sequence(F.lit(0), F.lit(DAY_LEVELS - 1))).alias("_level")
     ranked = people.select("*", levels).withColumn("_span", F.expr("shiftright(_day, _level)")).withColumn(
-        "_position", F.row_number().over(Window.partitionBy(*span).orderBy(*best_first)).cast("bigint"))
+        "position", F.row_number().over(Window.partitionBy(*span).orderBy(*best_first)).cast("bigint"))
 
-    wanted = open_requests.select("request_id", calendar_day(F.col("Date")).alias("day"), *place, "still_needed").where("day is not null")
     asked = offers.select("request_id", "SSN").distinct()
+    left_out = asked.groupBy("request_id").agg(F.count(F.lit(1)).alias("_asked"))
+    wanted = open_requests.select("request_id", calendar_day(F.col("Date")).alias("day"), *place, "still_needed").where("day is not null").join(
+        left_out, "request_id", "left").withColumn("_looks_at", F.col("still_needed") + F.coalesce("_asked", F.lit(0))).drop("_asked").checkpoint()
+
+    # The days before the end of a day: one span for each bit of their number. A person's first day lies in the span of
+    # the highest bit in which the two numbers differ.
+    days = (_day_number(F.col("day")) + 1).alias("_days")
     busy = offers.where("answer = 'accepted'").join(requests.select("request_id", calendar_day(F.col("Date")).alias("day")), "request_id").select(
         "day", "SSN").distinct()
-    busy_there = busy.join(people.select("SSN", *place), "SSN").groupBy("day", *place).agg(F.count(F.lit(1)).alias("_busy"))
-    left_out = asked.groupBy("request_id").agg(F.count(F.lit(1)).alias("_asked"))
-    depth = F.col("still_needed") + F.coalesce("_asked", F.lit(0)) + F.coalesce("_busy", F.lit(0))
-    # The days before the end of a request's day: one span for each bit of their number.
-    wanted = wanted.join(left_out, "request_id", "left").join(busy_there, ["day", *place], "left").select(
-        "request_id", "day", *place, "still_needed", depth.alias("_depth"), (_day_number(F.col("day")) + 1).alias("_days"))
-    seen = (wanted.select("*", levels).where("shiftright(_days, _level) % 2 = 1").withColumn("_span", F.expr("shiftright(_days, _level) - 1"))
-            .withColumn("_position", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_depth")))))
-    free = seen.join(ranked, [*span, "_position"]).join(asked, ["request_id", "SSN"], "left_anti").join(busy, ["day", "SSN"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(*best_first))
-    return free.withColumn("rank", rank).where("rank <= still_needed").select(
+    busy_there = busy.select("day", "SSN", days).join(people, "SSN").where("_day < _days").groupBy(
+        *list_keys, F.expr("length(bin(_day ^ _days)) - 1").alias("_level")).agg(F.count(F.lit(1)).alias("_busy"))
+    lists = wanted.groupBy(*list_keys).agg(F.max("_looks_at").alias("_length")).select("*", days)
+    seen = lists.select("*", levels).where("shiftright(_days, _level) % 2 = 1").withColumn("_span", F.expr("shiftright(_days, _level) - 1")).join(
+        busy_there, [*list_keys, "_level"], "left")
+    depth = F.col("_length") + F.coalesce("_busy", F.lit(0))
+    free = at_positions(seen, ranked, span, F.lit(1).cast("bigint"), depth).join(busy, ["day", "SSN"], "left_anti")
+    listed = free.withColumn("_place", F.row_number().over(Window.partitionBy(*list_keys).orderBy(*best_first))).where(
+        "_place <= _length").select(*list_keys, "_place", "SSN", "acceptance_rate")
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy("_place"))
+    chosen = wanted.join(listed, list_keys).where("_place <= _looks_at").join(asked, ["request_id", "SSN"], "left_anti").withColumn(
+        "rank", rank).where("rank <= still_needed")
+    return chosen.join(roster.select("SSN", "FName", "LName", "Phone"), "SSN").select(
         "request_id", "rank", "SSN", "FName", "LName", "Phone", "acceptance_rate")

@@ -6,7 +6,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from shiftwise.operators import requests as rq
+from shiftwise.operators.coverage import at_positions
+from shiftwise.session import work_dir
 from shiftwise.streaming.changes import ChangeTable
 from shiftwise.streaming.requests import open_requests_table, update_open_requests
 
@@ -65,3 +69,26 @@ def test_a_batch_writes_only_changed_rows_and_may_be_retried(spark, tmp_dir):
     assert table.compact(5) == f"{tmp_dir}/t/compacted-1" and rows() == [("", 2), ("a", 5)]
     batch(2, ("b", 7, False))
     assert rows() == [("", 2), ("a", 5), ("b", 7)]
+
+
+def test_requests_of_a_place_share_one_list_of_people(spark, monkeypatch):
+    # Made-up people; 20 of them are busy on the day for which 20 requests are open at one place.
+    day, looked_up = dt.datetime(2024, 5, 1, 8), []
+
+    def counted(wanted, ranked, keys, first, last):
+        looked_up.append(wanted.agg(F.sum(last - first + 1)).first()[0])
+        return at_positions(wanted, ranked, keys, first, last)
+
+    monkeypatch.setattr(rq, "at_positions", counted)
+    work_dir(spark)
+    requests = spark.createDataFrame([(i, day, "Day", "ICU", "VG") for i in range(40)],
+                                     "request_id bigint, Date timestamp_ntz, Shift string, Unit string, Facility string")
+    offers = spark.createDataFrame([(20 + i, f"{i:02}", "accepted") for i in range(20)] + [(0, "20", "declined")],
+                                   "request_id bigint, SSN string, answer string")
+    roster = spark.createDataFrame([(f"{i:02}", "Ann", "Tester", None, "RN", "Day", "ICU", day.date() - dt.timedelta(days=i)) for i in range(23)],
+                                   "SSN string, FName string, LName string, Phone string, Credentials string, Shift string, Unit string, DateAvailable date")
+    open_now = requests.where("request_id < 20").withColumn("still_needed", F.lit(2))
+    got = rq.next_to_ask(open_now, requests, offers, roster, roster.select("SSN", F.lit("VG").alias("Facility"))).collect()
+    wanted = {(i, 1 + n, p) for i in range(20) for n, p in enumerate(("21", "22") if i == 0 else ("20", "21"))}
+    assert {(r.request_id, r["rank"], r.SSN) for r in got} == wanted and len(got) == 40
+    assert looked_up[0] <= 17 * 3 + 20
