@@ -3,8 +3,8 @@
 Who works at one facility only can serve no other, so these people fill its
 places first. What they leave open goes to people of several facilities, as a
 largest flow from people to places: for each day, shift and unit, people who
-could fill the same open places are counted together, so the flow's size
-depends on the number of facilities and not on that of people.
+work at the same facilities are counted together, so the flow's size depends on
+the number of such sets of facilities and not on that of people.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ import sys
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.operators.coverage import SLOT_KEYS, assign_open_shifts, slot_coverage, with_positions
+from shiftwise.operators.coverage import SLOT_KEYS, assign_open_shifts, at_positions, slot_coverage, with_positions
 
 ASSIGNMENT_COLUMNS = [*SLOT_KEYS, "Facility", "SSN"]
 FLOWS = "array<struct<places: array<string>, Facility: string, first: bigint, last: bigint>>"
@@ -29,11 +29,12 @@ def largest_flow(groups: Sequence[tuple[Sequence[str], int]], needs: Sequence[tu
     """Send as many people as possible to places.
 
     ``groups`` are (places, people): each of these people can go to one of
-    ``places``. ``needs`` are (place, people needed). Returns tuples (places,
-    place, first, last): which people of a group go there, numbered from 1.
+    ``places``. ``needs`` are (place, people needed); other places need nobody.
+    Returns tuples (places, place, first, last): which people of a group go
+    there, numbered from 1.
     """
-    left = dict(needs)
-    sent = [dict.fromkeys(places, 0) for places, _ in groups]
+    left, closed = dict(needs), set()
+    sent = [{place: 0 for place in places if place in left} for places, _ in groups]
     for start, (_, idle) in enumerate(groups):
         while idle:
             # Search for a place with room, nearest first. On a full place, people of other groups can give way
@@ -41,7 +42,7 @@ def largest_flow(groups: Sequence[tuple[Sequence[str], int]], needs: Sequence[tu
             gives_up, taken_by, queue, free = {start: None}, {}, [start], None
             for group in queue:
                 for place in sent[group]:
-                    if place not in taken_by:
+                    if place not in taken_by and place not in closed:
                         taken_by[place] = group
                         if left[place]:
                             free = place
@@ -52,6 +53,7 @@ def largest_flow(groups: Sequence[tuple[Sequence[str], int]], needs: Sequence[tu
                 if free is not None:
                     break
             if free is None:
+                closed.update(taken_by)  # full, and whoever is there can go to no place with room
                 break
             moves, place = [], free
             while place is not None:
@@ -85,24 +87,20 @@ def assign_across_facilities(slots: DataFrame, roster: DataFrame, workplaces: Da
     nothing. Returns day, Shift, Unit, Facility and SSN.
     """
     slots = slots.where(F.col("Facility").isNotNull() & (F.col("unfilled_needed") > 0)).checkpoint()
-    number = F.count(F.lit(1)).over(Window.partitionBy("SSN"))
-    people = roster.join(workplaces.where("Facility is not null").select("SSN", "Facility").distinct(), "SSN").withColumn("_places", number)
-    people = people.select("SSN", "FName", "LName", "Shift", "Unit", "Facility", "DateAvailable", "HrsThisYear", "AvgWeeklyHrs", "_places").checkpoint()
-    tied, flexible = people.where("_places = 1"), people.where("_places > 1")
+    homes = workplaces.where("Facility is not null").groupBy("SSN").agg(F.sort_array(F.collect_set("Facility")).alias("places"))
+    people = roster.join(homes, "SSN").select(
+        "SSN", "FName", "LName", "Shift", "Unit", "places", "DateAvailable", "HrsThisYear", "AvgWeeklyHrs").checkpoint()
+    tied, flexible = people.where("size(places) = 1").withColumn("Facility", F.col("places")[0]), people.where("size(places) > 1")
     filled = assign_open_shifts(slots, tied, "Facility").select(*ASSIGNMENT_COLUMNS)
 
-    # A slot with as many candidates as all slots of its day, shift and unit need together can always be filled,
-    # whoever else is taken. So no slot has to look at more people than that.
-    together = F.sum("gap").over(Window.partitionBy(*SLOT_KEYS))
-    open_places = slot_coverage(slots, tied, "Facility").where("gap > 0").select(*SLOT_KEYS, "Facility", "gap", together.alias("_most"))
-    candidates = open_places.withColumn("position", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_most")))).join(
-        with_positions(flexible, "Facility"), ["Shift", "Unit", "Facility", "position"]).where("DateAvailable <= day")
-    alike = Window.partitionBy(*SLOT_KEYS, "places").orderBy("SSN")
-    numbered = candidates.groupBy(*SLOT_KEYS, "SSN").agg(F.sort_array(F.collect_set("Facility")).alias("places")).withColumn(
-        "number", F.row_number().over(alike).cast("bigint")).checkpoint()
-    groups = numbered.groupBy(*SLOT_KEYS, "places").agg(F.count(F.lit(1)).alias("people")).groupBy(*SLOT_KEYS).agg(
-        F.collect_list(F.struct("places", "people")).alias("groups"))
-    needs = open_places.groupBy(*SLOT_KEYS).agg(F.collect_list(F.struct("Facility", "gap")).alias("needs"))
-    flows = groups.join(needs, SLOT_KEYS).select(*SLOT_KEYS, F.explode(F.udf(lambda groups, needs: largest_flow(groups, needs), FLOWS)("groups", "needs")).alias("flow"))
-    sent = flows.select(*SLOT_KEYS, "flow.places", "flow.Facility", F.explode(F.sequence("flow.first", "flow.last")).alias("number"))
-    return filled.unionByName(sent.join(numbered, [*SLOT_KEYS, "places", "number"]).select(*ASSIGNMENT_COLUMNS))
+    needs = slot_coverage(slots, tied, "Facility").where("gap > 0").groupBy(*SLOT_KEYS).agg(
+        F.collect_list(F.struct("Facility", "gap")).alias("needs"), F.sum("gap").alias("unfilled_needed")).checkpoint()
+    kinds = needs.join(flexible.select("Shift", "Unit", "places").distinct(), ["Shift", "Unit"]).where(
+        F.arrays_overlap("places", "needs.Facility")).select(*SLOT_KEYS, "places", "unfilled_needed")
+    groups = slot_coverage(kinds, flexible, "places").where("available_staff > 0").groupBy(*SLOT_KEYS).agg(
+        F.collect_list(F.struct("places", "available_staff")).alias("groups"))
+    flow = F.udf(lambda groups, needs: largest_flow(groups, needs), FLOWS)
+    sent = groups.join(needs, SLOT_KEYS).select(*SLOT_KEYS, F.explode(flow("groups", "needs")).alias("flow")).select(*SLOT_KEYS, "flow.*")
+    # Longest-available people have the first numbers, so those who are there on a day are the first of their kind.
+    ranked = with_positions(flexible, "places").select("Shift", "Unit", "places", "position", "SSN")
+    return filled.unionByName(at_positions(sent, ranked, ["Shift", "Unit", "places"], F.col("first"), F.col("last")).select(*ASSIGNMENT_COLUMNS))

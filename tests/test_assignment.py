@@ -52,6 +52,10 @@ def test_flows_are_as_large_as_matchings():
         assert len(numbers) == most_filled([list(p) for p, n in groups.items() for _ in range(n)], needs)
 
 
+def test_places_that_need_nobody_are_left_alone():
+    assert largest_flow([(["A", "B"], 3), (["B", "C"], 2)], [("A", 1)]) == [(["A", "B"], "A", 1, 1)]
+
+
 def check(rows, slots, people, workplaces) -> None:
     """Every rule holds, and each day has as many rows as an exact matching."""
     places = defaultdict(set)
