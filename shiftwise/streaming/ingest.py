@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from shiftwise.sources.landed import (
     CSV_READ_OPTIONS,
@@ -41,14 +42,22 @@ class StreamPaths:
 #: A file source skips files this much older than the newest one it has seen. Landed files may keep
 #: any old modification time, so none is ever too old; the source remembers every file's name instead.
 EVERY_FILE = {"maxFileAge": "36500d"}
+#: Bytes of landed files that a batch takes, unless a number of files bounds it.
+BATCH_BYTES = 256 * 1024 * 1024
+#: Streams read many small files. By default Spark lists each of a batch's files in a task of its own and
+#: reads at most 32 in one task; so few tasks list them, and a task reads hundreds. Values set by the user stay.
+MANY_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+}
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, landing_root: str,
-                  max_files_per_trigger: int | None = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of a landing folder's rows with source_file, landed_at and _rescued_line.
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds each batch
-    (one file per batch by default, ``None`` for no bound).
+    Files are taken oldest first. A batch takes ``max_files_per_trigger`` files
+    or, by default, as many as hold BATCH_BYTES, at least one.
     """
     full = T.StructType(schema.fields + [T.StructField(RESCUED_COLUMN, T.StringType())])
     reader = (spark.readStream.schema(full).options(**CSV_READ_OPTIONS)
@@ -56,20 +65,34 @@ def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, landin
               .option("recursiveFileLookup", "true").options(**EVERY_FILE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return with_landing_columns(reader.csv(folder), landing_root)
 
 
+def run_to_end(spark: SparkSession, writer: DataStreamWriter, path: str | None = None) -> None:
+    """Let a stream take everything available now, then stop."""
+    ours = {name: value for name, value in MANY_FILES.items() if spark.conf.get(name, None) is None}
+    for name, value in ours.items():
+        spark.conf.set(name, value)
+    try:
+        writer.trigger(availableNow=True).start(path).awaitTermination()  # sources follow the session's settings throughout
+    finally:
+        for name in ours:
+            spark.conf.unset(name)
+
+
 def run_available(df: DataFrame, paths: StreamPaths, partition_by: tuple[str, ...] = ()) -> None:
     """Append everything available now to the Parquet table at ``paths.output``, then stop."""
     writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True))
+              .option("checkpointLocation", paths.checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.start(paths.output).awaitTermination()
+    run_to_end(df.sparkSession, writer, paths.output)
 
 
 def ingest_folder(spark: SparkSession, landing_root: str, folder: str, state_root: str, name: str,
-                  max_files_per_trigger: int | None = 1, leave_out: DataFrame | None = None) -> str:
+                  max_files_per_trigger: int | None = None, leave_out: DataFrame | None = None) -> str:
     """Ingest what has landed in ``landing_root/folder`` into bronze table ``name``.
 
     The folder's schema comes from its first landed file and is saved beside

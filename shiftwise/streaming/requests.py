@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.streaming.changes import GONE, ChangeTable
-from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths
+from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, run_to_end
 
 REQUEST_COLUMNS = ["Date", "Shift", "Unit", "Reason", "Facility", "Number_Needed"]
 #: Batches that a run leaves uncompacted at most.
@@ -46,8 +46,7 @@ def update_open_requests(spark: SparkSession, requests_path: str, offers_path: s
     """Take in all requests and offers that have arrived since the last run, and stop."""
     table = open_requests_table(spark, state_root)
     staffing = staffing_of_requests(_arriving(spark, requests_path, max_files), _arriving(spark, offers_path, max_files))
-    (staffing.withColumn(GONE, F.col("still_needed") <= 0).writeStream.outputMode("update").foreachBatch(table.append)
-     .option("checkpointLocation", StreamPaths.under(state_root, "open_requests").checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    changes = staffing.withColumn(GONE, F.col("still_needed") <= 0).writeStream.outputMode("update").foreachBatch(table.append)
+    run_to_end(spark, changes.option("checkpointLocation", StreamPaths.under(state_root, "open_requests").checkpoint))
     table.compact(BATCHES_BEFORE_COMPACTION)
     return table

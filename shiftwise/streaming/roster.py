@@ -16,7 +16,7 @@ from shiftwise.functions.parsing import parse_whole_number
 from shiftwise.operators.roster import latest_per_person
 from shiftwise.operators.typing import type_staff
 from shiftwise.streaming.changes import ChangeTable
-from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, without_rescue
+from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, run_to_end, without_rescue
 
 ORDER_COLUMN = "_version"
 #: Batches that a run leaves uncompacted at most.
@@ -45,8 +45,7 @@ def upsert_stream(spark: SparkSession, bronze_staff_path: str, state_root: str,
         table.append(newest_rows(without_rescue(batch)), batch_id)
 
     source = spark.readStream.options(**EVERY_FILE).schema(spark.read.parquet(bronze_staff_path).schema).parquet(bronze_staff_path)
-    (source.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    run_to_end(spark, source.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint))
     table.compact(BATCHES_BEFORE_COMPACTION)
     return paths.output
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql.utils import AnalysisException
@@ -11,7 +12,7 @@ from shiftwise.plans.lookups import load_lookup_files
 from shiftwise.sources import landed
 from shiftwise.streaming import ingest
 
-from .landing import CALLOUT_HEADER, land
+from .landing import CALLOUT_HEADER, STAFF_HEADER, land, staff_line
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -127,3 +128,24 @@ def test_landing_time_is_utc_wall_clock_in_any_session_zone(spark, landing, tmp_
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert times["callouts/a.csv"] == T0
     assert times["callouts/b.csv"] == T0 + dt.timedelta(minutes=5)
+
+
+def test_many_landed_files_arrive_in_one_batch(spark, tmp_dir):
+    for i in range(5):
+        land(f"{tmp_dir}/landing", f"staff/drop_{i}.csv", [STAFF_HEADER, staff_line(0, f"900-00-000{i}", 300)], dt.datetime(2024, 1, 1 + i))
+    path = ingest.ingest_folder(spark, f"{tmp_dir}/landing", "staff", f"{tmp_dir}/state", "bronze_staff")
+    assert ingest.read_bronze(spark, path).count() == 5
+    assert [f for f in os.listdir(f"{tmp_dir}/state/checkpoints/bronze_staff/commits") if f.isdigit()] == ["0"]
+
+
+def test_streams_list_their_files_in_few_tasks(spark, tmp_dir):
+    name, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    spark.range(3).write.parquet(f"{tmp_dir}/rows")
+    for number in range(2):
+        rows = spark.readStream.schema("id bigint").parquet(f"{tmp_dir}/rows").writeStream
+        ingest.run_to_end(spark, rows.foreachBatch(lambda batch, _: seen.append(spark.conf.get(name))).option(
+            "checkpointLocation", f"{tmp_dir}/checkpoint-{number}"))
+        assert spark.conf.get(name, None) == (None, "7")[number]
+        spark.conf.set(name, "7")  # a value set by the user stays
+    spark.conf.unset(name)
+    assert seen == ["32", "7"]
