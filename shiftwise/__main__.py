@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     incremental.add_argument("--tables", help="folder with the lookup tables (fixed flavour)")
     incremental.add_argument("--flavour", choices=["fixed", "arrival_mean"], default="fixed")
     incremental.add_argument("--namespace", help="register the tables in this namespace")
-    incremental.add_argument("--files-per-batch", type=int, default=1)
+    incremental.add_argument("--files-per-batch", type=int, help="landed files per batch; by default their size bounds it")
     incremental.add_argument("--full-refresh", metavar="TABLE", nargs="+", choices=sorted(pl.TIERS),
                              help="rebuild these tables, and all made from them, from their whole input")
 

@@ -39,7 +39,7 @@ from shiftwise.plans.sinks import register_table
 from shiftwise.schemas import LOOKUP_NAMES
 from shiftwise.sources.landed import list_files, relative_source
 from shiftwise.streaming.changes import ChangeTable
-from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, ingest_folder, run_available, without_rescue
+from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, ingest_folder, run_available, run_to_end, without_rescue
 from shiftwise.streaming.tables import (
     nothing_there,
     BATCH_COLUMN,
@@ -65,8 +65,9 @@ class RefreshOptions:
     enrichment: str = "wide"          # "wide" or "nine"
     dow: str = "month_block"          # "month_block" or "weekday"
     absences: str = "instant"         # "instant" or "daily"
-    callout_files_per_trigger: int | None = 1
-    staff_files_per_trigger: int | None = 1
+    # Landed files per micro-batch; by default their size bounds it.
+    callout_files_per_trigger: int | None = None
+    staff_files_per_trigger: int | None = None
     # Bound on table files per micro-batch when one table streams into the
     # next; keeps each batch (and the persisted staff batch) bounded at scale.
     table_files_per_trigger: int | None = None
@@ -237,8 +238,8 @@ class Pipeline:
                 F.sum("HrsThisYear").alias("sum_hrs"), F.count("HrsThisYear").alias("n_hrs"),
                 F.sum("AvgWeeklyHrs").alias("sum_weekly"), F.count("AvgWeeklyHrs").alias("n_weekly")), paths.output, batch_id)
 
-        (self._stream("bronze_staff").writeStream.foreachBatch(add).option("checkpointLocation", paths.checkpoint)
-         .trigger(availableNow=True).start().awaitTermination())
+        run_to_end(self.spark, self._stream("bronze_staff").writeStream.foreachBatch(add).option(
+            "checkpointLocation", paths.checkpoint))
         return self.spark.read.parquet(paths.output)
 
     def file_means(self) -> DataFrame:
@@ -286,9 +287,8 @@ class Pipeline:
                         self.table_path("rule_metrics"), batch_id)
             typed.unpersist()
 
-        (self._stream("bronze_staff", bounded=not rebuilt).writeStream.foreachBatch(weigh)
-         .option("checkpointLocation", self.paths("weighted_staff").checkpoint).trigger(availableNow=True)
-         .start().awaitTermination())
+        run_to_end(self.spark, self._stream("bronze_staff", bounded=not rebuilt).writeStream.foreachBatch(weigh).option(
+            "checkpointLocation", self.paths("weighted_staff").checkpoint))
         if means is not None:
             means.unpersist()
 
@@ -316,9 +316,8 @@ class Pipeline:
             batch.write.mode("overwrite").parquet(target)
 
         counts = st.availability(self._stream("weighted_staff"))
-        (counts.writeStream.outputMode("complete").foreachBatch(overwrite)
-         .option("checkpointLocation", self.paths("staff_availability").checkpoint)
-         .trigger(availableNow=True).start().awaitTermination())
+        run_to_end(self.spark, counts.writeStream.outputMode("complete").foreachBatch(overwrite).option(
+            "checkpointLocation", self.paths("staff_availability").checkpoint))
 
     def run_absences(self) -> None:
         if self.read("enriched_callouts") is None:
@@ -329,9 +328,8 @@ class Pipeline:
         else:
             totals = co.absences_by_instant(enriched)
         table = self._absences()
-        (totals.writeStream.outputMode("update").foreachBatch(table.append)
-         .option("checkpointLocation", self.paths("staff_absences").checkpoint)
-         .trigger(availableNow=True).start().awaitTermination())
+        run_to_end(self.spark, totals.writeStream.outputMode("update").foreachBatch(table.append).option(
+            "checkpointLocation", self.paths("staff_absences").checkpoint))
         table.compact(BATCHES_BEFORE_COMPACTION)
 
     # Runs -----------------------------------------------------------------------
