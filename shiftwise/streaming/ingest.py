@@ -10,6 +10,8 @@ text in ``_rescued_line``, instead of failing the run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +47,10 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 #: Bytes of landed files that a batch takes, unless a number of files bounds it.
 BATCH_BYTES = 256 * 1024 * 1024
 #: Streams read many small files. By default Spark lists each of a batch's files in a task of its own and
-#: reads at most 32 in one task; so few tasks list them, and a task reads hundreds. Values set by the user stay.
+#: reads at most 32 in one task; so few tasks list them, and a task reads hundreds. Such a task has no best host,
+#: so the files' hosts are not looked up and sent to the driver. Values set by the user stay.
 MANY_FILES = {
+    "spark.sql.sources.ignoreDataLocality": "true",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.files.openCostInBytes": str(256 * 1024),
 }
@@ -70,18 +74,25 @@ def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, landin
     return with_landing_columns(reader.csv(folder), landing_root)
 
 
-def run_to_end(spark: SparkSession, writer: DataStreamWriter, path: str | None = None) -> None:
-    """Let a stream take everything available now, then stop."""
+@contextmanager
+def many_files(spark: SparkSession) -> Iterator[None]:
+    """Session settings for listing and reading many small files, for as long as the block runs."""
     ours = {name: value for name, value in MANY_FILES.items() if spark.conf.get(name, None) is None}
     for name, value in ours.items():
         spark.conf.set(name, value)
     try:
-        writer.trigger(availableNow=True).start(path).awaitTermination()  # sources follow the session's settings throughout
+        yield
     finally:
         for name in ours:
             spark.conf.unset(name)
 
 
+def run_to_end(spark: SparkSession, writer: DataStreamWriter, path: str | None = None) -> None:
+    """Let a stream take everything available now, then stop."""
+    with many_files(spark):
+        writer.trigger(availableNow=True).start(path).awaitTermination()  # sources follow the session's settings throughout
+
+
 def run_available(df: DataFrame, paths: StreamPaths, partition_by: tuple[str, ...] = ()) -> None:
     """Append everything available now to the Parquet table at ``paths.output``, then stop."""
     writer = (df.writeStream.format("parquet").outputMode("append")
@@ -101,11 +112,12 @@ def ingest_folder(spark: SparkSession, landing_root: str, folder: str, state_roo
     """
     paths = StreamPaths.under(state_root, name)
     source = f"{landing_root.rstrip('/')}/{folder}"
-    schema = saved_schema(spark, source, paths.schema)
-    rows = landed_stream(spark, source, schema, landing_root, max_files_per_trigger)
-    if leave_out is not None:
-        rows = rows.join(leave_out, "source_file", "left_anti").select(*rows.columns)
-    run_available(rows, paths)
+    with many_files(spark):
+        schema = saved_schema(spark, source, paths.schema)
+        rows = landed_stream(spark, source, schema, landing_root, max_files_per_trigger)
+        if leave_out is not None:
+            rows = rows.join(leave_out, "source_file", "left_anti").select(*rows.columns)
+        run_available(rows, paths)
     return paths.output
 
 

@@ -149,3 +149,13 @@ def test_streams_list_their_files_in_few_tasks(spark, tmp_dir):
         spark.conf.set(name, "7")  # a value set by the user stays
     spark.conf.unset(name)
     assert seen == ["32", "7"]
+
+
+def test_header_is_found_with_the_settings_for_many_files(spark, tmp_dir, monkeypatch):
+    seen, saved_schema = [], ingest.saved_schema
+    monkeypatch.setattr(ingest, "saved_schema", lambda *args: seen.append(
+        [spark.conf.get(name, None) for name in ingest.MANY_FILES]) or saved_schema(*args))
+    land(f"{tmp_dir}/landing", "staff/drop.csv", [STAFF_HEADER, staff_line(0, "900-00-0000", 300)], dt.datetime(2024, 1, 1))
+    ingest.ingest_folder(spark, f"{tmp_dir}/landing", "staff", f"{tmp_dir}/state", "bronze_staff")
+    assert seen == [list(ingest.MANY_FILES.values())]
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
