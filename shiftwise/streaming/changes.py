@@ -42,14 +42,19 @@ class ChangeTable:
         last = named.agg(F.max_by(F.struct("upto", "folder"), "upto")).first()[0]
         return last.upto, self.spark.read.parquet(f"{self.path}/{last.folder}")
 
-    def _newest(self) -> DataFrame | None:
+    def _rows(self) -> DataFrame | None:
+        """The rows of the newest compaction and of all batches after it."""
         changes = read_if_exists(self.spark, f"{self.path}/changes")
         if changes is None:
             return None
         upto, compacted = self._compacted()
         rows = changes.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")).where(F.col(BATCH_COLUMN) > upto)
-        if compacted is not None:
-            rows = rows.unionByName(compacted, allowMissingColumns=True)
+        return rows if compacted is None else rows.unionByName(compacted, allowMissingColumns=True)
+
+    def _newest(self) -> DataFrame | None:
+        rows = self._rows()
+        if rows is None:
+            return None
         rest = [c for c in rows.columns if c not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), self.version).alias("_row")).select(*self.keys, "_row.*")
         return newest.where(~F.coalesce(F.col(GONE), F.lit(False))).drop(GONE) if GONE in rest else newest
@@ -72,3 +77,17 @@ class ChangeTable:
             named = self.spark.createDataFrame([(upto, f"compacted-{upto}")], "upto bigint, folder string")
             named.coalesce(1).write.mode("append").parquet(f"{self.path}/compactions")
         return f"{self.path}/compacted-{upto}" if upto >= 0 else None
+
+
+@dataclass(frozen=True)
+class SumTable(ChangeTable):
+    """A table whose batches hold sums over their own rows alone: a key's ``total`` adds up those of all batches.
+
+    So a stream keeps no totals of its own, and a batch costs what its rows cost, however many keys there are.
+    """
+
+    total: str = "total"
+
+    def _newest(self) -> DataFrame | None:
+        rows = self._rows()
+        return None if rows is None else rows.groupBy(*self.keys).agg(F.sum(self.total).alias(self.total))

@@ -11,8 +11,8 @@ has its own checkpoint under ``state_root/checkpoints``.
   ``_batch=<id>``, and by Unit and Shift: a retried batch replaces its own partition. The
   Minimum_Hours_Met counts of the batch are written beside it.
 * Availability is a complete-mode aggregate rewritten whole each batch;
-  absences are an update-mode aggregate whose changed groups are appended to
-  a table that shows the newest row of each group (see ``changes``).
+  absences are summed for each batch alone and appended to a table that adds
+  up the sums of each group on reading (see ``changes``).
 
 Two option sets are offered: ``FIXED`` (fixed
 weight benchmarks, lookups from tables, wide enrichment, month-block DOW,
@@ -38,7 +38,7 @@ from shiftwise.operators.typing import type_callouts, type_staff
 from shiftwise.plans.sinks import register_table
 from shiftwise.schemas import LOOKUP_NAMES
 from shiftwise.sources.landed import list_files, relative_source
-from shiftwise.streaming.changes import ChangeTable
+from shiftwise.streaming.changes import SumTable
 from shiftwise.streaming.ingest import EVERY_FILE, StreamPaths, ingest_folder, many_files, run_available, run_to_end, without_rescue
 from shiftwise.streaming.tables import (
     nothing_there,
@@ -167,8 +167,9 @@ class Pipeline:
             return self._absences().read()
         return read_if_exists(self.spark, self.table_path(name), CODE_COLUMNS)
 
-    def _absences(self) -> ChangeTable:
-        return ChangeTable(self.spark, self.table_path("staff_absences"), ("Date", "Shift", "Unit", "Facility"))
+    def _absences(self) -> SumTable:
+        return SumTable(self.spark, f"{self.table_path('staff_absences')}/sums", ("Date", "Shift", "Unit", "Facility"),
+                        total="Total_Needed")
 
     def _stream(self, name: str, bounded: bool = True) -> DataFrame:
         reader = self.spark.readStream.options(**EVERY_FILE).schema(self.read(name).schema)
@@ -318,14 +319,14 @@ class Pipeline:
     def run_absences(self) -> None:
         if self.read("enriched_callouts") is None:
             return
-        enriched = self._stream("enriched_callouts")
-        if self.options.absences == "daily":
-            totals = co.absences_by_day(enriched)
-        else:
-            totals = co.absences_by_instant(enriched)
+        totals = co.absences_by_day if self.options.absences == "daily" else co.absences_by_instant
         table = self._absences()
-        run_to_end(self.spark, totals.writeStream.outputMode("update").foreachBatch(table.append).option(
-            "checkpointLocation", self.paths("staff_absences").checkpoint))
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            table.append(totals(batch), batch_id)
+
+        run_to_end(self.spark, self._stream("enriched_callouts").writeStream.foreachBatch(add).option(
+            "checkpointLocation", f"{self.paths('staff_absences').checkpoint}_sums"))
         table.compact(BATCHES_BEFORE_COMPACTION)
 
     # Runs -----------------------------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiftwise.operators import requests as rq
 from shiftwise.operators.coverage import at_positions
 from shiftwise.session import work_dir
-from shiftwise.streaming.changes import ChangeTable
+from shiftwise.streaming.changes import ChangeTable, SumTable
 from shiftwise.streaming.requests import open_requests_table, update_open_requests
 
 REQUEST = "request_id long, Date timestamp_ntz, Shift string, Unit string, Number_Needed int, Reason string, Facility string"
@@ -92,3 +92,23 @@ def test_requests_of_a_place_share_one_list_of_people(spark, monkeypatch):
     wanted = {(i, 1 + n, p) for i in range(20) for n, p in enumerate(("21", "22") if i == 0 else ("20", "21"))}
     assert {(r.request_id, r["rank"], r.SSN) for r in got} == wanted and len(got) == 40
     assert looked_up[0] <= 17 * 3 + 20
+
+
+def test_sums_of_batches_add_up_with_retries_and_compaction(spark, tmp_dir):
+    table = SumTable(spark, f"{tmp_dir}/t", ("k",), total="n")
+
+    def batch(number, *rows):
+        table.append(spark.createDataFrame(rows, "k string, n long"), number)
+
+    def rows():
+        return sorted(((r.k or "", r.n) for r in table.read().collect()), key=lambda row: row[0])
+
+    batch(0, ("a", 1), (None, 2), ("b", None))
+    for _ in range(2):  # a retried batch counts once
+        batch(1, ("a", 5), (None, 1))
+    assert [r for r in rows() if r[0] != "b"] == [("", 3), ("a", 6)] and table.read().where("k = 'b' AND n IS NULL").count() == 1
+    table.compact()
+    batch(2, ("a", 1), ("b", 4))
+    assert rows() == [("", 3), ("a", 7), ("b", 4)]
+    table.compact()
+    assert rows() == [("", 3), ("a", 7), ("b", 4)]

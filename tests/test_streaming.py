@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,7 @@ def test_callout_chain_late_rows_and_absences(spark, roots):
     counts = {r.table_name: r.row_count for r in pipe.run().collect()}
     totals = {(r.Date, r.Unit): r.Total_Needed for r in pipe.read("staff_absences").collect()}
     assert totals == {(dt.datetime(2024, 1, 7, 8), "ICU"): 9, (dt.datetime(2024, 2, 1), "PEDS"): 1}
+    assert not glob(f"{state}/checkpoints/staff_absences*/state")  # no totals are kept beside the table
     assert counts["enriched_callouts"] == 4 and counts["unfilled_callouts"] == 3
     dows = sorted(r.DOW for r in pipe.read("unfilled_summary").collect())
     assert dows == [1, 1, 5]
