@@ -54,7 +54,7 @@ def header_to_schema(names: list[str | None]) -> T.StructType:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files under ``folder`` with path and modification time; contents are not read."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-            .select("path", "modificationTime"))
+            .select("path", "modificationTime", "length"))
 
 
 def first_header_schema(spark: SparkSession, folder: str) -> T.StructType:
@@ -118,6 +118,21 @@ def read_permissive(spark: SparkSession, folder: str, schema: T.StructType, land
     return with_landing_columns(df, landing_root)
 
 
+def rows_of_whole_files(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """The CSV rows of files that were read whole (column content), with the files' other columns.
+
+    The rows are those of Spark's CSV reader, which spends milliseconds on
+    opening each file; so this is the way to read very many small files.
+    ``schema`` includes the column for malformed lines.
+    """
+    others = [c for c in files.columns if c != "content"]
+    lines = F.filter(F.split(F.col("content").cast("string"), r"\r\n|\r|\n"), lambda line: line.rlike(r"[^\x00-\x20]"))
+    data = files.select(*others, F.posexplode(lines).alias("_number", "_line")).where("_number > 0")  # the first is the header
+    options = {**CSV_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RESCUED_COLUMN}
+    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema)
+    return data.select(F.from_csv("_line", fields, options).alias("_row"), *others).select("_row.*", *others)
+
+
 def utc_wall_clock(instant: Column) -> Column:
     """An instant as its UTC wall-clock time (timestamp_ntz), whatever the session time zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant),

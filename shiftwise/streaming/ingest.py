@@ -22,6 +22,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from shiftwise.sources.landed import (
     CSV_READ_OPTIONS,
     RESCUED_COLUMN,
+    list_files,
+    rows_of_whole_files,
     saved_schema,
     with_landing_columns,
 )
@@ -46,6 +48,9 @@ class StreamPaths:
 EVERY_FILE = {"maxFileAge": "36500d"}
 #: Bytes of landed files that a batch takes, unless a number of files bounds it.
 BATCH_BYTES = 256 * 1024 * 1024
+#: Files up to this size may be read whole.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
+WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 #: Streams read many small files. By default Spark lists each of a batch's files in a task of its own and
 #: reads at most 32 in one task; so few tasks list them, and a task reads hundreds. Such a task has no best host,
 #: so the files' hosts are not looked up and sent to the driver. Values set by the user stay.
@@ -56,6 +61,12 @@ MANY_FILES = {
 }
 
 
+def only_small_files(spark: SparkSession, folder: str) -> bool:
+    """Whether every landed file can be held in memory whole, and none is compressed."""
+    large = (F.col("length") > WHOLE_FILE_BYTES) | ~F.lower("path").endswith(".csv")
+    return list_files(spark, folder).where(large).isEmpty()
+
+
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, landing_root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of a landing folder's rows with source_file, landed_at and _rescued_line.
@@ -64,14 +75,16 @@ def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, landin
     or, by default, as many as hold BATCH_BYTES, at least one.
     """
     full = T.StructType(schema.fields + [T.StructField(RESCUED_COLUMN, T.StringType())])
-    reader = (spark.readStream.schema(full).options(**CSV_READ_OPTIONS)
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", RESCUED_COLUMN)
-              .option("recursiveFileLookup", "true").options(**EVERY_FILE))
+    reader = spark.readStream.option("recursiveFileLookup", "true").options(**EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    return with_landing_columns(reader.csv(folder), landing_root)
+    if only_small_files(spark, folder):
+        files = with_landing_columns(reader.format("binaryFile").schema(WHOLE_FILE).load(folder), landing_root)
+        return rows_of_whole_files(files.select("content", "source_file", "landed_at"), full)
+    reader = reader.options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", RESCUED_COLUMN)
+    return with_landing_columns(reader.schema(full).csv(folder), landing_root)
 
 
 @contextmanager

@@ -159,3 +159,31 @@ def test_header_is_found_with_the_settings_for_many_files(spark, tmp_dir, monkey
     ingest.ingest_folder(spark, f"{tmp_dir}/landing", "staff", f"{tmp_dir}/state", "bronze_staff")
     assert seen == [list(ingest.MANY_FILES.values())]
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_small_files_read_whole_give_the_rows_of_the_csv_reader(spark, tmp_dir, monkeypatch):
+    header = CALLOUT_HEADER.encode()
+    # Made-up, partly corrupted content: line ends of all kinds, blank and torn lines, a byte order mark, no UTF-8.
+    contents = [
+        b"", header, b"\n \r\n" + header + b"\r\n0,2024-03-01,Day,ICU,2,Sick,VG,True\r\n\r\n1,,,,,,,\r\n",
+        b"\xef\xbb\xbf" + header + b"\r0, a ,Day,\"IC\"\"U\",2,\"Sick, note\",VG,True\r\t\r1,x\r",
+        header + b"\n0,\"open,Day,ICU,2,Sick,VG,True\n2,\xff\xfe,\"\",ICU,2,Sick,VG,True\n3,a\"b\",\"c\"d,ICU,2,Sick,VG,True,extra\n,\n\"\"",
+        header + "\n0,\u00e9\u2028x,\u00a0,ICU,#,\\\\,VG\x0b,\x1c\n\x0c\n\u0085\n".encode(),
+    ]
+    os.makedirs(f"{tmp_dir}/landing/callouts")
+    for number, content in enumerate(contents):
+        with open(f"{tmp_dir}/landing/callouts/a {number}%20.csv", "wb") as file:
+            file.write(content)
+    schema = landed.header_to_schema(CALLOUT_HEADER.split(","))
+
+    def ingested(name):
+        rows = ingest.landed_stream(spark, f"{tmp_dir}/landing/callouts", schema, f"{tmp_dir}/landing")
+        paths = ingest.StreamPaths.under(f"{tmp_dir}/state", name)
+        ingest.run_available(rows, paths)
+        return "binaryFile" in rows._jdf.queryExecution().toString(), sorted(ingest.read_bronze(spark, paths.output).collect(), key=repr)
+
+    whole, found = ingested("whole")
+    monkeypatch.setattr(ingest, "WHOLE_FILE_BYTES", 10)
+    by_line, expected = ingested("by_line")
+    assert (whole, by_line) == (True, False)
+    assert len(found) > 8 and found == expected
