@@ -185,10 +185,20 @@ def landing_delay(callouts: DataFrame) -> DataFrame:
     )
 
 
+#: Callout rows that a task compares with each other, about.
+COMPARED_ROWS = 1_000_000
+
+
 def repeated_deliveries(callouts: DataFrame) -> DataFrame:
-    """Callout rows delivered more than once verbatim, every column equal, with their copy count."""
+    """Callout rows delivered more than once verbatim, every column equal, with their copy count.
+
+    Few rows are copies, so a task's memory grows with the rows that it
+    compares; more rows are dealt to more tasks.
+    """
+    width = int(callouts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(width, callouts.count() // COMPARED_ROWS + 1)
     return (
-        callouts.groupBy(*callouts.columns).agg(F.count(F.lit(1)).alias("copies"))
+        callouts.repartition(tasks, *callouts.columns).groupBy(*callouts.columns).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
 

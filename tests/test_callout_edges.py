@@ -141,3 +141,11 @@ def test_wall_clock_parsing_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [dt.datetime(2024, 3, 10, 2, 30), None, None]
+
+
+def test_more_callouts_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(co, "COMPARED_ROWS", 10)
+    rows = spark.range(300).select((F.col("id") % 299).alias("Number_Needed"), F.lit(None).cast("string").alias("Reason"))
+    repeated = co.repeated_deliveries(rows)
+    assert ", 31)" in repeated._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in repeated.collect()] == [(0, None, 2)]
