@@ -23,6 +23,7 @@ from shiftwise.operators.roster import TRACKED_COLUMNS, latest_per_person
 from shiftwise.plans import publish as pub
 from shiftwise.plans.batch_refresh import batch_refresh
 from shiftwise.plans.sinks import (
+    balanced,
     ensure_namespace,
     land_csv,
     read_landed_csv,
@@ -49,13 +50,15 @@ def enriched_layout_migration(spark: SparkSession, root: str) -> DataFrame:
 
     The table is first written, partitioned by Facility, in the nine-column
     layout; then overwritten with the wide layout and a merged schema. The
-    overwrite is run twice to show it is repeatable.
+    overwrite is run twice to show it is repeatable. Callouts are dealt out by
+    Facility before the lookups' texts make their rows wide.
     """
     ensure_namespace(spark, JOB_NAMESPACE)
     table = f"{JOB_NAMESPACE}.enriched_merged"
-    write_replace_schema(enrich_callouts(*_inputs(spark, root)), table, ["Facility"])
+    callouts, *lookups = _inputs(spark, root)
+    write_replace_schema(enrich_callouts(balanced(callouts.select(*CALLOUT_COLUMNS), ["Facility"]), *lookups), table, ["Facility"], dealt_out=True)
     for _ in range(2):
-        write_merge_schema(enrich_callouts_wide(*_inputs(spark, root)), table, ["Facility"])
+        write_merge_schema(enrich_callouts_wide(balanced(callouts, ["Facility"]), *lookups), table, ["Facility"], dealt_out=True)
     return spark.table(table)
 
 

@@ -79,15 +79,19 @@ def register_table(spark: SparkSession, table: str, path: str, schema: T.StructT
         spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
 
 
-def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows dealt out for a table partitioned by ``partition_by``: few large files for each partition."""
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def write_replace_schema(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite ``table``'s rows and schema with ``df``."""
+def write_replace_schema(df: DataFrame, table: str, partition_by: Sequence[str] = (), dealt_out: bool = False) -> None:
+    """Overwrite ``table``'s rows and schema with ``df``.
+
+    ``dealt_out`` says that ``balanced`` was applied earlier, where the rows were narrower.
+    """
     spark = df.sparkSession
     path = table_path(spark, table)
-    writer = _balanced(df, partition_by).write.format("parquet").mode("overwrite")
+    writer = (df if dealt_out else balanced(df, partition_by)).write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -109,7 +113,7 @@ def _old_schema(spark: SparkSession, table: str) -> T.StructType | None:
     return None if stored is None else stored.schema
 
 
-def write_merge_schema(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+def write_merge_schema(df: DataFrame, table: str, partition_by: Sequence[str] = (), dealt_out: bool = False) -> None:
     """Overwrite ``table``'s rows, keeping old columns the new rows lack as NULLs.
 
     Only the old table's schema is read, never its rows, so the write does not
@@ -120,7 +124,7 @@ def write_merge_schema(df: DataFrame, table: str, partition_by: Sequence[str] =
         new = set(df.columns)
         missing = [f for f in old.fields if f.name not in new]
         df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
-    write_replace_schema(df, table, partition_by)
+    write_replace_schema(df, table, partition_by, dealt_out)
 
 
 def write_ctas(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:

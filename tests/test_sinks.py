@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from shiftwise.plans import jobs
 from shiftwise.plans import publish as pub
 from shiftwise.plans.sinks import (
     drop_tables,
@@ -104,3 +105,12 @@ def test_a_table_withdrawn_from_a_share_can_no_longer_be_loaded(spark, tmp_dir):
     assert pub.load_table(spark, tmp_dir, "s.gold.kept").count() == 3
     with pytest.raises(KeyError):
         pub.load_table(spark, tmp_dir, "s.gold.withdrawn")
+
+
+def test_callouts_are_dealt_out_before_lookups_widen_them(spark, small, monkeypatch):
+    plans, write = [], jobs.write_merge_schema
+    monkeypatch.setattr(jobs, "write_merge_schema", lambda df, *args, **named: (
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, *args, **named)))
+    rows = jobs.enriched_layout_migration(spark, small)
+    assert rows.where("Facility is null or fShort <> Facility").isEmpty()
+    assert [plan.index("Join") < plan.index("RebalancePartitions") for plan in plans] == [True, True]
