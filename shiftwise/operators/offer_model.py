@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftwise.llm.common import saved
+
 CATEGORICAL = ["_shift", "_unit", "_reason", "_weekday"]
 NUMERIC = ["_record", "_asked", "_usual_shift", "_usual_unit", "_works_there", "_need", "_known_person"]
 #: Offers of average outcome that a person's record is mixed with.
@@ -59,7 +61,10 @@ def with_features(offers: DataFrame, requests: DataFrame, roster: DataFrame, wor
 
 
 def train(history: DataFrame, requests: DataFrame, roster: DataFrame, workplaces: DataFrame) -> PipelineModel:
-    """Fit the model on past offers; one without an answer was not accepted."""
+    """Fit the model on past offers; one without an answer was not accepted.
+
+    The features are stored once: the fit reads them several times.
+    """
     rows = history.withColumn("_label", _accepted()).withColumn("_at", F.unix_micros(F.col("offered_at").cast("timestamp")))
     before = Window.partitionBy("SSN").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     mean = history.select(F.avg(_accepted())).scalar()
@@ -69,7 +74,8 @@ def train(history: DataFrame, requests: DataFrame, roster: DataFrame, workplaces
         OneHotEncoder(inputCols=[f"{c}_index" for c in CATEGORICAL], outputCols=[f"{c}_vector" for c in CATEGORICAL]),
         VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_vector" for c in CATEGORICAL]], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50, regParam=1e-4)]
-    return Pipeline(stages=stages).fit(with_features(rows, requests, roster, workplaces))
+    features = with_features(rows, requests, roster, workplaces).select("_label", *NUMERIC, *CATEGORICAL)
+    return Pipeline(stages=stages).fit(saved(features))
 
 
 def score(model: PipelineModel, offers: DataFrame, history: DataFrame, requests: DataFrame, roster: DataFrame,

@@ -57,6 +57,14 @@ def test_scores_do_not_depend_on_later_answers(spark, small):
     assert scores[0] == scores[1] and len(scores[0]) == later.count()
 
 
+def test_the_model_is_fitted_on_stored_features(spark, small, monkeypatch):
+    stored, saved = [], offer_model.saved
+    monkeypatch.setattr(offer_model, "saved", lambda rows: stored.append(saved(rows)) or stored[-1])
+    offers, requests, places = (tb.read_table(spark, small, n) for n in ("callout_offers", "callout_requests", "staff_facilities"))
+    offer_model.train(offers, requests, tb.staff_roster(spark, small).dropDuplicates(["SSN"]), places)
+    assert [rows.count() for rows in stored] == [offers.count()]
+
+
 def test_the_forecast_follows_weekdays_and_seasons(spark):
     # Made-up requests: unit A needs twice as much as B, weekends twice as much as weekdays, and winters more than summers.
     days = [dt.datetime(2024, 1, 1) + dt.timedelta(days=i) for i in range(731)]
