@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import replace
 
 import pytest
@@ -129,3 +130,12 @@ def test_retraction_and_medians_run_from_the_command_line(spark, tmp_dir, small,
     assert "total_after" in capsys.readouterr().out
     assert main(["hours-medians", *where]) == 0
     assert "300.0" in capsys.readouterr().out
+
+
+def test_steps_side_by_side_run_at_the_same_time_and_raise(spark):
+    both = threading.Barrier(2, timeout=30)
+    pl.side_by_side(spark, both.wait, both.wait)  # each waits for the other
+    done = []
+    with pytest.raises(ZeroDivisionError):
+        pl.side_by_side(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
+    assert done == [3]
