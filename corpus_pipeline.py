@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.llm import bpe, mixing, personal_data, quality, text_links
-from shiftwise.llm.common import numbered, saved
+from shiftwise.llm.common import numbered, passing_folders, saved
 from shiftwise.session import new_folder
 
 
@@ -79,6 +79,7 @@ def run(spark: SparkSession, table_dir: str) -> DataFrame:
     """Apply all stages to the stored documents; returns doc_id and ids."""
     docs, folder = spark.read.parquet(f"{table_dir}/documents.parquet"), new_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, table_dir).write.parquet(f"{folder}/{number}")
+        with passing_folders():
+            stage(spark, docs, table_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

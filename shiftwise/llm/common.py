@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from pathlib import Path
 
@@ -16,14 +19,36 @@ from shiftwise.session import new_folder
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+_PASSING: ContextVar[list | None] = ContextVar("passing folders", default=None)
+
+
 def passing_folder(spark: SparkSession, name: str) -> str:
-    """A new folder in the shared work folder; what is written to it goes when the application ends."""
+    """A new folder in the shared work folder; what is written to it goes when the application ends.
+
+    Inside a ``passing_folders`` block it goes when the block ends.
+    """
     folder = new_folder(spark, name)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    storage.deleteOnExit(path)
+    if (made := _PASSING.get()) is not None:
+        made.append((storage, path))
     return folder
 
 
+@contextmanager
+def passing_folders() -> Iterator[None]:
+    """Delete the passing folders made in this block when it ends; results must be written by then."""
+    made: list = []
+    outer = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(outer)
+        for storage, path in made:
+            storage.delete(path, True)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet to the shared work folder and read it from there.
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
+from shiftwise.llm.common import numbered, passing_folders
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
 
@@ -69,3 +72,12 @@ def test_stages_take_empty_tables_and_any_column_names(spark):
             out = stage(spark, table, "")
             assert out.columns == table.columns and [tuple(r)[4:] for r in out.collect()] == [tuple(names)] * table.count()
         assert corpus_pipeline.encode(spark, table, "").count() == table.count()
+
+
+def test_tables_that_a_stage_stores_for_itself_go_when_it_ends(spark, tmp_path):
+    with passing_folders():
+        rows = numbered(spark.range(5))
+        inside = [path for path in rows.inputFiles() if os.path.exists(urlparse(path).path)]
+        rows.write.parquet(str(tmp_path / "kept"))
+    assert inside and not any(os.path.exists(urlparse(path).path) for path in inside)
+    assert spark.read.parquet(str(tmp_path / "kept")).count() == 5
