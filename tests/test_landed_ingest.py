@@ -187,3 +187,14 @@ def test_small_files_read_whole_give_the_rows_of_the_csv_reader(spark, tmp_dir,
     by_line, expected = ingested("by_line")
     assert (whole, by_line) == (True, False)
     assert len(found) > 8 and found == expected
+
+
+def test_an_ingest_lists_landed_files_once_and_looks_at_them_without_tasks(spark, landing, tmp_dir, monkeypatch):
+    name, lists, seen = "spark.sql.sources.parallelPartitionDiscovery.threshold", [], []
+    run_available, list_files = ingest.run_available, landed.list_files
+    for module in (ingest, landed):
+        monkeypatch.setattr(module, "list_files", lambda *args: lists.append(args[1]) or list_files(*args))
+    monkeypatch.setattr(ingest, "run_available", lambda *args: seen.append(spark.conf.get(name)) or run_available(*args))
+    path = ingest.ingest_folder(spark, landing, "callouts", f"{tmp_dir}/state", "listed_once")
+    assert lists == [f"{landing}/callouts"] and int(seen[0]) >= 10**6
+    assert ingest.read_bronze(spark, path).count() > 0 and spark.conf.get(name, None) is None
