@@ -10,9 +10,8 @@ has its own checkpoint under ``state_root/checkpoints``.
 * Weighted staff is written in ``foreachBatch`` as partition
   ``_batch=<id>``, and by Unit and Shift: a retried batch replaces its own partition. The
   Minimum_Hours_Met counts of the batch are written beside it.
-* Availability is a complete-mode aggregate rewritten whole each batch;
-  absences are summed for each batch alone and appended to a table that adds
-  up the sums of each group on reading (see ``changes``).
+* Availability and absences are summed for each batch alone and appended to
+  tables that add up the sums of each group on reading (see ``changes``).
 
 Two option sets are offered: ``FIXED`` (fixed
 weight benchmarks, lookups from tables, wide enrichment, month-block DOW,
@@ -54,7 +53,12 @@ from shiftwise.streaming.tables import (
 LANDING_COLUMNS = ("source_file", "landed_at")
 #: Text columns that tables may be partitioned by; a code such as 007 must stay text.
 CODE_COLUMNS = ("Facility", "Shift", "Unit")
-#: Batches of changed absences that a run leaves uncompacted at most.
+#: Tables that add up sums by batch on reading: the columns of a group, and the total.
+SUMMED = {
+    "staff_absences": (("Date", "Shift", "Unit", "Facility"), "Total_Needed"),
+    "staff_availability": (("Credentials", "Shift", "Unit"), "count"),
+}
+#: Batches of sums that a run leaves uncompacted at most.
 BATCHES_BEFORE_COMPACTION = 20
 TOTALS = ("sum_hrs", "n_hrs", "sum_weekly", "n_weekly")
 
@@ -175,13 +179,13 @@ class Pipeline:
 
     def read(self, name: str) -> DataFrame | None:
         """Batch read of a pipeline table (None before its first write)."""
-        if name == "staff_absences":
-            return self._absences().read()
+        if name in SUMMED:
+            return self._sums(name).read()
         return read_if_exists(self.spark, self.table_path(name), CODE_COLUMNS)
 
-    def _absences(self) -> SumTable:
-        return SumTable(self.spark, f"{self.table_path('staff_absences')}/sums", ("Date", "Shift", "Unit", "Facility"),
-                        total="Total_Needed")
+    def _sums(self, name: str) -> SumTable:
+        keys, total = SUMMED[name]
+        return SumTable(self.spark, f"{self.table_path(name)}/sums", keys, total=total)
 
     def _stream(self, name: str, bounded: bool = True) -> DataFrame:
         reader = self.spark.readStream.options(**EVERY_FILE).schema(self.read(name).schema)
@@ -203,6 +207,10 @@ class Pipeline:
 
     def run_bronze(self) -> None:
         """Lookups first, then the callout and roster feeds."""
+        with many_files(self.spark, self.landing):
+            self._run_bronze()
+
+    def _run_bronze(self) -> None:
         if self.options.lookups_from_files:
             side_by_side(self.spark, *[partial(self._ingest, f"lookups/{name}", f"lookup_{name}") for name in LOOKUP_NAMES])
         else:
@@ -320,28 +328,23 @@ class Pipeline:
                      partial(run_available, light.drop(BATCH_COLUMN), self.paths("light_workers")))
 
     def run_availability(self) -> None:
-        if self.read("weighted_staff") is None:
-            return
-        target = self.table_path("staff_availability")
-
-        def overwrite(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(target)
-
-        counts = st.availability(self._stream("weighted_staff"))
-        run_to_end(self.spark, counts.writeStream.outputMode("complete").foreachBatch(overwrite).option(
-            "checkpointLocation", self.paths("staff_availability").checkpoint))
+        self._run_sums("staff_availability", "weighted_staff", st.availability)
 
     def run_absences(self) -> None:
-        if self.read("enriched_callouts") is None:
-            return
         totals = co.absences_by_day if self.options.absences == "daily" else co.absences_by_instant
-        table = self._absences()
+        self._run_sums("staff_absences", "enriched_callouts", totals)
+
+    def _run_sums(self, name: str, source: str, totals: Callable[[DataFrame], DataFrame]) -> None:
+        """Append the totals of each new batch of ``source`` to table ``name``."""
+        if self.read(source) is None:
+            return
+        table = self._sums(name)
 
         def add(batch: DataFrame, batch_id: int) -> None:
             table.append(totals(batch), batch_id)
 
-        run_to_end(self.spark, self._stream("enriched_callouts").writeStream.foreachBatch(add).option(
-            "checkpointLocation", f"{self.paths('staff_absences').checkpoint}_sums"))
+        run_to_end(self.spark, self._stream(source).writeStream.foreachBatch(add).option(
+            "checkpointLocation", f"{self.paths(name).checkpoint}_sums"))
         table.compact(BATCHES_BEFORE_COMPACTION)
 
     # Runs -----------------------------------------------------------------------
@@ -445,8 +448,8 @@ class Pipeline:
             table = self.read(name)
             if table is None:
                 continue
-            # The catalog shows changed rows as of now: it reads a folder that holds each group once.
-            path = self._absences().compact() if name == "staff_absences" else self.table_path(name)
+            # The catalog shows sums as of now: it reads a folder that holds each group once.
+            path = self._sums(name).compact() if name in SUMMED else self.table_path(name)
             register_table(self.spark, f"{namespace}.{name}", path, table.schema,
                            PARTITIONS.get(name, ()), COMMENTS[name], {"quality": tier})
 

@@ -91,6 +91,19 @@ def test_fixed_weights_rule_metrics_and_reruns(spark, roots):
     assert again.read("staff_availability").agg(F.sum("count")).first()[0] == 3
 
 
+def test_availability_adds_up_without_streaming_state(spark, roots):
+    landing, state = roots
+    pipe = pl.Pipeline(spark, landing, state, pl.FIXED)
+    for day in range(2):
+        land(landing, f"staff/r{day}.csv", [STAFF_HEADER, staff_line(0, "1", 300), staff_line(1, "2", 300, unit=f"U{day}")],
+             T0 + dt.timedelta(days=day))
+        for step in (pipe.run_bronze, pipe.run_weighted, pipe.run_availability):
+            step()
+    counts = {row.Unit: row["count"] for row in pipe.read("staff_availability").collect()}
+    assert counts == {"ICU": 2, "U0": 1, "U1": 1}
+    assert not glob(f"{state}/checkpoints/staff_availability*/state")
+
+
 def test_callout_chain_late_rows_and_absences(spark, roots):
     landing, state = roots
     pipe = pl.Pipeline(spark, landing, state, replace(pl.FIXED, enrichment="nine", dow="weekday"), _lookups(spark))
